@@ -23,6 +23,17 @@ def as_of_ts(as_of) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{t.isoformat(sep=' ')}'")
 
 
+def as_of_midnight(as_of) -> Column:
+    """Midnight that starts the as_of date."""
+    return days_before(as_of, 0)
+
+
+def years_before(as_of, years: int) -> Column:
+    """The instant ``as_of`` moved back by whole calendar years."""
+    t = as_datetime(as_of)
+    return F.expr(f"TIMESTAMP_NTZ '{t.isoformat(sep=' ')}' - INTERVAL {int(years)} YEARS")
+
+
 def as_of_date(as_of) -> Column:
     """The calendar date of the evaluation instant."""
     return F.lit(as_datetime(as_of).date())
