@@ -16,12 +16,15 @@ from vaultline.functions import columns as C
 from vaultline.plans import common
 from vaultline.sources.raw import RawTables
 
-_ALL = Window.partitionBy()
+
+def _whole():
+    """A window over the whole (already aggregated, small) result."""
+    return Window.partitionBy()
 
 
 def _share(count_col: str = "n") -> F.Column:
     """Percent of the whole result held by each row (result is small)."""
-    return F.col(count_col) / F.sum(count_col).over(_ALL) * 100.0
+    return F.col(count_col) / F.sum(count_col).over(_whole()) * 100.0
 
 
 def customer_overview(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

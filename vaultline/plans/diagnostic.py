@@ -15,7 +15,10 @@ from vaultline.functions import columns as C
 from vaultline.plans import common
 from vaultline.sources.raw import RawTables
 
-_ALL = Window.partitionBy()
+
+def _whole():
+    """A window over the whole (already aggregated, small) result."""
+    return Window.partitionBy()
 
 
 def churn_analysis(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -135,7 +138,7 @@ def transaction_decline_analysis(spark: SparkSession, data_dir: str, as_of=None,
         F.avg("merchant_risk_score").alias("avg_merchant_risk"),
     )
     return g.select("decline_reason", "channel", "merchant_category", "is_international", "decline_count",
-                    (F.col("decline_count") / F.sum("decline_count").over(_ALL) * 100.0).alias("pct_of_declines"),
+                    (F.col("decline_count") / F.sum("decline_count").over(_whole()) * 100.0).alias("pct_of_declines"),
                     "total_amount", "unique_customers", "unique_merchants", "avg_hour", "avg_fraud_score",
                     "avg_merchant_risk")
 
@@ -187,7 +190,7 @@ def credit_application_rejection_analysis(spark: SparkSession, data_dir: str, as
     return g.select(
         "decision", "risk_grade", "dti_band", "credit_score_band", "income_bracket", "employment_status",
         "product_name", "application_count",
-        (F.col("application_count") / F.sum("application_count").over(_ALL) * 100.0).alias("pct_of_applications"),
+        (F.col("application_count") / F.sum("application_count").over(_whole()) * 100.0).alias("pct_of_applications"),
         "avg_requested_amount", "avg_credit_score", "avg_dti_pct", "avg_annual_income",
         "avg_approval_probability_pct", "approved_count",
         C.pct("approved_count", "application_count").alias("approval_rate_pct"), "avg_approved_amount",
