@@ -280,3 +280,40 @@ def count_when(cond: Column) -> Column:
 
 def is_active_status(col: Column | str = "account_status") -> Column:
     return F.trim(_c(col)) == "Active"
+
+
+# Merchant category (upper case) -> category group.
+MERCHANT_CATEGORY_GROUPS = {
+    "Essential Services": ["GROCERY", "RESTAURANT", "GAS STATION"],
+    "Retail": ["RETAIL", "ONLINE SHOPPING"],
+    "Lifestyle": ["ENTERTAINMENT", "TRAVEL"],
+    "Professional Services": ["HEALTHCARE"],
+    "Utilities & Services": ["UTILITIES"],
+}
+
+# US regions by two-letter state code.
+US_REGIONS = {
+    "West": ["CA", "OR", "WA", "NV", "AZ"],
+    "South Central": ["TX", "OK", "NM", "AR", "LA"],
+    "Southeast": ["FL", "GA", "SC", "NC", "VA", "WV", "KY", "TN", "AL", "MS"],
+    "Midwest": ["IL", "IN", "OH", "MI", "WI", "MN", "IA", "MO"],
+    "Northeast": ["NY", "PA", "NJ", "CT", "MA", "RI", "VT", "NH", "ME"],
+    "Great Plains": ["MT", "ID", "WY", "ND", "SD", "NE", "KS"],
+}
+
+
+def lookup(col: Column, table: dict[str, list[str]], default: str = "Other") -> Column:
+    """Label of the first list in ``table`` that holds the value, else ``default``."""
+    expr = None
+    for label, values in table.items():
+        expr = F.when(col.isin(*values), label) if expr is None else expr.when(col.isin(*values), label)
+    return expr.otherwise(default)
+
+
+# Loyalty tiers from lowest to highest.
+TIER_ORDER = ["Bronze", "Silver", "Gold", "Platinum"]
+
+
+def tier_rank(col: Column) -> Column:
+    """Position of a loyalty tier in Bronze < Silver < Gold < Platinum (0 if unknown)."""
+    return F.array_position(F.array(*[F.lit(t) for t in TIER_ORDER]), col)

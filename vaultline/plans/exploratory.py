@@ -113,32 +113,6 @@ def product_cross_sell_patterns(spark: SparkSession, data_dir: str, as_of=None,
     return g.orderBy(F.desc("affinity_score"), "product_a", "product_b").limit(top)
 
 
-_CATEGORY_GROUP = {
-    "Essential Services": ["GROCERY", "RESTAURANT", "GAS STATION"],
-    "Retail": ["RETAIL", "ONLINE SHOPPING"],
-    "Lifestyle": ["ENTERTAINMENT", "TRAVEL"],
-    "Professional Services": ["HEALTHCARE"],
-    "Utilities & Services": ["UTILITIES"],
-}
-
-# US regions by two-letter state code.
-_REGIONS = {
-    "West": ["CA", "OR", "WA", "NV", "AZ"],
-    "South Central": ["TX", "OK", "NM", "AR", "LA"],
-    "Southeast": ["FL", "GA", "SC", "NC", "VA", "WV", "KY", "TN", "AL", "MS"],
-    "Midwest": ["IL", "IN", "OH", "MI", "WI", "MN", "IA", "MO"],
-    "Northeast": ["NY", "PA", "NJ", "CT", "MA", "RI", "VT", "NH", "ME"],
-    "Great Plains": ["MT", "ID", "WY", "ND", "SD", "NE", "KS"],
-}
-
-
-def _lookup(col, table: dict[str, list[str]], default: str = "Other"):
-    expr = None
-    for label, values in table.items():
-        expr = (F.when(col.isin(*values), label) if expr is None else expr.when(col.isin(*values), label))
-    return expr.otherwise(default)
-
-
 def merchant_spending_patterns(spark: SparkSession, data_dir: str, as_of=None, min_group: int = 50,
                                top: int = 200) -> DataFrame:
     """Ten years of spend by merchant group, category, region, segment and age group."""
@@ -151,8 +125,8 @@ def merchant_spending_patterns(spark: SparkSession, data_dir: str, as_of=None, m
         C.count_when(F.col("is_recurring")).alias("recurring"))
     cat = F.upper(F.trim("category"))
     m = src.merchants.where(F.col("merchant_id").isNotNull() & F.col("merchant_name").isNotNull()).select(
-        "merchant_id", cat.alias("category"), _lookup(cat, _CATEGORY_GROUP).alias("category_group"),
-        _lookup(F.col("state"), _REGIONS).alias("region"))
+        "merchant_id", cat.alias("category"), C.lookup(cat, C.MERCHANT_CATEGORY_GROUPS).alias("category_group"),
+        C.lookup(F.col("state"), C.US_REGIONS).alias("region"))
     c = common.customers(src).select("customer_id", "customer_segment", C.age_group("age").alias("age_group"))
     j = mc.join(m, "merchant_id").join(c, "customer_id")
     keys = ["category_group", "category", "region", "customer_segment", "age_group"]
