@@ -6,8 +6,8 @@
   group locates the order statistics.  A group's distinct values pass through
   one sorted window task, which spills to disk, so memory does not bound
   group size.
-* ``global_ntile``: tiles over a whole table without a single-partition
-  window.  The table is range-sorted across many tasks, each row gets its
+* ``global_rank`` / ``global_ntile`` / ``global_quantiles``: ranks, tiles
+  and quantiles over a whole table without a single-partition window.  The table is range-sorted across many tasks, each row gets its
   position inside its partition, and per-partition offsets (one small row
   per partition) turn those into global ranks.
 """
@@ -26,10 +26,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     for k in keys:
         c = left[k].eqNullSafe(r[f"__r_{k}"])
         cond = c if cond is None else cond & c
-    out = left.join(r, cond, how) if keys else left.crossJoin(r)
+    out = left.join(r, cond, how) if keys else attach_one_row(left, r)
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row result (a global aggregate) to every row, by a broadcast join."""
+    return df.withColumn("__one", F.lit(1)).join(
+        F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one").drop("__one")
+
+
 def value_histogram(df: DataFrame, keys: list[str], value: Column | str, name: str = "v") -> DataFrame:
     """(keys..., v, c): how often each non-NULL value occurs per group."""
     v = F.col(value) if isinstance(value, str) else value
@@ -71,13 +77,14 @@ def median_of(df: DataFrame, value: Column | str, name: str = "median") -> DataF
     return exact_quantiles(df, [], value, {name: 0.5})
 
 
-def global_ntile(df: DataFrame, order: list[Column], tiles: int, name: str, checkpoint: bool = True) -> DataFrame:
-    """Add ``name`` = NTILE(tiles) over the whole table in ``order``.
+def global_rank(df: DataFrame, order: list[Column], checkpoint: bool = True) -> DataFrame:
+    """Add ``__rank`` (0-based position in ``order`` over the whole table) and ``__n`` (row count).
 
-    Tiles are as even as possible with the earlier tiles one larger.  The
-    order must be total (end it with a unique key).  The sorted table is
-    checkpointed so the position of each row and the per-partition counts
-    come from one materialised sort.
+    The table is range-partitioned by the sort across many tasks; each row's
+    position inside its partition plus the row counts of the partitions
+    before it (one small row per partition, broadcast) gives its global rank.
+    The sorted table is checkpointed so positions and per-partition counts
+    come from one materialised sort.  The order must be total.
     """
     s = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
     if checkpoint:
@@ -92,10 +99,32 @@ def global_ntile(df: DataFrame, order: list[Column], tiles: int, name: str, chec
         F.sum("__cnt").over(Window.partitionBy()).alias("__n"),
     ).fillna(0, ["__off"])
     r = s.join(F.broadcast(offsets), "__part")
-    rank = F.col("__off") + F.col("__local")
+    return r.withColumn("__rank", F.col("__off") + F.col("__local")).drop("__mid", "__part", "__local", "__off")
+
+
+def global_ntile(df: DataFrame, order: list[Column], tiles: int, name: str, checkpoint: bool = True) -> DataFrame:
+    """Add ``name`` = NTILE(tiles) over the whole table in ``order`` (earlier tiles one larger when uneven)."""
+    r = global_rank(df, order, checkpoint)
+    rank = F.col("__rank")
     base = F.floor(F.col("__n") / tiles)
     extra = F.col("__n") % tiles
     big = extra * (base + 1)
     tile = F.when(rank < big, F.floor(rank / (base + 1)) + 1).otherwise(
         extra + F.floor((rank - big) / F.greatest(base, F.lit(1))) + 1)
-    return r.withColumn(name, tile.cast("int")).drop("__mid", "__part", "__local", "__off", "__n")
+    return r.withColumn(name, tile.cast("int")).drop("__rank", "__n")
+
+
+def global_quantiles(df: DataFrame, value: Column | str, probs: dict[str, float], checkpoint: bool = True) -> DataFrame:
+    """One row of exact quantiles over the whole table (linear interpolation), from a distributed rank."""
+    v = F.col(value) if isinstance(value, str) else value
+    vals = df.select(v.cast("double").alias("v")).where(F.col("v").isNotNull())
+    r = global_rank(vals, [F.col("v")], checkpoint)
+    aggs = []
+    for name, p in probs.items():
+        pos = (F.col("__n") - 1) * F.lit(float(p))
+        aggs += [F.max(F.when(F.col("__rank") == F.floor(pos), F.col("v"))).alias(f"__{name}_lo"),
+                 F.max(F.when(F.col("__rank") == F.ceil(pos), F.col("v"))).alias(f"__{name}_hi"),
+                 F.max(pos - F.floor(pos)).alias(f"__{name}_f")]
+    g = r.agg(*aggs)
+    return g.select(*[(F.col(f"__{n}_lo") + F.col(f"__{n}_f") * (F.col(f"__{n}_hi") - F.col(f"__{n}_lo"))).alias(n)
+                      for n in probs])
