@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions import columns as C
-from vaultline.session import warehouse_root
+from vaultline.session import dataset_root
 from vaultline.sources.raw import RawTables
 
 
@@ -117,7 +117,7 @@ def run_quality_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     written to ``<root>/quality/<table>__<column>__<test>``.
     """
     src = RawTables(spark, data_dir)
-    root = warehouse_root(spark, warehouse_dir)
+    root = dataset_root(spark, data_dir, warehouse_dir)
     parts = []
     for table, col, test, arg in QUALITY_RULES:
         bad, counter = _violations(src, table, col, test, arg)

@@ -1,7 +1,7 @@
 """Warehouse build jobs: bronze load, silver cleaning, dimensions, facts,
 CSV export and the full nightly build.
 
-Tables are written as Parquet under a warehouse root (``session.warehouse_root``):
+Tables are written as Parquet under the input's folder in the warehouse (``session.dataset_root``):
 ``<root>/bronze/<table>``, ``<root>/silver/<table>``, ``<root>/gold/<table>``.
 Each load replaces the table it owns; the transaction fact is partitioned by
 month so that month filters prune files.  Jobs return one small status row
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vaultline.operators import dimensions as D
 from vaultline.operators import facts as FT
 from vaultline.operators.silver import CLEANERS, required_present
-from vaultline.session import warehouse_root
+from vaultline.session import dataset_root
 from vaultline.sources.raw import RAW_TABLES, RawTables, read_raw, schema_matches, schema_of
 
 LAYERS = ("bronze", "silver", "gold")
@@ -61,7 +61,7 @@ def _status(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 def load_raw_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Read each raw extract with its declared schema and store it unchanged as a bronze table."""
-    root = warehouse_root(spark, warehouse_dir)
+    root = dataset_root(spark, data_dir, warehouse_dir)
     rows = []
     for name in RAW_TABLES:
         ok = schema_matches(spark, data_dir, name)
@@ -74,7 +74,7 @@ def load_raw_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 
 def build_silver_layer(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir: str | None = None) -> DataFrame:
     """Clean every raw table into its silver table; report rows in and out per table."""
-    root = warehouse_root(spark, warehouse_dir)
+    root = dataset_root(spark, data_dir, warehouse_dir)
     src = RawTables(spark, data_dir)
     rows = []
     for name in RAW_TABLES:
@@ -95,7 +95,7 @@ def _silver(spark: SparkSession, root: str, data_dir: str, name: str, as_of) ->
 
 
 def dimension_frames(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None) -> dict[str, DataFrame]:
-    root = root or warehouse_root(spark)
+    root = root or dataset_root(spark, data_dir)
 
     def s(n: str) -> DataFrame:
         return _silver(spark, root, data_dir, n, as_of)
@@ -114,7 +114,7 @@ def dimension_frames(spark: SparkSession, data_dir: str, as_of=None, root: str |
 
 def build_dimensions(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir: str | None = None) -> DataFrame:
     """Write the eight dimensions; report rows per dimension."""
-    root = warehouse_root(spark, warehouse_dir)
+    root = dataset_root(spark, data_dir, warehouse_dir)
     rows = []
     for name, df in dimension_frames(spark, data_dir, as_of, root).items():
         path = layer_path(root, "gold", name)
@@ -124,7 +124,7 @@ def build_dimensions(spark: SparkSession, data_dir: str, as_of=None, warehouse_d
 
 
 def fact_frames(spark: SparkSession, data_dir: str, as_of=None, root: str | None = None) -> dict[str, DataFrame]:
-    root = root or warehouse_root(spark)
+    root = root or dataset_root(spark, data_dir)
 
     def s(n: str) -> DataFrame:
         return _silver(spark, root, data_dir, n, as_of)
@@ -145,7 +145,7 @@ FACT_PARTITIONS = {"fact_transactions": ["year_month"]}
 
 def build_fact_tables(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir: str | None = None) -> DataFrame:
     """Full rebuild of the seven facts; the transaction fact is partitioned by month."""
-    root = warehouse_root(spark, warehouse_dir)
+    root = dataset_root(spark, data_dir, warehouse_dir)
     rows = []
     for name, df in fact_frames(spark, data_dir, as_of, root).items():
         path = layer_path(root, "gold", name)
@@ -161,7 +161,7 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     NULL is written as an empty field and timestamps in ISO form; an empty
     table writes no folder.  The count is read back with the table's schema.
     """
-    root = out_dir or os.path.join(warehouse_root(spark), "exports")
+    root = out_dir or os.path.join(dataset_root(spark, data_dir), "exports")
     rows = []
     for name in tables:
         df = read_raw(spark, data_dir, name)
@@ -175,3 +175,30 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
                 .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
         rows.append((name, back.count()))
     return _status(spark, rows, "table_name string, rows_written bigint")
+
+
+def build_warehouse(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir: str | None = None) -> DataFrame:
+    """Full nightly build in dependency order: bronze, silver, dimensions, facts, every analytics
+    table, then the data tests.  Returns one row per table written: layer, table and rows."""
+    from vaultline.operators.quality import run_quality_tests
+    from vaultline.plans.catalog import analytics_jobs
+
+    root = dataset_root(spark, data_dir, warehouse_dir)
+    rows: list[tuple] = []
+    for r in load_raw_layer(spark, data_dir, root).collect():
+        rows.append(("bronze", r["table_name"], r["rows_written"]))
+    for r in build_silver_layer(spark, data_dir, as_of, root).collect():
+        rows.append(("silver", r["table_name"], r["rows_out"]))
+    for r in build_dimensions(spark, data_dir, as_of, root).collect():
+        rows.append(("gold", r["dimension_name"], r["row_count"]))
+    for r in build_fact_tables(spark, data_dir, as_of, root).collect():
+        rows.append(("gold", r["fact_name"], r["row_count"]))
+    for name, job in analytics_jobs().items():
+        path = layer_path(root, "gold", f"analytics_{name}")
+        write_table(job(spark, data_dir, as_of), path)
+        rows.append(("gold", f"analytics_{name}", read_table(spark, path).count()))
+    tests = run_quality_tests(spark, data_dir, root)
+    path = layer_path(root, "gold", "data_test_results")
+    write_table(tests, path)
+    rows.append(("gold", "data_test_results", read_table(spark, path).count()))
+    return _status(spark, rows, "layer string, table_name string, row_count bigint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,20 @@ def warehouse_root(spark: SparkSession, override: str | None = None) -> str:
     return os.path.join(base, "vaultline")
 
 
+def dataset_root(spark: SparkSession, data_dir: str, override: str | None = None) -> str:
+    """Folder for the tables built from one input folder.
+
+    Tables built from different inputs never share files: the folder is
+    named after the input folder plus a short hash of its full path.  An
+    explicit ``override`` is used as given.
+    """
+    if override:
+        return override
+    norm = os.path.normpath(data_dir)
+    tag = f"{os.path.basename(norm)}-{hashlib.md5(norm.encode()).hexdigest()[:8]}"
+    return os.path.join(warehouse_root(spark), "datasets", tag)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
