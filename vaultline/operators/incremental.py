@@ -27,25 +27,32 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str], partition_col: str) -> None:
+def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str], partition_col: str,
+                  one_file_per_partition: bool = False) -> None:
     """Merge ``batch`` into the table at ``path``: a new key is inserted, a known key replaced.
 
     Only partitions that receive rows are rewritten.  A key is expected to
     stay in its partition (the partition column derives from an immutable
-    attribute such as the transaction date).
+    attribute such as the transaction date).  ``one_file_per_partition``
+    suits small aggregated tables (windows, buckets): each partition is then
+    written by one task instead of one file per task.
     """
     keys = [key] if isinstance(key, str) else list(key)
     batch = batch.dropDuplicates(keys)
+
+    def shaped(df: DataFrame) -> DataFrame:
+        return df.repartition(partition_col) if one_file_per_partition else df
+
     if not table_exists(spark, path):
-        batch.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        shaped(batch).write.mode("overwrite").partitionBy(partition_col).parquet(path)
         return
     # The partition values a batch touches are few (a handful of months or days).
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     existing = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
     merged = existing.join(batch.select(*keys), keys, "left_anti").unionByName(batch, allowMissingColumns=True)
     staging = path.rstrip("/") + "__staging"
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    shaped(merged).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    (shaped(spark.read.parquet(staging)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 

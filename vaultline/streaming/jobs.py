@@ -70,7 +70,7 @@ def _run(writer, checkpoint: str) -> None:
 
 def _upserter(path: str, keys: list[str], partition_col: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        upsert_by_key(batch.sparkSession, batch, path, keys, partition_col)
+        upsert_by_key(batch.sparkSession, batch, path, keys, partition_col, one_file_per_partition=True)
     return write
 
 
@@ -108,8 +108,8 @@ def stream_transaction_monitor(spark: SparkSession, data_dir: str, root: str | N
         C.count_when(ch == "ATM").alias("atm_count"), C.count_when(ch == "Branch").alias("branch_count"),
         C.count_when(ch == "POS").alias("pos_count"))
     rows = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "*").drop("w")
-    rows = rows.withColumn("window_day", F.to_date("window_start"))
-    _run(rows.writeStream.outputMode("update").foreachBatch(_upserter(table, ["window_start"], "window_day")),
+    rows = rows.withColumn("window_month", F.date_format("window_start", "yyyy-MM"))
+    _run(rows.writeStream.outputMode("update").foreachBatch(_upserter(table, ["window_start"], "window_month")),
          os.path.join(base, "checkpoint"))
     cols = ["window_start", "window_end", "txn_count", "volume", "fraud_count", "declined_count", "mobile_count",
             "online_count", "atm_count", "branch_count", "pos_count"]
@@ -147,9 +147,9 @@ def stream_customer_activity(spark: SparkSession, data_dir: str, root: str | Non
         F.collect_set("channel").alias("channels"), C.count_when(F.col("is_fraud")).alias("fraud_count"))
     rows = agg.select("customer_id", F.col("w.start").alias("hour_start"), "txn_count", "volume",
                       F.array_join(F.array_sort("channels"), ", ").alias("channels_used"), "fraud_count",
-                      F.to_date(F.col("w.start")).alias("hour_day"))
+                      F.date_format(F.col("w.start"), "yyyy-MM").alias("hour_month"))
     _run(rows.writeStream.outputMode("update").foreachBatch(
-        _upserter(table, ["customer_id", "hour_start"], "hour_day")), os.path.join(base, "checkpoint"))
+        _upserter(table, ["customer_id", "hour_start"], "hour_month")), os.path.join(base, "checkpoint"))
     schema = ("customer_id bigint, hour_start timestamp_ntz, txn_count bigint, volume decimal(38,2), "
               "channels_used string, fraud_count bigint")
     t = _stored(spark, table, schema)
@@ -175,10 +175,10 @@ def stream_system_health(spark: SparkSession, data_dir: str, root: str | None =
         F.count("*").alias("n"), C.count_when(F.col("decline_reason").isNull()).alias("ok"),
         C.count_when(F.col("fraud_score") >= 0.7).alias("hr"))
     rows = agg.select(F.col("w.start").alias("bucket"), "v", "n", "ok", "hr",
-                      F.to_date(F.col("w.start")).alias("bucket_day"))
-    _run(rows.writeStream.outputMode("update").foreachBatch(_upserter(table, ["bucket", "v"], "bucket_day")),
+                      F.date_format(F.col("w.start"), "yyyy-MM").alias("bucket_month"))
+    _run(rows.writeStream.outputMode("update").foreachBatch(_upserter(table, ["bucket", "v"], "bucket_month")),
          os.path.join(base, "checkpoint"))
-    h = _stored(spark, table, "bucket timestamp_ntz, v int, n bigint, ok bigint, hr bigint, bucket_day date")
+    h = _stored(spark, table, "bucket timestamp_ntz, v int, n bigint, ok bigint, hr bigint, bucket_month string")
     return health_windows(h)
 
 
@@ -218,9 +218,9 @@ def stream_trending_merchants(spark: SparkSession, data_dir: str, root: str | No
     agg = s.groupBy("merchant_id", F.window("transaction_date", "1 hour").alias("w")).agg(
         F.count("*").alias("txn_count"), F.sum(F.abs("amount")).cast("decimal(38,2)").alias("volume"))
     rows = agg.select("merchant_id", F.col("w.start").alias("hour_start"), "txn_count", "volume",
-                      F.to_date(F.col("w.start")).alias("hour_day"))
+                      F.date_format(F.col("w.start"), "yyyy-MM").alias("hour_month"))
     _run(rows.writeStream.outputMode("update").foreachBatch(
-        _upserter(table, ["merchant_id", "hour_start"], "hour_day")), os.path.join(base, "checkpoint"))
+        _upserter(table, ["merchant_id", "hour_start"], "hour_month")), os.path.join(base, "checkpoint"))
     t = _stored(spark, table, "merchant_id bigint, hour_start timestamp_ntz, txn_count bigint, volume decimal(38,2)")
     prev = t.select("merchant_id", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
                     F.col("txn_count").alias("prev_hour_count"))
