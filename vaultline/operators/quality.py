@@ -90,49 +90,90 @@ QUALITY_RULES = [
 ]
 
 
-def _violations(src: RawTables, table: str, col: str, test: str, arg) -> tuple[DataFrame, Column]:
-    """The violating rows of one rule and the expression counting failures over them."""
+def _violations(src: RawTables, table: str, col: str, test: str, arg) -> DataFrame:
+    """The violating rows (or, for key rules, the violating keys with their row counts) of one rule."""
     df = src.table(table)
     if test == "not_null":
-        return check_not_null(df, col), F.count("*")
+        return check_not_null(df, col)
     if test == "unique":
-        return duplicated_keys(df, col), F.count("*")
+        return duplicated_keys(df, col)
     if test == "relationships":
-        orphans = orphan_keys(df, col, src.table(arg[0]), arg[1])
-        return orphans, F.coalesce(F.sum("rows"), F.lit(0))
+        return orphan_keys(df, col, src.table(arg[0]), arg[1])
     if test == "accepted_values":
-        return check_accepted_values(df, col, arg), F.count("*")
+        return check_accepted_values(df, col, arg)
     if test == "range":
-        return check_range(df, col, arg[0], arg[1]), F.count("*")
+        return check_range(df, col, arg[0], arg[1])
     raise ValueError(f"unknown test {test}")
 
 
+def _row_rule(col: str, test: str, arg):
+    """The failing-row condition of a row-level rule."""
+    c = F.col(col)
+    if test == "not_null":
+        return c.isNull()
+    if test == "accepted_values":
+        return c.isNotNull() & ~c.isin(*arg)
+    if test == "range":
+        return c.isNotNull() & ((c < arg[0]) | (c > arg[1]))
+    return None
+
+
+def quality_counts(src: RawTables, rules=None) -> DataFrame:
+    """Failure count per rule: row-level rules of a table in one scan, key rules on per-key aggregates."""
+    rules = rules or QUALITY_RULES
+    parts = []
+    tables = dict.fromkeys(t for t, _, test, _ in rules if test in ("not_null", "accepted_values", "range"))
+    for table in tables:
+        row_rules = [(c, t, a) for tb, c, t, a in rules if tb == table and t in ("not_null", "accepted_values", "range")]
+        one = src.table(table).agg(*[C.count_when(_row_rule(c, t, a)).alias(f"r{i}")
+                                     for i, (c, t, a) in enumerate(row_rules)])
+        rows = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                                  F.lit(t).alias("test"), F.col(f"r{i}").cast("bigint").alias("failures"))
+                         for i, (c, t, a) in enumerate(row_rules)])
+        parts.append(one.select(F.inline(rows)))
+    for table, col, test, arg in rules:
+        if test == "unique":
+            n = duplicated_keys(src.table(table), col).agg(F.count("*").cast("bigint").alias("failures"))
+        elif test == "relationships":
+            n = orphan_keys(src.table(table), col, src.table(arg[0]), arg[1]).agg(
+                F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("failures"))
+        else:
+            continue
+        parts.append(n.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+                              F.lit(test).alias("test"), "failures"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def run_quality_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
                       keep_violations: bool = True) -> DataFrame:
     """Run the declared rules on the raw tables; one row per rule with its failure count.
 
-    Unique counts distinct non-NULL values occurring more than once;
-    relationships count child rows whose non-NULL key has no parent.  When
-    ``keep_violations`` is set, each rule's violating rows (or keys) are
-    written to ``<root>/quality/<table>__<column>__<test>``.
+    Not null counts NULL rows; unique counts distinct non-NULL values
+    occurring more than once; relationships count child rows whose non-NULL
+    key has no parent; accepted values and ranges count non-NULL rows
+    outside.  Counts come from one scan per table plus one aggregate per key
+    rule.  With ``keep_violations``, the violating rows (or keys) of every
+    failing rule are written to ``<root>/quality/<table>__<column>__<test>``.
     """
     src = RawTables(spark, data_dir)
     root = dataset_root(spark, data_dir, warehouse_dir)
-    parts = []
-    for table, col, test, arg in QUALITY_RULES:
-        bad, counter = _violations(src, table, col, test, arg)
-        if keep_violations:
-            path = os.path.join(root, "quality", f"{table}__{col}__{test}")
-            bad.write.mode("overwrite").parquet(path)
-            # Count from the stored rows: the rule is evaluated once.
-            bad = spark.read.parquet(path)
-        parts.append(bad.agg(counter.cast("bigint").alias("failures")).select(
-            F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.lit(test).alias("test"),
-            "failures"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counts_path = os.path.join(root, "quality", "_counts")
+    quality_counts(src).write.mode("overwrite").parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
+    if keep_violations:
+        # The failing rules are a short list (at most one row per declared rule).
+        failing = {(r["table_name"], r["column_name"], r["test"])
+                   for r in counts.where(F.col("failures") > 0).collect()}
+        for table, col, test, arg in QUALITY_RULES:
+            if (table, col, test) in failing:
+                path = os.path.join(root, "quality", f"{table}__{col}__{test}")
+                _violations(src, table, col, test, arg).write.mode("overwrite").parquet(path)
+    order = F.array_position(F.array(*[F.lit(f"{t}|{c}|{x}") for t, c, x, _ in QUALITY_RULES]),
+                             F.concat_ws("|", "table_name", "column_name", "test"))
+    return counts.orderBy(order).select("table_name", "column_name", "test", "failures")
 
 
 # Loaded-at column of each table graded by the freshness check.

@@ -28,8 +28,16 @@ def layer_path(root: str, layer: str, table: str) -> str:
     return os.path.join(root, layer, table)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a table this library owns with ``df``."""
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, cluster_by: str | None = None) -> None:
+    """Replace a table this library owns with ``df``.
+
+    With ``partition_by`` and ``cluster_by``, rows are range-partitioned on
+    (partition columns, cluster column) first: each task then writes a
+    contiguous slice of few partitions, and a large partition is spread over
+    several tasks instead of one.
+    """
+    if partition_by and cluster_by:
+        df = df.repartitionByRange(*partition_by, cluster_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -141,6 +149,7 @@ def fact_frames(spark: SparkSession, data_dir: str, as_of=None, root: str | None
 
 
 FACT_PARTITIONS = {"fact_transactions": ["year_month"]}
+FACT_CLUSTER = {"fact_transactions": "transaction_id"}
 
 
 def build_fact_tables(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir: str | None = None) -> DataFrame:
@@ -149,7 +158,7 @@ def build_fact_tables(spark: SparkSession, data_dir: str, as_of=None, warehouse_
     rows = []
     for name, df in fact_frames(spark, data_dir, as_of, root).items():
         path = layer_path(root, "gold", name)
-        write_table(df, path, FACT_PARTITIONS.get(name))
+        write_table(df, path, FACT_PARTITIONS.get(name), FACT_CLUSTER.get(name))
         rows.append((name, read_table(spark, path).count()))
     return _status(spark, rows, "fact_name string, row_count bigint")
 
