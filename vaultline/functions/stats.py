@@ -31,9 +31,14 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
 
 
 def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row result (a global aggregate) to every row, by a broadcast join."""
-    return df.withColumn("__one", F.lit(1)).join(
-        F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one").drop("__one")
+    """Add the columns of a one-row result (a global aggregate) to every row.
+
+    The aggregate is computed first and its values become typed literals:
+    a handful of scalars reach the driver, and the main plan needs no join.
+    """
+    row = one_row.first()
+    values = row.asDict() if row is not None else {f.name: None for f in one_row.schema.fields}
+    return df.withColumns({f.name: F.lit(values[f.name]).cast(f.dataType) for f in one_row.schema.fields})
 
 
 def value_histogram(df: DataFrame, keys: list[str], value: Column | str, name: str = "v") -> DataFrame:
