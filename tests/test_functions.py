@@ -117,3 +117,36 @@ def test_global_quantiles_median_even_and_odd(spark):
     assert stats.global_quantiles(df, "x", {"m": 0.5}).first()["m"] == pytest.approx(3.5)
     df2 = spark.createDataFrame([(5.0,), (1.0,), (3.0,), (None,)], "x double")
     assert stats.global_quantiles(df2, "x", {"m": 0.5}).first()["m"] == pytest.approx(3.0)
+
+
+def test_business_days_between_matches_a_day_by_day_count(spark):
+    cal = stats.business_day_index(spark, dt.date(2025, 6, 1), dt.date(2025, 7, 31),
+                                   spark.createDataFrame([(dt.date(2025, 7, 4),)], "d date"))
+    pairs = [(dt.date(2025, 6, 2), dt.date(2025, 6, 6)), (dt.date(2025, 6, 7), dt.date(2025, 6, 8)),
+             (dt.date(2025, 7, 1), dt.date(2025, 7, 7)), (dt.date(2025, 6, 1), dt.date(2025, 6, 1)),
+             (dt.date(2025, 6, 10), dt.date(2025, 6, 3))]
+    df = spark.createDataFrame(pairs, "a date, b date")
+    got = {(r["a"], r["b"]): r["business_days"] for r in stats.business_days_between(df, "a", "b", cal).collect()}
+
+    def brute(a, b):
+        if b < a:
+            return None
+        days = [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
+        return sum(1 for d in days if d.weekday() < 5 and d != dt.date(2025, 7, 4))
+
+    assert got == {p: brute(*p) for p in pairs}
+
+
+def test_age_from_birth_date(spark):
+    df = spark.createDataFrame([("06/30/2000",), ("07/01/2000",), ("not a date",), (None,)], "dob string")
+    got = [r[0] for r in df.select(C.age_from_birth_date("dob", None)).collect()]
+    assert got == [25, 24, None, None]
+
+
+def test_histogram_matches_numpy(spark):
+    from vaultline.operators.reports import histogram
+
+    vals = [0.0, 5.0, 99.9, 100.0, 150.0, 250.0, 1000.0, -1.0]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    got = {r["bin"]: r["count"] for r in histogram(df, "x", 0.0, 200.0, 2).collect()}
+    assert got == {0: 1, 1: 3, 2: 2, 3: 2}

@@ -317,3 +317,9 @@ TIER_ORDER = ["Bronze", "Silver", "Gold", "Platinum"]
 def tier_rank(col: Column) -> Column:
     """Position of a loyalty tier in Bronze < Silver < Gold < Platinum (0 if unknown)."""
     return F.array_position(F.array(*[F.lit(t) for t in TIER_ORDER]), col)
+
+
+def age_from_birth_date(col: Column | str, as_of) -> Column:
+    """Completed years from a MM/DD/YYYY birth-date text to the as_of date (NULL when unparseable)."""
+    born = F.try_to_timestamp(_c(col), F.lit("MM/dd/yyyy")).cast("date")
+    return F.timestamp_diff("YEAR", born, as_of_date(as_of))

@@ -133,3 +133,32 @@ def global_quantiles(df: DataFrame, value: Column | str, probs: dict[str, float]
     g = r.agg(*aggs)
     return g.select(*[(F.col(f"__{n}_lo") + F.col(f"__{n}_f") * (F.col(f"__{n}_hi") - F.col(f"__{n}_lo"))).alias(n)
                       for n in probs])
+
+
+def business_day_index(spark, start, end, holidays: DataFrame | None = None) -> DataFrame:
+    """Calendar (date, bd_index): the running count of business days (weekdays not in ``holidays``)
+    up to and including each date.  One row per calendar day of the range, so it is safe to broadcast."""
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date")))
+                                 .alias("date"))
+    if holidays is not None:
+        days = days.join(F.broadcast(holidays.select(F.col(holidays.columns[0]).cast("date").alias("date"),
+                                                     F.lit(True).alias("__holiday")).distinct()), "date", "left")
+    else:
+        days = days.withColumn("__holiday", F.lit(None).cast("boolean"))
+    is_bd = (~F.dayofweek("date").isin(1, 7)) & F.col("__holiday").isNull()
+    # One row per day of the range: a single ordered window over it is small.
+    run = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select("date", F.sum(is_bd.cast("int")).over(run).alias("bd_index"))
+
+
+def business_days_between(df: DataFrame, start_col: str, end_col: str, calendar: DataFrame,
+                          name: str = "business_days") -> DataFrame:
+    """Add ``name``: business days from ``start_col`` to ``end_col``, both ends included (prefix sums, two equi-joins)."""
+    cal = F.broadcast(calendar)
+    e = cal.select(F.col("date").alias("__e"), F.col("bd_index").alias("__ei"))
+    # The day before a start date carries the count of business days strictly before it.
+    prev = cal.select(F.date_add("date", 1).alias("__s"), F.col("bd_index").alias("__pi"))
+    d = df.withColumn("__s", F.to_date(start_col)).withColumn("__e", F.to_date(end_col))
+    j = d.join(e, "__e", "left").join(prev, "__s", "left")
+    count = F.col("__ei") - F.coalesce(F.col("__pi"), F.lit(0))
+    return j.withColumn(name, F.when(F.col("__e") >= F.col("__s"), count)).drop("__s", "__e", "__ei", "__pi")

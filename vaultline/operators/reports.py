@@ -232,3 +232,60 @@ def rfm_segments(spark: SparkSession, data_dir: str, as_of=None, months: int = 1
     t = common.transactions(RawTables(spark, data_dir), ["customer_id", "transaction_date", "amount"],
                             F.col("transaction_date") >= C.months_before(as_of, months))
     return rfm_scores(t, as_of)
+
+
+def pivot_matrix(df: DataFrame, row: str, col: str, value: str, values: list, agg: str = "avg") -> DataFrame:
+    """Two-way table: one row per ``row`` value, one column per listed ``col`` value, aggregated ``value``."""
+    fn = {"avg": F.avg, "sum": F.sum, "count": F.count, "max": F.max, "min": F.min}[agg]
+    return df.groupBy(row).pivot(col, values).agg(fn(value))
+
+
+def metric_matrix(df: DataFrame, ids: list[str], metrics: list[str]) -> DataFrame:
+    """Metric columns turned into (ids..., metric, value) rows."""
+    return df.select(*ids, *[F.col(m).cast("double").alias(m) for m in metrics]).unpivot(
+        ids, metrics, "metric", "value")
+
+
+def distribution_summary(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Per group: count, mean, sample deviation, min, quartiles (exact) and max of ``value``."""
+    x = F.col(value).cast("double")
+    g = df.groupBy(*group).agg(F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+                               F.min(x).alias("min"), F.max(x).alias("max"))
+    q = stats.exact_quantiles(df, group, x, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    return stats.null_safe_join(g, q, group, "left").select(*group, "n", "mean", "std", "min", "q1", "median", "q3",
+                                                            "max")
+
+
+def histogram(df: DataFrame, value: str, lo: float, hi: float, bins: int, group: list[str] | None = None) -> DataFrame:
+    """Counts per equal-width bin of ``value`` over [lo, hi), per group.
+
+    Bins are numbered 1..bins; values below ``lo`` fall in bin 0 and values
+    at or above ``hi`` in bin bins + 1, whose open end is NULL.
+    """
+    group = group or []
+    b = F.width_bucket(F.col(value).cast("double"), F.lit(float(lo)), F.lit(float(hi)), F.lit(bins))
+    width = (hi - lo) / bins
+    g = df.where(F.col(value).isNotNull()).groupBy(*group, b.alias("bin")).agg(F.count("*").alias("count"))
+    start = F.when(F.col("bin") >= 1, F.lit(lo) + (F.col("bin") - 1) * width)
+    end = F.when(F.col("bin") <= bins, F.lit(lo) + F.col("bin") * width)
+    return g.select(*group, "bin", start.alias("bin_start"), end.alias("bin_end"), "count")
+
+
+def stage_totals(df: DataFrame, stage: str, order: list[str], measures: list[str]) -> DataFrame:
+    """Totals per stage in the given order, with running totals and each stage's share of the first."""
+    pos = F.array_position(F.array(*[F.lit(s) for s in order]), F.col(stage)).cast("int")
+    g = df.where(F.col(stage).isin(*order)).groupBy(stage).agg(*[F.sum(m).alias(m) for m in measures])
+    g = g.withColumn("stage_order", pos)
+    # One row per stage: a single ordered window is small.
+    run = Window.orderBy("stage_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = Window.orderBy("stage_order").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return g.select(stage, "stage_order", *measures,
+                    *[F.sum(m).over(run).alias(f"{m}_running") for m in measures],
+                    *[C.pct(F.col(m), F.first(m).over(first)).alias(f"{m}_pct_of_first") for m in measures]
+                    ).orderBy("stage_order")
+
+
+def group_profile(df: DataFrame, keys: list[str], means: list[str] = (), sums: list[str] = ()) -> DataFrame:
+    """Roll a result up to ``keys``: row count, unweighted means and sums of the listed columns."""
+    return df.groupBy(*keys).agg(F.count("*").alias("rows"), *[F.avg(m).alias(f"avg_{m}") for m in means],
+                                 *[F.sum(m).alias(f"total_{m}") for m in sums])

@@ -10,11 +10,13 @@ from vaultline.plans import (
     exploratory,
     inferential,
     monitoring,
+    operations,
     predictive,
     prescriptive,
 )
 
-ANALYTICS_MODULES = (descriptive, diagnostic, exploratory, inferential, predictive, prescriptive, causal, monitoring)
+ANALYTICS_MODULES = (descriptive, diagnostic, exploratory, inferential, predictive, prescriptive, causal, monitoring,
+                     operations)
 
 # Report-shaping jobs that are materialised beside the analytics.
 REPORT_JOBS = {

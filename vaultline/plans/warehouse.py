@@ -211,3 +211,14 @@ def build_warehouse(spark: SparkSession, data_dir: str, as_of=None, warehouse_di
     write_table(tests, path)
     rows.append(("gold", "data_test_results", read_table(spark, path).count()))
     return _status(spark, rows, "layer string, table_name string, row_count bigint")
+
+
+def publish_views(spark: SparkSession, data_dir: str, names: list[str] | None = None, as_of=None) -> list[str]:
+    """Register analytics results as temporary views for ad-hoc ``spark.sql`` (evaluated when read)."""
+    from vaultline.plans.catalog import analytics_jobs
+
+    jobs = analytics_jobs()
+    chosen = names or list(jobs)
+    for n in chosen:
+        jobs[n](spark, data_dir, as_of).createOrReplaceTempView(n)
+    return chosen
