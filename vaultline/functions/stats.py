@@ -123,7 +123,9 @@ def global_quantiles(df: DataFrame, value: Column | str, probs: dict[str, float]
     """One row of exact quantiles over the whole table (linear interpolation), from a distributed rank."""
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(v.cast("double").alias("v")).where(F.col("v").isNotNull())
-    r = global_rank(vals, [F.col("v")], checkpoint)
+    # A random second key spreads runs of equal values over several range partitions; the value at a
+    # given rank does not depend on how ties are ordered, and the sort is materialised once.
+    r = global_rank(vals, [F.col("v"), F.rand(17)], checkpoint)
     aggs = []
     for name, p in probs.items():
         pos = (F.col("__n") - 1) * F.lit(float(p))

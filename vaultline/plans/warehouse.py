@@ -80,8 +80,14 @@ def load_raw_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return _status(spark, rows, "table_name string, rows_read bigint, rows_written bigint, schema_ok boolean")
 
 
+SILVER_PARTITIONS = {"bank_transactions": (["txn_year", "txn_month"], "transaction_id")}
+
+
 def build_silver_layer(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir: str | None = None) -> DataFrame:
-    """Clean every raw table into its silver table; report rows in and out per table."""
+    """Clean every raw table into its silver table; report rows in and out per table.
+
+    Silver transactions are partitioned by year and month of the transaction date.
+    """
     root = dataset_root(spark, data_dir, warehouse_dir)
     src = RawTables(spark, data_dir)
     rows = []
@@ -89,7 +95,8 @@ def build_silver_layer(spark: SparkSession, data_dir: str, as_of=None, warehouse
         raw = src.table(name)
         counts = raw.agg(F.count("*").alias("n"), F.count(F.when(required_present(name), 1)).alias("kept")).first()
         path = layer_path(root, "silver", name)
-        write_table(CLEANERS[name](raw, as_of), path)
+        parts, cluster = SILVER_PARTITIONS.get(name, (None, None))
+        write_table(CLEANERS[name](raw, as_of), path, parts, cluster)
         rows.append((name, int(counts["n"]), int(read_table(spark, path).count())))
     return _status(spark, rows, "table_name string, rows_in bigint, rows_out bigint")
 
