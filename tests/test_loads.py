@@ -141,3 +141,40 @@ def test_analytics_plans_have_no_python_or_cartesian_steps(spark, sf001):
         plan = buf.getvalue()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, f"{name} plans {bad}"
+
+
+def test_streams_read_folder_tables_and_match_batch(spark, planted, tmp_path):
+    from vaultline.plans import common
+    from vaultline.sources.raw import RawTables
+
+    root = str(tmp_path / "f")
+    t = common.transactions(RawTables(spark, planted), ["customer_id", "merchant_id", "transaction_date", "amount"])
+    hourly = t.groupBy("customer_id", F.date_trunc("hour", "transaction_date").alias("h")).agg(F.count("*").alias("n"))
+    want = {(r["customer_id"], r["h"]): r["n"] for r in hourly.collect()}
+    got = {(r["customer_id"], r["hour_start"]): r["txn_count"]
+           for r in streams.stream_customer_activity(spark, planted, root=root).collect()}
+    assert got == want
+    merchants = t.groupBy("merchant_id", F.date_trunc("hour", "transaction_date").alias("h")).agg(F.count("*").alias("n"))
+    counts = {(r["merchant_id"], r["h"]): r["n"] for r in merchants.collect()}
+    for r in streams.stream_trending_merchants(spark, planted, root=root).collect():
+        assert r["txn_count"] == counts[(r["merchant_id"], r["hour_start"])]
+        prev = counts.get((r["merchant_id"], r["hour_start"] - dt.timedelta(hours=1)), 0)
+        assert r["prev_hour_count"] == prev
+
+
+def test_stream_fraud_alerts_equal_batch_rule(spark, data_root, tmp_path):
+    from vaultline.plans import common
+    from vaultline.plans.monitoring import fraud_alert_rows
+    from vaultline.sources.raw import RawTables
+
+    src = os.path.join(data_root, "sf0.001")
+    tables = RawTables(spark, src)
+    t = common.transactions(tables, ["transaction_date", "customer_id", "amount", "fraud_score", "is_fraud"])
+    want = sorted((r["transaction_id"], r["investigation_status"]) for r in
+                  fraud_alert_rows(t, tables.customers, tables.fraud_alerts).collect())
+    root = str(tmp_path / "fa")
+    got = sorted((r["transaction_id"], r["investigation_status"]) for r in
+                 streams.stream_fraud_alerts(spark, src, root=root).collect())
+    assert got == want and got
+    again = streams.stream_fraud_alerts(spark, src, root=root).count()
+    assert again == len(got)
