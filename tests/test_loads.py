@@ -178,3 +178,24 @@ def test_stream_fraud_alerts_equal_batch_rule(spark, data_root, tmp_path):
     assert got == want and got
     again = streams.stream_fraud_alerts(spark, src, root=root).count()
     assert again == len(got)
+
+
+def test_jobs_on_a_registered_fact_equal_jobs_on_raw_rows(spark, sf001, tmp_path):
+    from tests.compare import assert_same_rows
+    from vaultline.plans import descriptive, diagnostic, monitoring, warehouse
+    from vaultline.operators import reports
+    from vaultline.session import register_transaction_fact
+
+    wh = str(tmp_path / "wh")
+    warehouse.build_fact_tables(spark, sf001, warehouse_dir=wh)
+    jobs = [(descriptive.transaction_summary, []), (descriptive.transaction_by_channel, ["channel"]),
+            (diagnostic.churn_analysis, ["customer_segment"]), (reports.rfm_segments, ["customer_id"]),
+            (monitoring.realtime_transaction_monitoring, []), (diagnostic.revenue_variance_analysis,
+                                                              ["year_month", "product_category", "customer_segment"])]
+    raw = [[r.asDict() for r in job(spark, sf001).collect()] for job, _ in jobs]
+    register_transaction_fact(spark, sf001, os.path.join(wh, "gold", "fact_transactions"))
+    try:
+        for (job, keys), want in zip(jobs, raw):
+            assert_same_rows([r.asDict() for r in job(spark, sf001).collect()], want, keys)
+    finally:
+        register_transaction_fact(spark, sf001, None)

@@ -19,11 +19,20 @@ from vaultline.sources.raw import RawTables
 
 
 def transactions(src: RawTables, cols: list[str], where: Column | None = None) -> DataFrame:
-    """Distinct transactions with an account, reduced to ``cols``."""
+    """Distinct transactions with an account, reduced to ``cols``.
+
+    When the session has a transaction fact registered for the folder
+    (``session.register_transaction_fact``), it is read directly: it already
+    holds one row per id, so no de-duplication shuffle is needed.
+    """
+    keep = list(dict.fromkeys(["transaction_id", *cols]))
+    fact = src.transaction_fact
+    if fact is not None:
+        f = fact.where(where) if where is not None else fact
+        return f.select(*keep)
     t = src.bank_transactions.where(F.col("account_id").isNotNull())
     if where is not None:
         t = t.where(where)
-    keep = list(dict.fromkeys(["transaction_id", *cols]))
     # Copies of a transaction are identical rows, so a distinct over the kept
     # columns (which include the id) is the same as a distinct over the id,
     # and it stays a hash aggregate even with string columns.

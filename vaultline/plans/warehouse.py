@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from vaultline.operators import dimensions as D
 from vaultline.operators import facts as FT
 from vaultline.operators.silver import CLEANERS, required_present
-from vaultline.session import dataset_root
+from vaultline.session import dataset_root, register_transaction_fact, registered_transaction_fact
 from vaultline.sources.raw import RAW_TABLES, RawTables, read_raw, schema_matches, schema_of
 
 LAYERS = ("bronze", "silver", "gold")
@@ -209,10 +209,16 @@ def build_warehouse(spark: SparkSession, data_dir: str, as_of=None, warehouse_di
         rows.append(("gold", r["dimension_name"], r["row_count"]))
     for r in build_fact_tables(spark, data_dir, as_of, root).collect():
         rows.append(("gold", r["fact_name"], r["row_count"]))
-    for name, job in analytics_jobs().items():
-        path = layer_path(root, "gold", f"analytics_{name}")
-        write_table(job(spark, data_dir, as_of), path)
-        rows.append(("gold", f"analytics_{name}", read_table(spark, path).count()))
+    # The analytics read the fact just written: one row per transaction, no de-duplication shuffle per job.
+    previous = registered_transaction_fact(spark, data_dir)
+    register_transaction_fact(spark, data_dir, layer_path(root, "gold", "fact_transactions"))
+    try:
+        for name, job in analytics_jobs().items():
+            path = layer_path(root, "gold", f"analytics_{name}")
+            write_table(job(spark, data_dir, as_of), path)
+            rows.append(("gold", f"analytics_{name}", read_table(spark, path).count()))
+    finally:
+        register_transaction_fact(spark, data_dir, previous)
     tests = run_quality_tests(spark, data_dir, root)
     path = layer_path(root, "gold", "data_test_results")
     write_table(tests, path)

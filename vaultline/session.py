@@ -75,3 +75,29 @@ def checkpoint_root(spark: SparkSession) -> str:
         conf = os.path.join(warehouse_root(spark), "_checkpoints")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
+
+
+FACT_CONF_PREFIX = "vaultline.transaction_fact."
+
+
+def _input_tag(data_dir: str) -> str:
+    return hashlib.md5(os.path.normpath(data_dir).encode()).hexdigest()[:12]
+
+
+def register_transaction_fact(spark: SparkSession, data_dir: str, fact_path: str | None) -> None:
+    """Let jobs over ``data_dir`` read the stored, de-duplicated transaction fact at ``fact_path``.
+
+    The fact holds one row per transaction id with an account (the cleaning
+    rule), partitioned by month, so jobs read it without a de-duplication
+    shuffle and their date filters skip files through Parquet statistics.
+    ``None`` removes the registration.
+    """
+    key = FACT_CONF_PREFIX + _input_tag(data_dir)
+    if fact_path is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, fact_path)
+
+
+def registered_transaction_fact(spark: SparkSession, data_dir: str) -> str | None:
+    return spark.conf.get(FACT_CONF_PREFIX + _input_tag(data_dir), None) or None

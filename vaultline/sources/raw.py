@@ -151,6 +151,14 @@ class RawTables:
     def table(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name, self.fmt)
 
+    @cached_property
+    def transaction_fact(self) -> DataFrame | None:
+        """The de-duplicated transaction fact registered for this folder in the session, if any."""
+        from vaultline.session import registered_transaction_fact
+
+        path = registered_transaction_fact(self.spark, self.data_dir)
+        return self.spark.read.parquet(path) if path else None
+
     @cached_property
     def products(self) -> DataFrame:
         return self.table("products")
