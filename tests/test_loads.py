@@ -199,3 +199,12 @@ def test_jobs_on_a_registered_fact_equal_jobs_on_raw_rows(spark, sf001, tmp_path
             assert_same_rows([r.asDict() for r in job(spark, sf001).collect()], want, keys)
     finally:
         register_transaction_fact(spark, sf001, None)
+
+
+def test_streams_with_a_watermark_handle_empty_batches(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001")
+    for job in (streams.stream_transaction_monitor, streams.stream_customer_activity, streams.stream_system_health,
+                streams.stream_trending_merchants, streams.stream_fraud_alerts):
+        assert job(spark, src, root=str(tmp_path / job.__name__), watermark="2 hours").count() > 0
+    empty = _txn(spark, [])
+    incremental.merge_transaction_batch(spark, empty, str(tmp_path / "empty"))

@@ -38,6 +38,9 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | l
     written by one task instead of one file per task.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    if batch.isEmpty():
+        # Streams run empty batches (for example when only the watermark moves): nothing to merge.
+        return
     batch = batch.dropDuplicates(keys)
 
     def shaped(df: DataFrame) -> DataFrame:
