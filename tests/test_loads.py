@@ -208,3 +208,19 @@ def test_streams_with_a_watermark_handle_empty_batches(spark, data_root, tmp_pat
         assert job(spark, src, root=str(tmp_path / job.__name__), watermark="2 hours").count() > 0
     empty = _txn(spark, [])
     incremental.merge_transaction_batch(spark, empty, str(tmp_path / "empty"))
+
+
+def test_bronze_batches_may_bring_new_columns(spark, data_root, tmp_path):
+    from vaultline.plans.warehouse import append_batch, load_raw_layer, read_table
+
+    src = os.path.join(data_root, "sf0.001")
+    wh = str(tmp_path / "wh")
+    status = {r["table_name"]: r for r in load_raw_layer(spark, src, wh).collect()}
+    assert all(r["schema_ok"] and r["rows_read"] == r["rows_written"] for r in status.values())
+    path = os.path.join(wh, "bronze", "products")
+    later = read_raw(spark, src, "products").limit(2).withColumn("loyalty_points_rate", F.lit(0.5))
+    append_batch(later, path)
+    t = read_table(spark, path)
+    assert "loyalty_points_rate" in t.columns
+    assert t.where(F.col("loyalty_points_rate").isNull()).count() == status["products"]["rows_written"]
+    assert t.count() == status["products"]["rows_written"] + 2
