@@ -224,3 +224,17 @@ def test_bronze_batches_may_bring_new_columns(spark, data_root, tmp_path):
     assert "loyalty_points_rate" in t.columns
     assert t.where(F.col("loyalty_points_rate").isNull()).count() == status["products"]["rows_written"]
     assert t.count() == status["products"]["rows_written"] + 2
+
+
+def test_csv_export_round_trips_exactly(spark, data_root, tmp_path):
+    from vaultline.plans.warehouse import export_tables_csv, read_csv_export
+
+    src = os.path.join(data_root, "odd")
+    out = str(tmp_path / "csv")
+    counts = {r["table_name"]: r["rows_written"] for r in export_tables_csv(
+        spark, src, out, ("customers", "bank_transactions", "customer_interactions")).collect()}
+    for name, n in counts.items():
+        raw = read_raw(spark, src, name)
+        back = read_csv_export(spark, os.path.join(out, name), name)
+        assert n == raw.count()
+        assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0, name

@@ -170,12 +170,25 @@ def build_fact_tables(spark: SparkSession, data_dir: str, as_of=None, warehouse_
     return _status(spark, rows, "fact_name string, row_count bigint")
 
 
+CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": '""', "quote": '"', "escape": '"',
+               "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd"}
+
+
+def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read an exported table back with its declared schema and the export's CSV options."""
+    return spark.read.schema(schema_of(name)).options(**CSV_OPTIONS).csv(path)
+
+
 def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       tables: tuple[str, ...] = ("customers", "accounts", "bank_transactions")) -> DataFrame:
     """Write each listed raw table to a folder of header-bearing CSV files, replacing earlier exports.
 
-    NULL is written as an empty field and timestamps in ISO form; an empty
-    table writes no folder.  The count is read back with the table's schema.
+    Fields are quoted the usual way (a quote inside a field is doubled, so
+    text with separators, quotes or line breaks survives); NULL is an empty
+    field, an empty string is written as ``""``, surrounding spaces are kept,
+    timestamps and dates in ISO form.  An empty table writes no folder.  The count is read back with the
+    table's schema.
     """
     root = out_dir or os.path.join(dataset_root(spark, data_dir), "exports")
     rows = []
@@ -185,11 +198,8 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
         if df.isEmpty():
             rows.append((name, 0))
             continue
-        (df.write.mode("overwrite").option("header", True).option("nullValue", "")
-         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
-        back = (spark.read.schema(schema_of(name)).option("header", True).option("nullValue", "")
-                .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
-        rows.append((name, back.count()))
+        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        rows.append((name, read_csv_export(spark, path, name).count()))
     return _status(spark, rows, "table_name string, rows_written bigint")
 
 
