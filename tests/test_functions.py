@@ -150,3 +150,28 @@ def test_histogram_matches_numpy(spark):
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     got = {r["bin"]: r["count"] for r in histogram(df, "x", 0.0, 200.0, 2).collect()}
     assert got == {0: 1, 1: 3, 2: 2, 3: 2}
+
+
+def test_approximate_quantiles_stay_within_one_percent_of_rank(spark, sf001):
+    import bisect
+    import math
+
+    from vaultline.plans import common
+    from vaultline.plans.inferential import transaction_amount_quantiles_approx
+    from vaultline.sources.raw import RawTables
+
+    t = common.transactions(RawTables(spark, sf001), ["merchant_category", "channel", "amount"])
+    values: dict = {}
+    for r in t.select("merchant_category", "channel", F.abs("amount").cast("double").alias("x")).collect():
+        values.setdefault((r[0], r[1]), []).append(r[2])
+    rows = transaction_amount_quantiles_approx(spark, sf001).collect()
+    assert len(rows) == len(values)
+    for r in rows:
+        xs = sorted(values[(r["merchant_category"], r["channel"])])
+        n = len(xs)
+        assert r["n"] == n
+        for col, q in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75), ("p95", 0.95), ("p99", 0.99)):
+            want = max(1, math.ceil(q * n))
+            lo, hi = bisect.bisect_left(xs, r[col]) + 1, bisect.bisect_right(xs, r[col])
+            assert lo <= hi, (col, r[col])
+            assert min(abs(k - want) for k in (lo, hi, min(max(want, lo), hi))) <= 0.01 * n + 1e-9, (col, n)
