@@ -152,7 +152,7 @@ def transaction_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataF
         C.count_when(F.col("channel") == "ATM").alias("atm_count"),
         C.count_when(F.col("channel") == "Branch").alias("branch_count"),
         C.count_when(F.col("is_fraud")).alias("fraud_count"),
-        C.money_sum(F.when(F.col("is_fraud"), a)).alias("fraud_amount"),
+        C.money_sum(F.when(F.col("is_fraud"), a).otherwise(F.lit(0).cast("decimal(18,2)"))).alias("fraud_amount"),
         C.pct(C.count_when(F.col("is_fraud")), F.count("*")).alias("fraud_rate"),
         C.count_when(a > 10000).alias("high_value_count"),
         C.count_when(F.col("is_international")).alias("international_count"),
