@@ -226,9 +226,10 @@ def account_summary(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
         C.count_when(active).alias("active_accounts"),
         C.count_when(F.trim("account_status") == "Dormant").alias("dormant_accounts"),
         C.count_when(F.col("close_date").isNotNull()).alias("closed_accounts"),
-        C.money_sum(F.when(active, F.col("current_balance"))).alias("total_active_balance"),
+        C.money_sum(F.when(active, F.col("current_balance")).otherwise(F.lit(0).cast("decimal(18,2)"))).alias("total_active_balance"),
         C.dmean(F.when(active, F.col("current_balance"))).alias("avg_active_balance"),
-        C.money_sum(F.when(active, F.col("credit_limit"))).alias("total_credit_limit"),
+        C.money_sum(F.when(active & F.col("credit_limit").isNotNull(), F.col("credit_limit")).otherwise(F.lit(0).cast("decimal(18,2)")))
+        .alias("total_credit_limit"),
         F.avg(F.when(active, common.utilization_pct())).alias("avg_utilization_pct"),
         F.avg(F.when(active, age)).cast("double").alias("avg_account_age_months"),
         C.count_when(common.past_due(as_of)).alias("past_due_accounts"),
@@ -244,7 +245,7 @@ def account_by_product(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     per = common.accounts(src).groupBy("product_id").agg(
         F.count("*").alias("account_count"),
         C.count_when(active).alias("active_accounts"),
-        C.money_sum(F.when(active, F.col("current_balance"))).alias("active_balance"),
+        C.money_sum(F.when(active, F.col("current_balance")).otherwise(F.lit(0).cast("decimal(18,2)"))).alias("active_balance"),
         F.count_distinct("customer_id").alias("unique_customers"),
     )
     # Aggregate first, then join the small product list: the join sees one row per product.
