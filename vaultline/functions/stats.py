@@ -1,11 +1,9 @@
 """Distributed statistics that Spark has no single built-in for.
 
 * ``exact_quantiles``: linear-interpolated quantiles per group (the
-  ``percentile_cont`` definition).  Rows are first collapsed to a histogram of
-  (group, value, count) with a map-side combine, then a running count per
-  group locates the order statistics.  A group's distinct values pass through
-  one sorted window task, which spills to disk, so memory does not bound
-  group size.
+  ``percentile_cont`` definition) from a range-partitioned sort, so no group,
+  however large, is handled by one task; ``exact_quantiles_from_histogram``
+  for pre-aggregated value counts.
 * ``global_rank`` / ``global_ntile`` / ``global_quantiles``: ranks, tiles
   and quantiles over a whole table without a single-partition window.  The table is range-sorted across many tasks, each row gets its
   position inside its partition, and per-partition offsets (one small row
@@ -53,13 +51,16 @@ def _covers(rank: Column) -> Column:
     return (F.col("cum") - F.col("c") <= rank) & (rank < F.col("cum"))
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: Column | str, probs: dict[str, float],
-                    hist: DataFrame | None = None) -> DataFrame:
-    """Per group: ``{name: quantile}`` columns, linear interpolation between order statistics."""
-    h = hist if hist is not None else value_histogram(df, keys, value)
+def exact_quantiles_from_histogram(hist: DataFrame, keys: list[str], probs: dict[str, float]) -> DataFrame:
+    """Quantiles per group from a (keys..., v, c) histogram of value counts.
+
+    Suited to inputs whose values take few distinct values (processing
+    times in milliseconds, whole-number scores): a group's histogram rows are
+    ordered in one window task.
+    """
     grp = Window.partitionBy(*keys)
     run = grp.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    h = h.withColumn("cum", F.sum("c").over(run)).withColumn("n", F.sum("c").over(grp))
+    h = hist.withColumn("cum", F.sum("c").over(run)).withColumn("n", F.sum("c").over(grp))
     aggs = []
     for name, p in probs.items():
         pos = (F.col("n") - 1) * F.lit(float(p))
@@ -70,11 +71,58 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: Column | str, probs:
             F.max(pos - lo).alias(f"__{name}_f"),
         ]
     g = h.groupBy(*keys).agg(*aggs)
-    outs = [
-        (F.col(f"__{n}_lo") + F.col(f"__{n}_f") * (F.col(f"__{n}_hi") - F.col(f"__{n}_lo"))).alias(n)
-        for n in probs
-    ]
-    return g.select(*keys, *outs)
+    return g.select(*keys, *_interpolated(probs))
+
+
+def _interpolated(probs: dict[str, float]) -> list[Column]:
+    return [(F.col(f"__{n}_lo") + F.col(f"__{n}_f") * (F.col(f"__{n}_hi") - F.col(f"__{n}_lo"))).alias(n)
+            for n in probs]
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: Column | str | None, probs: dict[str, float],
+                    hist: DataFrame | None = None, checkpoint: bool = True) -> DataFrame:
+    """Per group: ``{name: quantile}`` columns, linear interpolation between order statistics.
+
+    Rows are range-partitioned by (group, value, random tie-break) across
+    many tasks, so a group holding a third of all rows is split over tasks
+    like any other data.  Each row's rank in its group is its position in its
+    partition plus the group's rows in earlier partitions; these offsets come
+    from one small row per (partition, group).  Only the rows at the needed
+    ranks are aggregated.  With ``hist`` (a value-count histogram) the
+    histogram method is used instead.
+    """
+    if hist is not None:
+        return exact_quantiles_from_histogram(hist, keys, probs)
+    v = F.col(value) if isinstance(value, str) else value
+    vals = df.select(*keys, v.cast("double").alias("v")).where(F.col("v").isNotNull())
+    s = vals.orderBy(*[F.asc_nulls_first(k) for k in keys], "v", F.rand(29)).withColumn(
+        "__mid", F.monotonically_increasing_id())
+    if checkpoint:
+        from vaultline.session import checkpoint_root
+
+        checkpoint_root(df.sparkSession)
+        s = s.checkpoint(eager=True)
+    s = s.withColumn("__part", F.shiftright("__mid", 33))
+    # One row per (partition, group): groups' running offsets over partitions and their sizes.
+    pg = s.groupBy("__part", *keys).agg(F.count("*").alias("__cnt"), F.min("__mid").alias("__first"))
+    over_parts = Window.partitionBy(*keys).orderBy("__part")
+    pg = pg.select("__part", *keys, "__first",
+                   F.coalesce(F.sum("__cnt").over(over_parts.rowsBetween(Window.unboundedPreceding, -1)),
+                              F.lit(0)).alias("__off"),
+                   F.sum("__cnt").over(Window.partitionBy(*keys)).alias("__n"))
+    r = null_safe_join(s, pg, ["__part", *keys])
+    r = r.withColumn("__rank", F.col("__off") + F.col("__mid") - F.col("__first"))
+    aggs, wanted = [], None
+    for name, p in probs.items():
+        pos = (F.col("__n") - 1) * F.lit(float(p))
+        lo, hi = F.floor(pos), F.ceil(pos)
+        hit = (F.col("__rank") == lo) | (F.col("__rank") == hi)
+        wanted = hit if wanted is None else wanted | hit
+        aggs += [F.max(F.when(F.col("__rank") == lo, F.col("v"))).alias(f"__{name}_lo"),
+                 F.max(F.when(F.col("__rank") == hi, F.col("v"))).alias(f"__{name}_hi"),
+                 F.max(pos - lo).alias(f"__{name}_f")]
+    g = r.where(wanted).groupBy(*keys).agg(*aggs)
+    return g.select(*keys, *_interpolated(probs))
 
 
 def median_of(df: DataFrame, value: Column | str, name: str = "median") -> DataFrame:
@@ -93,6 +141,9 @@ def global_rank(df: DataFrame, order: list[Column], checkpoint: bool = True) ->
     """
     s = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
     if checkpoint:
+        from vaultline.session import checkpoint_root
+
+        checkpoint_root(df.sparkSession)
         s = s.checkpoint(eager=True)
     s = s.withColumn("__part", F.shiftright("__mid", 33)).withColumn(
         "__local", F.col("__mid") - F.shiftleft(F.col("__part"), 33))

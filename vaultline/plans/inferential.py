@@ -166,10 +166,10 @@ def transaction_amount_normality_test(spark: SparkSession, data_dir: str, as_of=
                             F.col("transaction_date") >= C.instant_before(as_of, days=days))
     keys = ["merchant_category", "channel"]
     h = stats.value_histogram(t, keys, F.abs("amount"))
-    # Moments from the rows themselves; quartiles and outliers from the (smaller) histogram.
+    # Moments from the rows, quartiles from a distributed sort, outliers from the (smaller) value histogram.
     x = F.abs("amount").cast("double")
     g = t.groupBy(*keys).agg(F.count("*").alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"))
-    q = stats.exact_quantiles(t, keys, None, {"q1": 0.25, "median": 0.5, "q3": 0.75}, hist=h)
+    q = stats.exact_quantiles(t, keys, F.abs("amount"), {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumn(
         "lower_fence", F.col("q1") - 1.5 * F.col("iqr")).withColumn("upper_fence", F.col("q3") + 1.5 * F.col("iqr"))
     out = stats.null_safe_join(h, q.select(*keys, "lower_fence", "upper_fence"), keys).groupBy(*keys).agg(
