@@ -79,31 +79,37 @@ def _interpolated(probs: dict[str, float]) -> list[Column]:
             for n in probs]
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: Column | str | None, probs: dict[str, float],
-                    hist: DataFrame | None = None, checkpoint: bool = True) -> DataFrame:
-    """Per group: ``{name: quantile}`` columns, linear interpolation between order statistics.
-
-    Rows are range-partitioned by (group, value, random tie-break) across
-    many tasks, so a group holding a third of all rows is split over tasks
-    like any other data.  Each row's rank in its group is its position in its
-    partition plus the group's rows in earlier partitions; these offsets come
-    from one small row per (partition, group).  Only the rows at the needed
-    ranks are aggregated.  With ``hist`` (a value-count histogram) the
-    histogram method is used instead.
+# Largest group ranked with an ordinary per-key window; larger groups use the distributed sort.
+WINDOW_GROUP_LIMIT = 1_000_000
+
+
+def group_ranks(df: DataFrame, keys: list[str], order: list[Column], checkpoint: bool = True,
+                tie_break: Column | None = None, window_limit: int | None = WINDOW_GROUP_LIMIT) -> DataFrame:
+    """Add ``__rank`` (0-based position within its group in ``order``) and ``__n`` (group size).
+
+    One aggregation first measures the largest group.  When it holds at most
+    ``window_limit`` rows, ranks come from a per-key window (each group sorted
+    in one task).  Otherwise the table is range-partitioned on (group keys,
+    order, ``tie_break``) across many tasks, so a group holding a third of all
+    rows is split like any other data; a row's rank is its position in its
+    partition plus the group's rows in earlier partitions, taken from one
+    small row per (partition, group).  ``order`` must make rows unique within
+    a group, or ties must not matter to the caller.
     """
-    if hist is not None:
-        return exact_quantiles_from_histogram(hist, keys, probs)
-    v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*keys, v.cast("double").alias("v")).where(F.col("v").isNotNull())
-    s = vals.orderBy(*[F.asc_nulls_first(k) for k in keys], "v", F.rand(29)).withColumn(
-        "__mid", F.monotonically_increasing_id())
+    if keys and window_limit:
+        biggest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        if biggest <= window_limit:
+            w = Window.partitionBy(*keys)
+            return df.withColumn("__rank", F.row_number().over(w.orderBy(*order)) - 1).withColumn(
+                "__n", F.count(F.lit(1)).over(w))
+    full = [*order, tie_break] if tie_break is not None else list(order)
+    s = df.orderBy(*[F.asc_nulls_first(k) for k in keys], *full).withColumn("__mid", F.monotonically_increasing_id())
     if checkpoint:
         from vaultline.session import checkpoint_root
 
         checkpoint_root(df.sparkSession)
         s = s.checkpoint(eager=True)
     s = s.withColumn("__part", F.shiftright("__mid", 33))
-    # One row per (partition, group): groups' running offsets over partitions and their sizes.
     pg = s.groupBy("__part", *keys).agg(F.count("*").alias("__cnt"), F.min("__mid").alias("__first"))
     over_parts = Window.partitionBy(*keys).orderBy("__part")
     pg = pg.select("__part", *keys, "__first",
@@ -111,7 +117,24 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: Column | str | None,
                               F.lit(0)).alias("__off"),
                    F.sum("__cnt").over(Window.partitionBy(*keys)).alias("__n"))
     r = null_safe_join(s, pg, ["__part", *keys])
-    r = r.withColumn("__rank", F.col("__off") + F.col("__mid") - F.col("__first"))
+    return r.withColumn("__rank", F.col("__off") + F.col("__mid") - F.col("__first")).drop(
+        "__mid", "__part", "__off", "__first")
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: Column | str | None, probs: dict[str, float],
+                    hist: DataFrame | None = None, checkpoint: bool = True) -> DataFrame:
+    """Per group: ``{name: quantile}`` columns, linear interpolation between order statistics.
+
+    Ranks come from ``group_ranks`` (a range-partitioned sort), so no group,
+    however large, is handled by one task; only the rows at the needed ranks
+    are aggregated.  With ``hist`` (a value-count histogram) the histogram
+    method is used instead.
+    """
+    if hist is not None:
+        return exact_quantiles_from_histogram(hist, keys, probs)
+    v = F.col(value) if isinstance(value, str) else value
+    vals = df.select(*keys, v.cast("double").alias("v")).where(F.col("v").isNotNull())
+    r = group_ranks(vals, keys, [F.col("v")], checkpoint, tie_break=F.rand(29))
     aggs, wanted = [], None
     for name, p in probs.items():
         pos = (F.col("__n") - 1) * F.lit(float(p))
@@ -125,6 +148,21 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: Column | str | None,
     return g.select(*keys, *_interpolated(probs))
 
 
+def neighbour(ranked: DataFrame, keys: list[str], cols: list[str], step: int, prefix: str) -> DataFrame:
+    """Attach ``cols`` of the row ``step`` ranks away in the same group (lead for +1, lag for -1).
+
+    An equi-join on (group keys, rank): every join key is unique, so no key
+    is hot whatever the group sizes.
+    """
+    other = ranked.select(*[F.col(k).alias(f"__k_{k}") for k in keys],
+                          (F.col("__rank") - step).alias("__k_rank"),
+                          *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+    cond = F.col("__rank") == F.col("__k_rank")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+    return ranked.join(other, cond, "left").drop("__k_rank", *[f"__k_{k}" for k in keys])
+
+
 def median_of(df: DataFrame, value: Column | str, name: str = "median") -> DataFrame:
     """One-row median (mean of the two middle values when the count is even)."""
     return exact_quantiles(df, [], value, {name: 0.5})

@@ -1,32 +1,35 @@
 """Customer history and PII operators: type-2 validity intervals, derived
 change reasons and a salted PII extract.
 
-The interval and reason jobs order one customer's versions in a window
-partitioned by customer: a customer's history is a handful of versions, and
-the window sorts (and spills) within its task.
+A customer's versions are ranked with ``functions.stats.group_ranks`` (a
+range-partitioned sort), and the next or previous version is found by an
+equi-join on (customer, rank + 1 or - 1), so no customer's history has to fit
+in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions import columns as C
+from vaultline.functions import stats
 from vaultline.sources.raw import RawTables
 
 
-def _versions():
-    return Window.partitionBy("customer_id").orderBy("effective_date", "segment_history_id")
+def _ranked_versions(history: DataFrame, cols: list[str]) -> DataFrame:
+    return stats.group_ranks(history.select("segment_history_id", "customer_id", "effective_date", *cols),
+                             ["customer_id"], [F.col("effective_date"), F.col("segment_history_id")])
 
 
 def close_validity_intervals(history: DataFrame) -> DataFrame:
     """Each version ends the day before the next begins; only the latest is current."""
-    w = _versions()
-    nxt = F.lead("effective_date").over(w)
-    return history.select(
+    r = stats.neighbour(_ranked_versions(history, []), ["customer_id"], ["effective_date"], 1, "next_")
+    return r.select(
         "segment_history_id", "customer_id", "effective_date",
-        F.date_sub(nxt, 1).alias("valid_to"), nxt.isNull().alias("is_current"),
-        F.row_number().over(w).cast("int").alias("version_number"))
+        F.date_sub(F.col("next_effective_date"), 1).alias("valid_to"),
+        (F.col("__rank") == F.col("__n") - 1).alias("is_current"),
+        (F.col("__rank") + 1).cast("int").alias("version_number"))
 
 
 def segment_history_intervals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -40,10 +43,11 @@ DEFAULT_REASON = "Periodic Review, Model Update"
 
 def change_reasons(history: DataFrame) -> DataFrame:
     """Up to two reasons per version from segment, tier and risk moves against the prior version."""
-    w = _versions()
-    seg, prev_seg = F.col("customer_segment"), F.lag("customer_segment").over(w)
-    tier, prev_tier = F.col("loyalty_tier"), F.lag("loyalty_tier").over(w)
-    risk, prev_risk = F.col("risk_segment"), F.lag("risk_segment").over(w)
+    cols = ["customer_segment", "loyalty_tier", "risk_segment"]
+    history = stats.neighbour(_ranked_versions(history, cols), ["customer_id"], cols, -1, "prev_")
+    seg, prev_seg = F.col("customer_segment"), F.col("prev_customer_segment")
+    tier, prev_tier = F.col("loyalty_tier"), F.col("prev_loyalty_tier")
+    risk, prev_risk = F.col("risk_segment"), F.col("prev_risk_segment")
     seg_changed = prev_seg.isNotNull() & (seg != prev_seg)
     seg_reason = F.when(seg_changed, F.when((prev_seg == "Mass Market") & (seg == "Affluent"), "Income Growth")
                         .when(prev_seg.isin("Affluent", "Premium") & (seg == "Mass Market"), "Balance Decline")
