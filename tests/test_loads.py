@@ -238,3 +238,37 @@ def test_csv_export_round_trips_exactly(spark, data_root, tmp_path):
         back = read_csv_export(spark, os.path.join(out, name), name)
         assert n == raw.count()
         assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0, name
+
+
+def test_stream_system_health_equals_brute_force(spark, data_root, tmp_path):
+    import numpy as np
+    import pandas as pd
+
+    src = os.path.join(data_root, "sf0.001")
+    t = pd.read_parquet(os.path.join(src, "bank_transactions.parquet"))
+    t = t[t.account_id.notna()].drop_duplicates("transaction_id").sort_values("transaction_date")
+    ts = t.transaction_date.values.astype("datetime64[us]")
+    five = np.timedelta64(5, "m")
+    first = t.transaction_date.min().floor("5min") - pd.Timedelta(minutes=10)
+    last = t.transaction_date.max().floor("5min")
+    got = {r["window_start"]: r for r in streams.stream_system_health(spark, src, root=str(tmp_path / "h")).collect()}
+    starts = pd.date_range(first, last, freq="5min")
+    assert len(got) == len(starts)
+    for s in starts[:: max(1, len(starts) // 3000)]:
+        s64 = np.datetime64(s, "us")
+        lo, hi = np.searchsorted(ts, s64), np.searchsorted(ts, s64 + 3 * five)
+        w = t.iloc[lo:hi]
+        r = got[s.to_pydatetime()]
+        assert r["txn_count"] == len(w)
+        if len(w) == 0:
+            assert r["avg_processing_ms"] is None and r["status"] == "CRITICAL: No Transactions"
+            continue
+        assert r["avg_processing_ms"] == pytest.approx(w.processing_time_ms.mean())
+        assert r["p95_processing_ms"] == pytest.approx(np.percentile(w.processing_time_ms, 95))
+        ok = w.decline_reason.isna().mean() * 100
+        recent = np.searchsorted(ts, s64 + 3 * five) - np.searchsorted(ts, s64 + 2 * five)
+        hr = int((w.fraud_score >= 0.7).sum())
+        want = ("DEGRADED: Low Success Rate" if ok < 95 else "DEGRADED: Slow Processing"
+                if w.processing_time_ms.mean() > 1000 else "CRITICAL: No Transactions" if recent == 0
+                else "WARNING: High Fraud Activity" if hr > 20 else "HEALTHY")
+        assert r["status"] == want
