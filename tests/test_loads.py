@@ -272,3 +272,18 @@ def test_stream_system_health_equals_brute_force(spark, data_root, tmp_path):
                 if w.processing_time_ms.mean() > 1000 else "CRITICAL: No Transactions" if recent == 0
                 else "WARNING: High Fraud Activity" if hr > 20 else "HEALTHY")
         assert r["status"] == want
+
+
+def test_stream_account_alerts_equal_batch_rule(spark, data_root, tmp_path):
+    from vaultline.plans.monitoring import account_alert_rows
+    from vaultline.sources.raw import RawTables
+
+    src = os.path.join(data_root, "odd")
+    t = RawTables(spark, src)
+    want = sorted(tuple(r) for r in account_alert_rows(t.accounts, t.customers, t.products, None).select(
+        "account_id", "alert_type", "alert_priority").collect())
+    root = str(tmp_path / "aa")
+    got = sorted(tuple(r) for r in streams.stream_account_alerts(spark, src, root=root).select(
+        "account_id", "alert_type", "alert_priority").collect())
+    assert got == want and got
+    assert streams.stream_account_alerts(spark, src, root=root).count() == len(got)
