@@ -287,3 +287,21 @@ def test_stream_account_alerts_equal_batch_rule(spark, data_root, tmp_path):
         "account_id", "alert_type", "alert_priority").collect())
     assert got == want and got
     assert streams.stream_account_alerts(spark, src, root=root).count() == len(got)
+
+
+def test_date_filters_reach_the_scan_and_columns_are_pruned(spark, sf001):
+    import contextlib
+    import io
+
+    from vaultline.plans import diagnostic, exploratory, monitoring, predictive
+
+    for job in (diagnostic.transaction_decline_analysis, exploratory.seasonal_patterns,
+                monitoring.realtime_transaction_monitoring, predictive.transaction_volume_forecast):
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            job(spark, sf001).explain("formatted")
+        plan = buf.getvalue()
+        scans = [line for line in plan.splitlines() if line.strip().startswith("PushedFilters:")]
+        assert any("transaction_date" in line for line in scans), job.__name__
+        schemas = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema:")]
+        assert schemas and not any("description" in line or "ip_address" in line for line in schemas), job.__name__
