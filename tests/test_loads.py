@@ -305,3 +305,18 @@ def test_date_filters_reach_the_scan_and_columns_are_pruned(spark, sf001):
         assert any("transaction_date" in line for line in scans), job.__name__
         schemas = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema:")]
         assert schemas and not any("description" in line or "ip_address" in line for line in schemas), job.__name__
+
+
+def test_csv_extracts_load_into_bronze(spark, data_root, tmp_path):
+    from vaultline.plans.warehouse import export_tables_csv, load_raw_layer, read_table
+
+    src = os.path.join(data_root, "odd")
+    out = str(tmp_path / "csv")
+    tables = ("customers", "bank_transactions")
+    export_tables_csv(spark, src, out, tables)
+    status = {r["table_name"]: r for r in load_raw_layer(spark, out, str(tmp_path / "wh"), "csv", tables).collect()}
+    for name in tables:
+        assert status[name]["schema_ok"]
+        bronze = read_table(spark, str(tmp_path / "wh" / "bronze" / name))
+        raw = read_raw(spark, src, name)
+        assert bronze.exceptAll(raw).count() == 0 and raw.exceptAll(bronze).count() == 0

@@ -19,7 +19,7 @@ from vaultline.operators import dimensions as D
 from vaultline.operators import facts as FT
 from vaultline.operators.silver import CLEANERS, required_present
 from vaultline.session import dataset_root, register_transaction_fact, registered_transaction_fact
-from vaultline.sources.raw import RAW_TABLES, RawTables, read_raw, schema_matches, schema_of
+from vaultline.sources.raw import CSV_OPTIONS, RAW_TABLES, RawTables, read_raw, schema_matches, schema_of
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -67,13 +67,15 @@ def _status(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def load_raw_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Read each raw extract with its declared schema and store it unchanged as a bronze table."""
+def load_raw_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, fmt: str = "parquet",
+                   tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
+    """Read each raw extract (Parquet, or folders of CSV files) with its declared schema and store it unchanged
+    as a bronze table."""
     root = dataset_root(spark, data_dir, warehouse_dir)
     rows = []
-    for name in RAW_TABLES:
-        ok = schema_matches(spark, data_dir, name)
-        raw = read_raw(spark, data_dir, name)
+    for name in tables:
+        ok = schema_matches(spark, data_dir, name, fmt)
+        raw = read_raw(spark, data_dir, name, fmt)
         path = layer_path(root, "bronze", name)
         write_table(raw, path)
         rows.append((name, raw.count(), read_table(spark, path).count(), ok))
@@ -170,11 +172,6 @@ def build_fact_tables(spark: SparkSession, data_dir: str, as_of=None, warehouse_
     return _status(spark, rows, "fact_name string, row_count bigint")
 
 
-CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": '""', "quote": '"', "escape": '"',
-               "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd"}
-
-
 def read_csv_export(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read an exported table back with its declared schema and the export's CSV options."""
     return spark.read.schema(schema_of(name)).options(**CSV_OPTIONS).csv(path)

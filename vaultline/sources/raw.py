@@ -123,20 +123,31 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# How CSV extracts are written and read: a header line, quotes doubled inside quoted fields (so separators,
+# quotes and line breaks survive), NULL as an empty field, surrounding spaces kept, ISO dates and timestamps.
+CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": '""', "quote": '"', "escape": '"',
+               "multiLine": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "dateFormat": "yyyy-MM-dd"}
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Scan one raw table with its declared schema (CSV extracts need a header line)."""
+    """Scan one raw table with its declared schema: ``<name>.parquet``, or a ``<name>`` folder of CSV files."""
     reader = spark.read.schema(schema_of(name))
     if fmt == "parquet":
         return reader.parquet(table_path(data_dir, name))
     if fmt == "csv":
-        return reader.option("header", True).csv(os.path.join(data_dir, name))
+        return reader.options(**CSV_OPTIONS).csv(os.path.join(data_dir, name))
     return reader.format(fmt).load(os.path.join(data_dir, name))
 
 
-def schema_matches(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """True when the delivered file's columns and types equal the declared ones."""
-    found = spark.read.parquet(table_path(data_dir, name)).schema
+def schema_matches(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> bool:
+    """True when the delivered columns (and, for Parquet, their types) equal the declared ones."""
     declared = schema_of(name)
+    if fmt == "csv":
+        header = spark.read.options(**CSV_OPTIONS).csv(os.path.join(data_dir, name)).columns
+        return header == declared.fieldNames()
+    found = spark.read.parquet(table_path(data_dir, name)).schema
     return [(f.name, f.dataType) for f in found] == [(f.name, f.dataType) for f in declared]
 
 
