@@ -177,12 +177,11 @@ def test_approximate_quantiles_stay_within_one_percent_of_rank(spark, sf001):
             assert min(abs(k - want) for k in (lo, hi, min(max(want, lo), hi))) <= 0.01 * n + 1e-9, (col, n)
 
 
-def test_group_ranks_agree_on_both_paths(spark):
+def test_group_ranks_number_each_group_even_a_hot_one(spark):
     rows = [("hot", i % 7) for i in range(60)] + [("cold", i) for i in range(5)] + [(None, 1), (None, 0)]
     df = spark.createDataFrame([(g, v, i) for i, (g, v) in enumerate(rows)], "g string, v int, id bigint")
-    order = [F.col("v"), F.col("id")]
-    window = {r["id"]: (r["__rank"], r["__n"]) for r in stats.group_ranks(df, ["g"], order).collect()}
-    spread = {r["id"]: (r["__rank"], r["__n"])
-              for r in stats.group_ranks(df.repartition(4), ["g"], order, window_limit=None).collect()}
-    assert window == spread
-    assert window[60][1] == 5 and sorted(window[i][0] for i in range(60)) == list(range(60))
+    found = {r["id"]: (r["__rank"], r["__n"])
+             for r in stats.group_ranks(df.repartition(4), ["g"], [F.col("v"), F.col("id")]).collect()}
+    for group in ("hot", "cold", None):
+        ids = sorted((v, i) for i, (g, v) in enumerate(rows) if g == group)
+        assert [found[i] for _, i in ids] == [(k, len(ids)) for k in range(len(ids))]

@@ -79,29 +79,17 @@ def _interpolated(probs: dict[str, float]) -> list[Column]:
             for n in probs]
 
 
-# Largest group ranked with an ordinary per-key window; larger groups use the distributed sort.
-WINDOW_GROUP_LIMIT = 1_000_000
-
-
 def group_ranks(df: DataFrame, keys: list[str], order: list[Column], checkpoint: bool = True,
-                tie_break: Column | None = None, window_limit: int | None = WINDOW_GROUP_LIMIT) -> DataFrame:
+                tie_break: Column | None = None) -> DataFrame:
     """Add ``__rank`` (0-based position within its group in ``order``) and ``__n`` (group size).
 
-    One aggregation first measures the largest group.  When it holds at most
-    ``window_limit`` rows, ranks come from a per-key window (each group sorted
-    in one task).  Otherwise the table is range-partitioned on (group keys,
-    order, ``tie_break``) across many tasks, so a group holding a third of all
-    rows is split like any other data; a row's rank is its position in its
-    partition plus the group's rows in earlier partitions, taken from one
-    small row per (partition, group).  ``order`` must make rows unique within
-    a group, or ties must not matter to the caller.
+    The table is range-partitioned on (group keys, order, ``tie_break``)
+    across many tasks, so a group holding a third of all rows is split like
+    any other data; a row's rank is its position in its partition plus the
+    group's rows in earlier partitions, taken from one small row per
+    (partition, group).  ``order`` must make rows unique within a group, or
+    ties must not matter to the caller.
     """
-    if keys and window_limit:
-        biggest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        if biggest <= window_limit:
-            w = Window.partitionBy(*keys)
-            return df.withColumn("__rank", F.row_number().over(w.orderBy(*order)) - 1).withColumn(
-                "__n", F.count(F.lit(1)).over(w))
     full = [*order, tie_break] if tie_break is not None else list(order)
     s = df.orderBy(*[F.asc_nulls_first(k) for k in keys], *full).withColumn("__mid", F.monotonically_increasing_id())
     if checkpoint:
