@@ -117,7 +117,8 @@ class WordEncoder:
 
     def counts(self, words: Words) -> np.ndarray:
         """The number of tokens of each word."""
-        return self.lengths[self._numbers(words.vocabulary)][words.codes]
+        number = self._numbers(words.vocabulary)
+        return self.lengths[number][words.codes]
 
     def encode(self, words: Words, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, and where each text starts; ``end`` is put after each text."""
