@@ -11,6 +11,7 @@ run again.  One writer per table is assumed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from vaultline.functions import columns as C
@@ -19,11 +20,13 @@ from vaultline.sources.raw import RawTables
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable Parquet table is stored at ``path``."""
+    """True when a table is stored at ``path``; any error but a missing path is raised, not taken for "no table"."""
     try:
-        spark.read.parquet(path).schema
-    except Exception:
-        return False
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
     return True
 
 
@@ -156,7 +159,9 @@ def monthly_customer_summary(spark: SparkSession, data_dir: str, as_of=None, war
     path = dataset_root(spark, data_dir, warehouse_dir) + "/gold/fact_customer_monthly_summary"
     last = None
     if table_exists(spark, path):
-        last = spark.read.parquet(path).agg(F.max("year_month")).first()[0]
+        # An earlier as_of cuts its own month short, so that month and later ones are computed anew.
+        last = spark.read.parquet(path).where(F.col("year_month") <= F.date_format(C.as_of_ts(as_of), "yyyy-MM")).agg(
+            F.max("year_month")).first()[0]
     cond = F.col("transaction_date") <= C.as_of_ts(as_of)
     if last is not None:
         # Months are compared on the transaction date, so the filter reaches the scan.
@@ -166,6 +171,6 @@ def monthly_customer_summary(spark: SparkSession, data_dir: str, as_of=None, war
     rows = customer_month_rows(t)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month")
      .parquet(path))
-    return spark.read.parquet(path).select(
+    return spark.read.parquet(path).where(F.col("year_month") <= F.date_format(C.as_of_ts(as_of), "yyyy-MM")).select(
         "customer_id", "year_month", "txn_count", "total_volume", "avg_amount", "fraud_count", "fraud_amount",
         "fraud_rate", "distinct_merchants", "distinct_categories", "international_count")

@@ -60,7 +60,7 @@ def fraud_pattern_analysis(spark: SparkSession, data_dir: str, as_of=None, min_g
         RawTables(spark, data_dir),
         ["transaction_date", "merchant_category", "channel", "is_international", "is_fraud", "amount",
          "fraud_score", "distance_from_home_km", "velocity_24h", "customer_id"],
-        F.col("transaction_date") >= C.years_before(as_of, 10),
+        F.col("transaction_date").between(C.years_before(as_of, 10), C.as_of_ts(as_of)),
     )
     keys = ["merchant_category", "channel", "is_international", "day_of_week", "hour"]
     g = t.groupBy(

@@ -63,7 +63,7 @@ def transaction_time_patterns(spark: SparkSession, data_dir: str, as_of=None) ->
         RawTables(spark, data_dir),
         ["transaction_date", "channel", "merchant_category", "amount", "customer_id", "is_fraud",
          "is_international"],
-        F.col("transaction_date") >= C.years_before(as_of, 10))
+        F.col("transaction_date").between(C.years_before(as_of, 10), C.as_of_ts(as_of)))
     n = F.count("*")
     return t.groupBy(C.weekday_sunday0("transaction_date").alias("day_of_week"),
                      F.hour("transaction_date").alias("hour"), "channel", "merchant_category").agg(
@@ -118,7 +118,7 @@ def merchant_spending_patterns(spark: SparkSession, data_dir: str, as_of=None, m
     """Ten years of spend by merchant group, category, region, segment and age group."""
     src = RawTables(spark, data_dir)
     t = common.transactions(src, ["merchant_id", "customer_id", "amount", "is_recurring"],
-                            F.col("transaction_date") >= C.years_before(as_of, 10))
+                            F.col("transaction_date").between(C.years_before(as_of, 10), C.as_of_ts(as_of)))
     # One row per (merchant, customer) before the joins: hot merchants shrink to their customers.
     mc = t.groupBy("merchant_id", "customer_id").agg(
         F.count("*").alias("n"), F.sum(F.abs("amount")).alias("spend"),
