@@ -141,37 +141,49 @@ def similar_links(elements: np.ndarray, starts: np.ndarray, percent: int) -> lis
     return links
 
 
-def _set_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, signatures) per row; a task gives the signatures of equal sets once."""
-    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keys(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of each whole set."""
+    total = sums(mixed(elements).view(np.int64), starts).view(np.uint64)
+    return mixed(total + np.diff(starts).astype(np.uint64))
+
+
+def _described(docs: DataFrame, size: int) -> DataFrame:
+    """(doc_id, n_shingles, set_key) per row."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            elements, starts = shingle_sets(batch.column("text"), size)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.diff(starts), pa.int64()),
+                 pa.array(_keys(elements, starts).view(np.int64))], ["doc_id", "n_shingles", "set_key"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_key long")
+
+
+def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """(set_key, signature) rows; a task gives those of equal sets once."""
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
         for batch in slices(batches):
             elements, starts = shingle_sets(batch.column("text"), size)
-            n = np.diff(starts)
-            key = mixed(sums(mixed(elements ^ np.uint64(size)).view(np.int64), starts).view(np.uint64) + n.astype(np.uint64))
+            key = _keys(elements, starts)
             _, first = np.unique(key, return_index=True)
             new = np.zeros(len(key), bool)
             new[first] = ~np.isin(key[first], seen)
             seen = np.concatenate([seen, key[new]])
-            n_new = np.where(new, n, 0)
-            row, signature = signatures(elements[np.repeat(new, n)], np.concatenate([[0], np.cumsum(n_new)]), percent)
-            order = np.argsort(row, kind="stable")
-            ends = np.searchsorted(row[order], np.arange(len(n) + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(key.view(np.int64)),
-                 pa.ListArray.from_arrays(ends, signature[order].view(np.int64))],
-                ["doc_id", "n_shingles", "set_key", "signatures"])
+            n = np.diff(starts)
+            row, signature = signatures(elements[np.repeat(new, n)], np.concatenate([[0], np.cumsum(n * new)]), percent)
+            yield pa.RecordBatch.from_arrays([pa.array(key[row].view(np.int64)), pa.array(signature.view(np.int64))],
+                                             ["set_key", "signature"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(described, f"doc_id {kind}, n_shingles long, set_key long, signatures array<long>")
+    return docs.select("text").mapInArrow(sign, "set_key long, signature long")
 
 
 def _verified_links(docs: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
     """(set_key, other_key) links that connect similar sets."""
-    rows = described.select("set_key", F.explode("signatures").alias("signature"))
-    met = rows.withColumn("meeting", F.min("set_key").over(Window.partitionBy("signature"))).where(
-        "set_key != meeting").select("meeting", "set_key").distinct()
-    met = met.unionByName(met.select("meeting", F.col("meeting").alias("set_key")).distinct()).checkpoint()
+    met = _signed(docs, size, percent).withColumn("meeting", F.min("set_key").over(Window.partitionBy("signature"))).where(
+        "set_key != meeting").select("meeting", "set_key").distinct().checkpoint()
+    met = met.unionByName(met.select("meeting", F.col("meeting").alias("set_key")).distinct())
 
     # One text for each set that has a candidate, and from it the set itself.
     wanted = described.join(met.select("set_key").distinct(), "set_key").groupBy("set_key", "n_shingles").agg(
@@ -241,9 +253,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     """
     checkpoint_root(docs.sparkSession)
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    described = _set_table(source, shingle_words, percent).checkpoint()
+    described = _described(source, shingle_words).checkpoint()
     roots = connected_components(_verified_links(source, described, shingle_words, percent))
-    own = described.drop("signatures").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+    own = described.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "doc_id", "n_shingles", F.coalesce("root", "set_key").alias("root"))
     smallest = own.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     joined = own.join(smallest, (own["root"] == smallest["root"]) & (own["n_shingles"] > 0), "left")
