@@ -76,6 +76,9 @@ def signatures(elements: np.ndarray, starts: np.ndarray, percent: int) -> tuple[
     # Differing elements of two similar sets of at most the band's largest size.
     most = 2 * tops[bands] * (100 - percent) // (100 + percent)
     sets, bands, most = sets[most > 0], bands[most > 0], most[most > 0]  # no difference allowed: only equal sets
+    # Another domain only helps in bands where few sets have an empty signature; elsewhere nearly all would go on.
+    parts = most // 2 + 1
+    retried = 3 * parts * np.exp(-BAND_RATIO * percent / 100 * tops[bands] * 2 / 3 / parts) < 0.5
     found_sets, found = [], []
     for domain in range(DOMAINS):
         if not len(sets):
@@ -97,12 +100,13 @@ def signatures(elements: np.ndarray, starts: np.ndarray, percent: int) -> tuple[
         for k, (i, j) in enumerate(((0, 1), (0, 2), (1, 2))):
             signature = mixed(total[i::3] * np.uint64(0x9E3779B97F4A7C15) + total[j::3] + tag + np.uint64(k))
             full = filled[i::3] | filled[j::3]
-            keep = full if domain < DOMAINS - 1 else np.ones(len(full), bool)
+            keep = full | ~retried[part_set] if domain < DOMAINS - 1 else np.ones(len(full), bool)
             empty[part_set[~full]] = True
             found.append(signature[keep])
             found_sets.append(sets[part_set[keep]])
         # Two sets may agree in empty cells only; both then have some and meet again in another domain.
-        sets, bands, most = sets[empty], bands[empty], most[empty]
+        empty &= retried
+        sets, bands, most, retried = sets[empty], bands[empty], most[empty], retried[empty]
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return np.concatenate(found_sets), np.concatenate(found)
