@@ -145,3 +145,22 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicates(empty).count() == packing.pack_documents(empty).count() == 0
     assert mixing.mix_sources(empty).count() == licenses.find_licenses(empty).count() == 0
+
+
+def test_sketches_rule_out_no_similar_set():
+    """Sets at every distance from a first one: those within the limit are never ruled out, unrelated ones are."""
+    rng = np.random.default_rng(5)
+    for size in (3, 40, 900):
+        first = rng.integers(0, 2**63, size).astype(np.uint64)
+        for kept in range(0, size + 1, max(1, size // 20)):
+            other = np.concatenate([first[:kept], rng.integers(0, 2**63, size - kept).astype(np.uint64)])
+            n = np.array([size, size])
+            sketches = near_duplicates.parity_sketches(np.concatenate([first, other]), np.array([0, size, 2 * size]))
+            possible = near_duplicates.may_be_similar(sketches.to_pylist(), n, 80)
+            if 100 * kept >= 80 * (2 * size - kept):
+                assert possible.all()
+            if kept == 0 and size > 3:
+                assert not possible.any()
+            stranger = near_duplicates.parity_sketches(rng.integers(0, 2**63, 3 * size).astype(np.uint64), np.array([0, 3 * size]))
+            three = near_duplicates.may_be_similar(sketches.to_pylist() + stranger.to_pylist(), np.append(n, 3 * size), 80)
+            assert three[:2].all() or 100 * kept < 80 * (2 * size - kept)

@@ -8,14 +8,17 @@ cells; two of the three are then free of differences.  Enumerating the pairs of
 cells therefore gives two similar sets at least one signature in common: no
 similar pair is missed.
 
-Sets that share a signature meet at the smallest of them, and are compared there
-exactly, in blocks of bounded size.  Equal sets count as one throughout, so
-thousands of copies cost no more than one text.
+Sets that share a signature meet at the smallest of them, in blocks of bounded
+size.  First only their parity sketches are sent there (Mitzenmacher, Pagh and
+Pham, 2014): two sets differ in at least as many elements as their sketches in
+bits, so a set whose sketch is too far from all others of its block has no
+partner there.  What remains is compared exactly.  Equal sets count as one
+throughout, so thousands of copies cost no more than one text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -112,6 +115,32 @@ def signatures(elements: np.ndarray, starts: np.ndarray, percent: int) -> tuple[
     return np.concatenate(found_sets), np.concatenate(found)
 
 
+def parity_sketches(elements: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """A bit string per set, two to four bits long for each element: bit k tells if an odd number of elements fall on k."""
+    n = np.diff(starts)
+    width = np.int64(1) << np.ceil(np.log2(np.maximum(2 * n, 64))).astype(np.int64)
+    base = np.concatenate([[0], np.cumsum(width)])
+    owner = np.repeat(np.arange(len(n)), n)
+    place = base[owner] + (elements & (width[owner] - 1).astype(np.uint64)).astype(np.int64)
+    bits = np.packbits((np.bincount(place, minlength=base[-1]) & 1).astype(np.uint8), bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(n), [None, pa.py_buffer((base // 8).astype(np.int32)), pa.py_buffer(bits)])
+
+
+def may_be_similar(sketches: list[bytes], n: np.ndarray, percent: int) -> np.ndarray:
+    """For each set of a block, given by its sketch and size, whether another one of the block can be similar."""
+    width = min(map(len, sketches))
+    # Positions are hashes modulo a power of two, so the halves of a longer sketch add up to the shorter one.
+    bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(s, np.uint8).reshape(-1, width), axis=0) for s in sketches])
+    if len(n) == 2:
+        differing = np.bitwise_count(bits[0] ^ bits[1]).sum(dtype=np.int64)
+        return np.full(2, differing * (100 + percent) <= n.sum() * (100 - percent))
+    signs = 1 - 2 * np.unpackbits(bits, axis=1).astype(np.float32)
+    differing = (8 * width - signs @ signs.T) / 2
+    close = differing * (100 + percent) <= (n[:, None] + n[None, :]) * (100 - percent)
+    np.fill_diagonal(close, False)
+    return close.any(axis=1)
+
+
 def similar_links(elements: np.ndarray, starts: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links (set, earlier set) that connect all sets of a block that are similar, directly or through others."""
     n = np.diff(starts)
@@ -152,16 +181,17 @@ def _keys(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _described(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key) per row."""
+    """(doc_id, n_shingles, set_key, sketch) per row."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             elements, starts = shingle_sets(batch.column("text"), size)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(starts), pa.int64()),
-                 pa.array(_keys(elements, starts).view(np.int64))], ["doc_id", "n_shingles", "set_key"])
+                 pa.array(_keys(elements, starts).view(np.int64)), parity_sketches(elements, starts)],
+                ["doc_id", "n_shingles", "set_key", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_key long")
+    return docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_key long, sketch binary")
 
 
 def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -183,26 +213,42 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(sign, "set_key long, signature long")
 
 
+def _per_unit(rows: DataFrame, work: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """``work`` applied to the sets of each (meeting, unit), each set given once."""
+    def applied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_of = [], None
+
+        def result() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held)
+            _, first = np.unique(table.column("set_key").to_numpy(), return_index=True)  # texts may share an id
+            return work(table.take(pa.array(first)) if len(first) < table.num_rows else table)
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            of = np.stack([batch.column(c).to_numpy() for c in ("meeting", "unit")])
+            cuts = [0, *(np.flatnonzero((of[:, 1:] != of[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+            for a, b in zip(cuts, cuts[1:]):
+                if held and held_of != tuple(of[:, a]):
+                    yield result()
+                    held = []
+                held.append(batch.slice(a, b - a))
+                held_of = tuple(of[:, a])
+        if held:
+            yield result()
+
+    return rows.repartition("meeting", "unit").sortWithinPartitions("meeting", "unit", "set_key").mapInArrow(applied, schema)
+
+
 def _verified_links(docs: DataFrame, described: DataFrame, size: int, percent: int) -> DataFrame:
     """(set_key, other_key) links that connect similar sets."""
     met = _signed(docs, size, percent).withColumn("meeting", F.min("set_key").over(Window.partitionBy("signature"))).where(
         "set_key != meeting").select("meeting", "set_key").distinct().checkpoint()
     met = met.unionByName(met.select("meeting", F.col("meeting").alias("set_key")).distinct())
 
-    # One text for each set that has a candidate, and from it the set itself.
-    wanted = described.join(met.select("set_key").distinct(), "set_key").groupBy("set_key", "n_shingles").agg(
-        F.min("doc_id").alias("wanted_id"))
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            elements, starts = shingle_sets(batch.column("text"), size)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set_key"), batch.column("n_shingles"),
-                 pa.ListArray.from_arrays(starts.astype(np.int32), elements.view(np.int64))],
-                ["set_key", "n_shingles", "elements"])
-
-    sets = docs.join(wanted, F.col("doc_id") == F.col("wanted_id")).select("set_key", "n_shingles", "text").mapInArrow(
-        listed, "set_key long, n_shingles long, elements array<long>")
+    # One text for each set that has a candidate.
+    wanted = described.join(met.select("set_key").distinct(), "set_key").groupBy("set_key").agg(
+        F.min("doc_id").alias("wanted_id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
 
     # Larger meetings are cut into blocks; each pair of blocks is a task's work, and holds all pairs of its sets.
     sizes = met.join(wanted, "set_key").groupBy("meeting").agg(
@@ -212,36 +258,35 @@ def _verified_links(docs: DataFrame, described: DataFrame, size: int, percent: i
     pairs = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
         F.transform(others, lambda k: F.least(k, block) * F.col("blocks") + F.greatest(k, block)))
     units = met.join(sizes, "meeting").select("meeting", "set_key", F.explode(pairs).alias("unit"))
-    work = units.join(sets, "set_key").select("meeting", "unit", "set_key", "elements").repartition(
-        "meeting", "unit").sortWithinPartitions("meeting", "unit", "set_key")
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_of = [], None
+    def sifted(table: pa.Table) -> pa.RecordBatch:
+        near = np.zeros(table.num_rows, bool)
+        if table.num_rows > 1:
+            near = may_be_similar(table.column("sketch").to_pylist(), table.column("n_shingles").to_numpy(), percent)
+        rows = table.select(["meeting", "unit", "set_key"]).filter(pa.array(near)).combine_chunks()
+        return pa.RecordBatch.from_arrays([c.combine_chunks() for c in rows.columns], rows.column_names)
 
-        def links(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-            table = pa.Table.from_batches(parts)
-            _, first = np.unique(table.column("set_key").to_numpy(), return_index=True)  # texts may share an id
-            table = table.take(pa.array(first)) if len(first) < table.num_rows else table
-            keys, lists = table.column("set_key").to_numpy(), table.column("elements").combine_chunks()
-            starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-            found = np.array(similar_links(lists.flatten().to_numpy(), starts, percent), np.int64).reshape(-1, 2)
-            return pa.RecordBatch.from_arrays([pa.array(keys[found[:, k]]) for k in (0, 1)], ["set_key", "other_key"])
+    left = _per_unit(units.join(wanted.select("set_key", "n_shingles", "sketch"), "set_key"), sifted,
+                     "meeting long, unit long, set_key long").checkpoint()
 
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            of = np.stack([batch.column(c).to_numpy() for c in ("meeting", "unit")])
-            cuts = [0, *(np.flatnonzero((of[:, 1:] != of[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
-            for a, b in zip(cuts, cuts[1:]):
-                if held and held_of != tuple(of[:, a]):
-                    yield links(held)
-                    held = []
-                held.append(batch.slice(a, b - a))
-                held_of = tuple(of[:, a])
-        if held:
-            yield links(held)
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            elements, starts = shingle_sets(batch.column("text"), size)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("set_key"), pa.ListArray.from_arrays(starts.astype(np.int32), elements.view(np.int64))],
+                ["set_key", "elements"])
+
+    chosen = wanted.join(left.select("set_key").distinct(), "set_key").select("set_key", "wanted_id")
+    sets = docs.join(chosen, F.col("doc_id") == F.col("wanted_id")).select("set_key", "text").mapInArrow(
+        listed, "set_key long, elements array<long>")
+
+    def compared(table: pa.Table) -> pa.RecordBatch:
+        keys, lists = table.column("set_key").to_numpy(), table.column("elements").combine_chunks()
+        starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+        found = np.array(similar_links(lists.flatten().to_numpy(), starts, percent), np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(keys[found[:, k]]) for k in (0, 1)], ["set_key", "other_key"])
 
-    return work.mapInArrow(compared, "set_key long, other_key long")
+    return _per_unit(left.join(sets, "set_key"), compared, "set_key long, other_key long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id",
