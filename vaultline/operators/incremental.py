@@ -2,16 +2,20 @@
 and a monthly summary that refreshes only its newest months.
 
 Parquet has no MERGE, so an upsert rewrites only the partitions a batch
-touches: the touched partitions plus the batch are staged in a table this
-library owns, then swapped in with dynamic partition overwrite.  Replaying a
-batch gives the same table, so a job that stops after any batch can simply
-run again.  One writer per table is assumed.
+touches: the touched partitions plus the batch are staged in a new folder
+beside the table, then swapped in with dynamic partition overwrite.  A stop
+before the staged copy is complete leaves the table as it was; after a stop
+during the swap, the next upsert repeats the swap from the staged copy.
+Replaying a batch gives the same table, so a job that stops after any batch
+can simply run again.  One writer per table is assumed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions import columns as C
@@ -19,47 +23,78 @@ from vaultline.plans import common
 from vaultline.sources.raw import RawTables
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a table is stored at ``path``; any error but a missing path is raised, not taken for "no table"."""
+def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when a table is stored at ``path``.
+
+    A missing path and a folder without any data file are no table; every
+    other error is raised, not taken for "no table".
+    """
     try:
-        spark.read.parquet(path)
+        spark.read.format(fmt).load(path)
     except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
         raise
     return True
 
 
-def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str], partition_col: str,
-                  one_file_per_partition: bool = False) -> None:
+def _located(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as an object of it."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def _swap_in(spark: SparkSession, staged: str, path: str, partition_col: str) -> None:
+    """Replace the partitions of the table at ``path`` that the staged copy holds."""
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
+
+
+def _finish_stopped_swap(spark: SparkSession, staging: str, path: str, partition_col: str) -> None:
+    """Repeat the swap of a complete staged copy that an earlier run left behind, and mark the copy as used."""
+    fs, folder = _located(spark, staging)
+    for left in fs.listStatus(folder) if fs.exists(folder) else []:
+        copy = left.getPath().toString()
+        used = _located(spark, f"{copy}/_USED")[1]
+        if fs.exists(_located(spark, f"{copy}/_SUCCESS")[1]) and not fs.exists(used):
+            _swap_in(spark, copy, path, partition_col)
+            fs.create(used).close()
+
+
+def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str], partition_col: str) -> None:
     """Merge ``batch`` into the table at ``path``: a new key is inserted, a known key replaced.
 
     Only partitions that receive rows are rewritten.  A key is expected to
     stay in its partition (the partition column derives from an immutable
-    attribute such as the transaction date).  ``one_file_per_partition``
-    suits small aggregated tables (windows, buckets): each partition is then
-    written by one task instead of one file per task.
+    attribute such as the transaction date).  Rows are written in ranges of
+    (partition column, key): a large partition is spread over several tasks,
+    and small ones share a task.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    if batch.isEmpty():
-        # Streams run empty batches (for example when only the watermark moves): nothing to merge.
-        return
-    batch = batch.dropDuplicates(keys)
-
-    def shaped(df: DataFrame) -> DataFrame:
-        return df.repartition(partition_col) if one_file_per_partition else df
-
-    if not table_exists(spark, path):
-        shaped(batch).write.mode("overwrite").partitionBy(partition_col).parquet(path)
-        return
-    # The partition values a batch touches are few (a handful of months or days).
-    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    existing = spark.read.parquet(path).where(F.col(partition_col).isin(touched))
-    merged = existing.join(batch.select(*keys), keys, "left_anti").unionByName(batch, allowMissingColumns=True)
     staging = path.rstrip("/") + "__staging"
-    shaped(merged).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    (shaped(spark.read.parquet(staging)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    _finish_stopped_swap(spark, staging, path, partition_col)
+    batch = batch.dropDuplicates(keys).persist()
+    try:
+        # The partition values a batch touches are few (a handful of months or days).
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        if not touched:
+            # Streams run empty batches (for example when only the watermark moves): nothing to merge.
+            return
+        if not table_exists(spark, path):
+            batch.repartitionByRange(partition_col, *keys).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+            return
+        same = F.col(partition_col).isin([v for v in touched if v is not None])
+        existing = spark.read.parquet(path).where(same | F.col(partition_col).isNull() if None in touched else same)
+        merged = existing.join(batch.select(*keys), keys, "left_anti").unionByName(batch, allowMissingColumns=True)
+        staged = f"{staging}/{uuid.uuid4().hex}"
+        merged.repartitionByRange(partition_col, *keys).write.partitionBy(partition_col).parquet(staged)
+        _swap_in(spark, staged, path, partition_col)
+        # The marker goes first, so a copy that is only partly removed is never swapped in again.
+        for used in (f"{staged}/_SUCCESS", staged):
+            fs, where = _located(spark, used)
+            fs.delete(where, True)
+    finally:
+        batch.unpersist()
 
 
 FACT_COLUMNS = ["transaction_id", "account_id", "customer_id", "merchant_id", "transaction_date", "amount",

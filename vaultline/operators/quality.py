@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions import columns as C
+from vaultline.operators.incremental import table_exists
 from vaultline.session import dataset_root
 from vaultline.sources.raw import RawTables
 
@@ -58,9 +59,9 @@ def check_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
 
 
 def check_expression(df: DataFrame, predicate: Column, where: Column | None = None) -> DataFrame:
-    """Rows (within an optional filter) where the predicate is false or unknown."""
+    """Rows (within an optional filter) where the predicate is false; an unknown one (NULL) is no violation."""
     d = df.where(where) if where is not None else df
-    return d.where(~F.coalesce(predicate, F.lit(False)))
+    return d.where(~predicate)
 
 
 def check_recency(df: DataFrame, col: str, max_age_hours: float, as_of) -> DataFrame:
@@ -91,14 +92,14 @@ QUALITY_RULES = [
 
 
 def _violations(src: RawTables, table: str, col: str, test: str, arg) -> DataFrame:
-    """The violating rows (or, for key rules, the violating keys with their row counts) of one rule."""
+    """The violating rows of one rule."""
     df = src.table(table)
     if test == "not_null":
         return check_not_null(df, col)
     if test == "unique":
-        return duplicated_keys(df, col)
+        return check_unique(df, col)
     if test == "relationships":
-        return orphan_keys(df, col, src.table(arg[0]), arg[1])
+        return check_relationships(df, col, src.table(arg[0]), arg[1])
     if test == "accepted_values":
         return check_accepted_values(df, col, arg)
     if test == "range":
@@ -155,8 +156,9 @@ def run_quality_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     occurring more than once; relationships count child rows whose non-NULL
     key has no parent; accepted values and ranges count non-NULL rows
     outside.  Counts come from one scan per table plus one aggregate per key
-    rule.  With ``keep_violations``, the violating rows (or keys) of every
-    failing rule are written to ``<root>/quality/<table>__<column>__<test>``.
+    rule.  With ``keep_violations``, the violating rows of every failing rule
+    are written to ``<root>/quality/<table>__<column>__<test>``; a rule that
+    passes again leaves an empty table there.
     """
     src = RawTables(spark, data_dir)
     root = dataset_root(spark, data_dir, warehouse_dir)
@@ -168,9 +170,11 @@ def run_quality_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | N
         failing = {(r["table_name"], r["column_name"], r["test"])
                    for r in counts.where(F.col("failures") > 0).collect()}
         for table, col, test, arg in QUALITY_RULES:
+            path = os.path.join(root, "quality", f"{table}__{col}__{test}")
             if (table, col, test) in failing:
-                path = os.path.join(root, "quality", f"{table}__{col}__{test}")
                 _violations(src, table, col, test, arg).write.mode("overwrite").parquet(path)
+            elif table_exists(spark, path):
+                src.table(table).limit(0).write.mode("overwrite").parquet(path)
     order = F.array_position(F.array(*[F.lit(f"{t}|{c}|{x}") for t, c, x, _ in QUALITY_RULES]),
                              F.concat_ws("|", "table_name", "column_name", "test"))
     return counts.orderBy(order).select("table_name", "column_name", "test", "failures")

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from vaultline.operators import dimensions as D
 from vaultline.operators import facts as FT
+from vaultline.operators.incremental import table_exists
 from vaultline.operators.silver import CLEANERS, required_present
 from vaultline.session import dataset_root, register_transaction_fact, registered_transaction_fact
-from vaultline.sources.raw import CSV_OPTIONS, RAW_TABLES, RawTables, read_raw, schema_matches, schema_of
+from vaultline.sources.raw import CSV_OPTIONS, RAW_TABLES, read_delivery, read_raw, schema_matches, schema_of
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -49,13 +50,9 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(path)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable Parquet table is stored at ``path`` (any file system Spark can reach)."""
-    try:
-        spark.read.parquet(path).schema
-    except Exception:
-        return False
-    return True
+def stored_rows(spark: SparkSession, path: str) -> int:
+    """Rows of a stored table; a partitioned table without rows has no files and counts as 0."""
+    return read_table(spark, path).count() if table_exists(spark, path) else 0
 
 
 def append_batch(batch: DataFrame, path: str) -> None:
@@ -70,12 +67,12 @@ def _status(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 def load_raw_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, fmt: str = "parquet",
                    tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
     """Read each raw extract (Parquet, or folders of CSV files) with its declared schema and store it unchanged
-    as a bronze table."""
+    as a bronze table; columns that a delivery adds are kept."""
     root = dataset_root(spark, data_dir, warehouse_dir)
     rows = []
     for name in tables:
         ok = schema_matches(spark, data_dir, name, fmt)
-        raw = read_raw(spark, data_dir, name, fmt)
+        raw = read_delivery(spark, data_dir, name, fmt)
         path = layer_path(root, "bronze", name)
         write_table(raw, path)
         rows.append((name, raw.count(), read_table(spark, path).count(), ok))
@@ -86,20 +83,21 @@ SILVER_PARTITIONS = {"bank_transactions": (["txn_year", "txn_month"], "transacti
 
 
 def build_silver_layer(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir: str | None = None) -> DataFrame:
-    """Clean every raw table into its silver table; report rows in and out per table.
+    """Clean every bronze table into its silver table; report rows in and out per table.
 
+    Batches appended to bronze are included.  A table that was never loaded is cleaned from its raw extract.
     Silver transactions are partitioned by year and month of the transaction date.
     """
     root = dataset_root(spark, data_dir, warehouse_dir)
-    src = RawTables(spark, data_dir)
     rows = []
     for name in RAW_TABLES:
-        raw = src.table(name)
+        bronze = layer_path(root, "bronze", name)
+        raw = read_table(spark, bronze) if table_exists(spark, bronze) else read_raw(spark, data_dir, name)
         counts = raw.agg(F.count("*").alias("n"), F.count(F.when(required_present(name), 1)).alias("kept")).first()
         path = layer_path(root, "silver", name)
         parts, cluster = SILVER_PARTITIONS.get(name, (None, None))
         write_table(CLEANERS[name](raw, as_of), path, parts, cluster)
-        rows.append((name, int(counts["n"]), int(read_table(spark, path).count())))
+        rows.append((name, int(counts["n"]), stored_rows(spark, path)))
     return _status(spark, rows, "table_name string, rows_in bigint, rows_out bigint")
 
 
@@ -168,7 +166,7 @@ def build_fact_tables(spark: SparkSession, data_dir: str, as_of=None, warehouse_
     for name, df in fact_frames(spark, data_dir, as_of, root).items():
         path = layer_path(root, "gold", name)
         write_table(df, path, FACT_PARTITIONS.get(name), FACT_CLUSTER.get(name))
-        rows.append((name, read_table(spark, path).count()))
+        rows.append((name, stored_rows(spark, path)))
     return _status(spark, rows, "fact_name string, row_count bigint")
 
 
@@ -184,15 +182,15 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     Fields are quoted the usual way (a quote inside a field is doubled, so
     text with separators, quotes or line breaks survives); NULL is an empty
     field, an empty string is written as ``""``, surrounding spaces are kept,
-    timestamps and dates in ISO form.  An empty table writes no folder.  The count is read back with the
-    table's schema.
+    timestamps and dates in ISO form.  An empty table writes no folder; if an earlier export is there, header-only
+    files replace it.  The count is read back with the table's schema.
     """
     root = out_dir or os.path.join(dataset_root(spark, data_dir), "exports")
     rows = []
     for name in tables:
         df = read_raw(spark, data_dir, name)
         path = os.path.join(root, name)
-        if df.isEmpty():
+        if df.isEmpty() and not table_exists(spark, path, "text"):
             rows.append((name, 0))
             continue
         df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

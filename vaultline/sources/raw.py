@@ -11,7 +11,8 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 RAW_SCHEMAS: dict[str, str] = {
     "products": (
@@ -95,6 +96,24 @@ RAW_SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Extracts of the compliance office, read by its own reports and not part of the layered load.
+COMPLIANCE_SCHEMAS: dict[str, str] = {
+    "regulatory_reports": (
+        "report_id BIGINT, report_type_code STRING, report_type_name STRING, report_frequency STRING, regulator STRING, "
+        "report_period_start DATE, report_period_end DATE, filing_date DATE, due_date DATE, actual_filing_date DATE, "
+        "filing_status STRING, filing_method STRING, customer_id BIGINT, account_id BIGINT, transaction_id BIGINT, "
+        "amount_reported DECIMAL(18,2), risk_level STRING, requires_follow_up BOOLEAN, assigned_to STRING, "
+        "findings STRING, is_amended BOOLEAN, original_report_id BIGINT, penalty_amount DECIMAL(18,2)"
+    ),
+    "risk_assessments": (
+        "assessment_id BIGINT, customer_id BIGINT, assessment_date DATE, assessment_type STRING, next_review_date DATE, "
+        "risk_rating STRING, risk_score DOUBLE, credit_risk STRING, fraud_risk STRING, aml_risk STRING, "
+        "kyc_status STRING, kyc_last_updated DATE, pep_flag BOOLEAN, sanctions_flag BOOLEAN, "
+        "adverse_media_flag BOOLEAN, transaction_volume_last_90d DECIMAL(18,2), employment_verified BOOLEAN, "
+        "income_verified BOOLEAN, address_verified BOOLEAN, regulatory_concerns STRING, assessor_id STRING"
+    ),
+}
+
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
 # Primary key of each raw table.
@@ -115,7 +134,7 @@ PRIMARY_KEYS: dict[str, str] = {
 
 
 def schema_of(name: str) -> StructType:
-    return StructType.fromDDL(RAW_SCHEMAS[name])
+    return StructType.fromDDL(RAW_SCHEMAS.get(name) or COMPLIANCE_SCHEMAS[name])
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -141,6 +160,25 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
     return reader.format(fmt).load(os.path.join(data_dir, name))
 
 
+def read_delivery(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A raw table with its declared columns, and after them any columns that the delivery adds.
+
+    Added CSV columns are text; declared columns that a delivery lacks are NULL.
+    """
+    declared = schema_of(name)
+    if fmt == "csv":
+        path = os.path.join(data_dir, name)
+        header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+        known = {f.name: f for f in declared}
+        found = StructType([known.get(c, StructField(c, StringType())) for c in header])
+        df = spark.read.schema(found).options(**CSV_OPTIONS).csv(path)
+        missing = {f.name: F.lit(None).cast(f.dataType) for f in declared if f.name not in header}
+        return df.withColumns(missing).select(*declared.fieldNames(), *[c for c in header if c not in known])
+    found = spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name)).schema
+    added = [f for f in found if f.name not in declared.fieldNames()]
+    return spark.read.schema(StructType([*declared, *added])).parquet(table_path(data_dir, name))
+
+
 def schema_matches(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> bool:
     """True when the delivered columns (and, for Parquet, their types) equal the declared ones."""
     declared = schema_of(name)
