@@ -128,11 +128,9 @@ def lifetime_value(value: Column | str, frequency: Column | str, years: Column |
 
 
 def format_currency(col: Column | str) -> Column:
-    """Dollar text with thousands separators and two decimals."""
-    r = F.round(_c(col).cast("decimal(38,2)"), 2)
-    return F.when(r < 0, F.concat(F.lit("-$"), F.format_number(F.abs(r), 2))).otherwise(
-        F.concat(F.lit("$"), F.format_number(r, 2))
-    )
+    """Dollar text with thousands separators, two decimals and no zero before the point: '$1,234.50', '$.00'."""
+    r = _c(col).cast("decimal(38,2)")
+    return F.concat(F.when(r < 0, "-$").otherwise("$"), F.regexp_replace(F.format_number(F.abs(r), 2), r"^0\.", "."))
 
 
 def moving_average(col: Column | str, partition_by: list[str], order_by: list[str], n: int) -> Column:

@@ -256,7 +256,9 @@ def revenue_variance_analysis(spark: SparkSession, data_dir: str, as_of=None, mo
         F.sum(rev).alias("estimated_revenue"),
     )
     w = Window.partitionBy("product_category", "customer_segment").orderBy("year_month")
-    prev = F.lag("estimated_revenue").over(w)
+    month_before = F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), -1), "yyyy-MM")
+    # A month without revenue has no row; the month after it has nothing to be compared with.
+    prev = F.when(F.lag("year_month").over(w) == month_before, F.lag("estimated_revenue").over(w))
     return g.select(
         "*", prev.alias("previous_revenue"),
         (F.col("estimated_revenue") - prev).alias("revenue_change"),
