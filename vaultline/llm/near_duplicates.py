@@ -116,9 +116,9 @@ def signatures(elements: np.ndarray, starts: np.ndarray, percent: int) -> tuple[
 
 
 def parity_sketches(elements: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """A bit string per set, two to four bits long for each element: bit k tells if an odd number of elements fall on k."""
+    """A bit string per set, one to two bits long for each element: bit k tells if an odd number of elements fall on k."""
     n = np.diff(starts)
-    width = np.int64(1) << np.ceil(np.log2(np.maximum(2 * n, 64))).astype(np.int64)
+    width = np.int64(1) << np.ceil(np.log2(np.maximum(n, 64))).astype(np.int64)
     base = np.concatenate([[0], np.cumsum(width)])
     owner = np.repeat(np.arange(len(n)), n)
     place = base[owner] + (elements & (width[owner] - 1).astype(np.uint64)).astype(np.int64)
@@ -207,6 +207,9 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
             seen = np.concatenate([seen, key[new]])
             n = np.diff(starts)
             row, signature = signatures(elements[np.repeat(new, n)], np.concatenate([[0], np.cumsum(n * new)]), percent)
+            # Rows of one set next to each other compress better in the shuffle.
+            order = np.argsort(row, kind="stable")
+            row, signature = row[order], signature[order]
             yield pa.RecordBatch.from_arrays([pa.array(key[row].view(np.int64)), pa.array(signature.view(np.int64))],
                                              ["set_key", "signature"])
 
@@ -248,7 +251,7 @@ def _verified_links(docs: DataFrame, described: DataFrame, size: int, percent: i
 
     # One text for each set that has a candidate.
     wanted = described.join(met.select("set_key").distinct(), "set_key").groupBy("set_key").agg(
-        F.min("doc_id").alias("wanted_id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch"))
+        F.min("doc_id").alias("wanted_id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch")).checkpoint()
 
     # Larger meetings are cut into blocks; each pair of blocks is a task's work, and holds all pairs of its sets.
     sizes = met.join(wanted, "set_key").groupBy("meeting").agg(
