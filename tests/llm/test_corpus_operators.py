@@ -129,6 +129,16 @@ def test_notices_are_found_with_small_changes(spark):
     assert got == [(1, 2, "MIT", []), (1, 3, "GPL-3.0", ["work"])]
 
 
+def test_every_notice_of_a_line_is_found(spark):
+    # Notices put together for the test.
+    text = ("Licensed under the MIT License or the Apache License, Version 2.0. More text. Licensed under CC BY-NC 4.0. "
+            "Released under the license of the house. Licensed under CC BY-NC 4.0.")
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = [(r["license"], text[r["start_char"] : r["end_char"]]) for r in licenses.find_licenses(df).collect()]
+    assert got == [("MIT", "under the MIT License"), ("Apache-2.0", "or the Apache License, Version 2.0"),
+                   ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"), ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0")]
+
+
 def test_counts_follow_edits(spark):
     text, tokenizer = _text(5, 900), Tokenizer.from_file(tokens.default_tokenizer())
     edits = [(300, 40, "new words"), (0, 3, ""), (299, 1, ""), (10_000, 5, " tail")]
