@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import textwrap
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from vaultline.llm import fingerprints, language_model, licenses, mixing, near_duplicates, packing, quality, toxicity
-from vaultline.llm import token_counts, tokens, url_filter
+from vaultline.llm import notices, token_counts, tokens, url_filter
 
 SCHEMA = "doc_id long, text string, source string, piece string"
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau".split()
@@ -139,6 +140,18 @@ def test_every_notice_of_a_line_is_found(spark):
                    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"), ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0")]
 
 
+def test_notices_over_several_lines_are_found():
+    matcher = licenses.NoticeMatcher(notices.standard_notices())
+    for name in notices.FULL_TEXTS:  # with comment marks, wrapped anew, and on one line
+        words = notices.full_text(name).split()
+        for text in (notices.full_text(name).replace("\n", "\n# "), "/*\n * " + textwrap.fill(" ".join(words), 50).replace("\n", "\n * "),
+                     "Before it. " + " ".join(words) + " And after it."):
+            assert [found[2] for found in matcher.find(text)] == [name]
+    header = notices.GNU_GRANT.format(work="program", kind="General", version="2").replace("\n", "\n// ")
+    both = f"Some text.\n// {header}\n\nMore text.\n" + notices.full_text("MIT")
+    assert [(found[2], both.count("\n", 0, found[0]) + 1) for found in matcher.find(both)] == [("GPL-2.0", 2), ("MIT", 7)]
+
+
 def test_counts_follow_edits(spark):
     text, tokenizer = _text(5, 900), Tokenizer.from_file(tokens.default_tokenizer())
     edits = [(300, 40, "new words"), (0, 3, ""), (299, 1, ""), (10_000, 5, " tail")]

@@ -22,6 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultline.llm.notices import standard_notices
 from vaultline.llm.text import slices
 
 CANDIDATE = r"(?i)licen[cs]e|copyright|permission|warrant|redistribut|public domain"
@@ -33,24 +34,6 @@ COMMENT_WORD = re.compile(r"(?im)^(?:[ \t]*@?(?:rem|dnl)|c)(?=[ \t])")
 # Templates from this many words on are looked for by runs of three words, shorter ones by pairs.
 LONG = 40
 
-# Customary notices by SPDX identifier.  A notice must not lack words between asterisks.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the *Apache* License, Version 2.0."),
-    ("Apache-2.0", "*or* the *Apache* License, Version 2.0"),
-    ("Apache-2.0", "*and* the *Apache* License, Version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met:"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC0-1.0", "This work is released into the public domain under CC0 1.0."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("MIT", "Released under the *MIT* License."),
-    ("MIT", "*or* the *MIT* *License*"),
-    ("MIT", "*and* the *MIT* *License*"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-]
-
 
 def closest_part(matcher: difflib.SequenceMatcher) -> tuple[int, int, list[str], list[str]]:
     """The part of the first sequence that is closest to the second, as its first word and the one after its last,
@@ -128,7 +111,7 @@ class NoticeMatcher:
             kind = place // step
             agree = np.searchsorted(place, place + self.limits[kind], "right") - np.arange(len(place))
             places.append(np.unique(place[agree >= self.least[kind]]))
-        for place in np.concatenate(places).tolist():
+        for place in np.sort(np.concatenate(places)).tolist():
             yield place // step, place % step - self.longest
 
     def find(self, text: str) -> list[tuple[int, int, str, int, list[str], list[str]]]:
@@ -160,15 +143,17 @@ class NoticeMatcher:
                 for _, saved, name, first, last, missing, added in sorted(kept, key=lambda notice: notice[3])]
 
 
-def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_column: str = "doc_id",
+def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, id_column: str = "doc_id",
                   text_column: str = "text") -> DataFrame:
     """One row per confirmed notice: doc_id, line (from 1), license, saved_bytes, missing_words, added_words, and its
     place in the text as start_char and end_char (from 0, the end not included).
 
     All notices of all texts are found, also several on one line and those that run
     over lines.  NULL and empty texts have no notice; repeated rows each give theirs;
-    an empty table gives an empty result.
+    an empty table gives an empty result.  ``notices`` are licence and wording, the standard ones by default.
     """
+    notices = standard_notices() if notices is None else notices
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = NoticeMatcher(notices)
         for batch in slices(batches):
