@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from vaultline.operators.compliance import fact_regulatory_reports, fact_risk_assessments
+from vaultline.plans import supervision
+from vaultline.sources.raw import RawTables
 
 
 def test_report_lateness_and_label_spellings(spark):
@@ -34,3 +36,18 @@ def test_high_risk_marker(spark):
     assert [got[i]["high_risk_customer_flag"] for i in (1, 2, 3)] == [0, 1, 1]
     assert [got[i]["kyc_compliant_flag"] for i in (1, 2, 3)] == [1, 1, 0]
     assert got[1]["kyc_age_days"] == 180 and got[1]["days_until_review"] == 184
+
+
+def test_every_delivered_row_reaches_the_facts(spark, sf001):
+    src = RawTables(spark, sf001)
+    rows = {r["fact_name"]: r["row_count"] for r in supervision.build_compliance_facts(spark, sf001).collect()}
+    assert rows == {"fact_regulatory_reports": src.table("regulatory_reports").count(),
+                    "fact_risk_assessments": src.table("risk_assessments").where("customer_id IS NOT NULL").count()}
+
+
+def test_every_delivered_event_gets_a_category(spark, sf001):
+    given = RawTables(spark, sf001).table("account_events").where("account_id IS NOT NULL AND customer_id IS NOT NULL")
+    got = supervision.categorize_account_events(spark, sf001)
+    assert sorted(r[0] for r in got.select("event_id").collect()) == sorted(r[0] for r in given.select("event_id").collect())
+    assert got.select("event_type").distinct().count() == 31
+    assert got.where("event_category IS NULL").count() == 0

@@ -1,11 +1,15 @@
-"""Reports for the compliance office: filings with regulators and customers due for a review."""
+"""Reports for the compliance office: filings with regulators, customers due for a review, account events."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions import columns as C
+from vaultline.operators import compliance, events
+from vaultline.session import dataset_root
 from vaultline.sources.raw import RawTables
 
 
@@ -46,3 +50,16 @@ def kyc_review_worklist(spark: SparkSession, data_dir: str, as_of=None) -> DataF
         "customer_id", "assessment_id", F.datediff(today, "next_review_date").alias("days_overdue"),
         F.trim("kyc_status").alias("kyc_status"), F.datediff(today, "kyc_last_updated").alias("kyc_age_days"),
         F.greatest(*[F.coalesce(m, F.lit(False)) for m in marks]).alias("high_risk"))
+
+
+def categorize_account_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered account events that name an account and a customer, each with its category."""
+    return events.categorize_account_events(RawTables(spark, data_dir).table("account_events"))
+
+
+def build_compliance_facts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Write the facts of all delivered regulatory reports and risk assessments; one row per fact."""
+    src = RawTables(spark, data_dir)
+    reports = src.table("regulatory_reports").withColumn("report_type_code", F.upper(F.trim("report_type_code")))
+    return compliance.build_compliance_facts(spark, reports, src.table("risk_assessments"),
+                                             os.path.join(dataset_root(spark, data_dir), "compliance"), as_of)

@@ -114,6 +114,15 @@ COMPLIANCE_SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Extracts for the event reports, likewise not part of the layered load.
+EVENT_SCHEMAS: dict[str, str] = {
+    "account_events": (
+        "event_id BIGINT, account_id BIGINT, customer_id BIGINT, product_id BIGINT, event_date TIMESTAMP_NTZ, "
+        "event_type STRING, old_value STRING, new_value STRING, triggered_by STRING, channel STRING, processed_by STRING, "
+        "is_reversible BOOLEAN, requires_approval BOOLEAN, approval_status STRING"
+    ),
+}
+
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
 # Primary key of each raw table.
@@ -134,7 +143,7 @@ PRIMARY_KEYS: dict[str, str] = {
 
 
 def schema_of(name: str) -> StructType:
-    return StructType.fromDDL(RAW_SCHEMAS.get(name) or COMPLIANCE_SCHEMAS[name])
+    return StructType.fromDDL((RAW_SCHEMAS | COMPLIANCE_SCHEMAS | EVENT_SCHEMAS)[name])
 
 
 def table_path(data_dir: str, name: str) -> str:
