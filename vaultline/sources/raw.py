@@ -114,13 +114,16 @@ COMPLIANCE_SCHEMAS: dict[str, str] = {
     ),
 }
 
-# Extracts for the event reports, likewise not part of the layered load.
+# Account events and economic series, likewise not part of the layered load.
 EVENT_SCHEMAS: dict[str, str] = {
     "account_events": (
         "event_id BIGINT, account_id BIGINT, customer_id BIGINT, product_id BIGINT, event_date TIMESTAMP_NTZ, "
         "event_type STRING, old_value STRING, new_value STRING, triggered_by STRING, channel STRING, processed_by STRING, "
         "is_reversible BOOLEAN, requires_approval BOOLEAN, approval_status STRING"
     ),
+    "economic_indicators": (
+        "observation_id BIGINT, series_id STRING, indicator_date DATE, value DOUBLE, frequency STRING"
+    ),
 }
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
