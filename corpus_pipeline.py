@@ -41,9 +41,16 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group whose five-word shingles are at least 80 % similar."""
-    repeated = near_duplicates(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group whose five-word shingles are at least 80 % similar.
+
+    Rows may share an id or have none, so id and text together tell them apart; of rows equal in both, one stays.
+    """
+    # The constant keeps an id without a text apart from the same text without an id.
+    named = docs.withColumn("row_key", F.xxhash64("doc_id", F.lit(0), "text"))
+    groups = near_duplicates(named, id_column="row_key").select(F.col("doc_id").alias("row_key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = named.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first.alias("first"))
+    return named.join(kept.select("first.row_key"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from vaultline.llm import fingerprints, language_model, licenses, mixing, near_duplicates, packing, quality, toxicity
 from vaultline.llm import notices, token_counts, tokens, url_filter
 
@@ -69,6 +70,15 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert got == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up deliveries: a repeated row, one id for two texts, and copies without an id.
+    a, b, c = _text(11, 60), _text(12, 60), _text(13, 60)
+    rows = [(1, a), (1, a), (2, a + " end"), (3, b), (3, c), (None, b), (None, _text(14, 60)), (None, _text(14, 60)), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (3, b), (3, c), (None, _text(14, 60)), (4, None)], key=str)
+
+
 def test_quality_counts_and_monotonic_trees(docs, texts):
     got = {r["doc_id"]: r for r in quality.judge_quality(docs, None).collect()}
     assert (got[4]["n_words"], got[6]["n_words"], got[8]["word_chars"]) == (0, 0, 8) and got[8]["base_failed"]
