@@ -94,3 +94,11 @@ def windows(hashes: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarr
         inside[at[at >= 0]] = False
     first = np.flatnonzero(inside[:n])
     return mixed(run[first]), first
+
+
+def utf8(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """All texts as one run of UTF-8 bytes, and where each text starts in it; NULL counts as empty."""
+    texts = texts.cast(pa.string()).fill_null("")
+    starts = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = texts.buffers()[2]
+    return data.to_pybytes()[starts[0] : starts[-1]] if data else b"", (starts - starts[0]).astype(np.int64)
