@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vaultline.operators import incremental, quality
 from vaultline.sources.raw import RAW_TABLES, read_raw, schema_of
+from vaultline.sources.stored import read_table
 from vaultline.streaming import jobs as streams
 
 
@@ -97,7 +98,7 @@ def test_quality_rules_find_planted_violations(spark, planted, tmp_path):
     assert base[("accounts", "account_status", "accepted_values")] >= 1
     assert base[("bank_transactions", "account_id", "relationships")] >= 2
     assert base[("bank_transactions", "channel", "accepted_values")] >= 2
-    kept = spark.read.parquet(str(tmp_path / "q" / "quality" / "bank_transactions__channel__accepted_values"))
+    kept = read_table(spark, str(tmp_path / "q" / "quality" / "bank_transactions__channel__accepted_values"))
     assert kept.where(F.col("channel") == "Fax").count() == 2
 
 

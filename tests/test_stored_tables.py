@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from vaultline.operators import incremental, quality
 from vaultline.plans import causal, diagnostic, warehouse
+from vaultline.sources import stored
 from vaultline.sources.raw import RAW_TABLES, read_raw, schema_of
 
 
@@ -71,7 +72,7 @@ def test_new_columns_and_appended_batches_reach_silver(spark, tmp_path):
     assert [r["colour"] for r in warehouse.read_table(spark, bronze).collect()] == ["blue"]
     warehouse.append_batch(spark.createDataFrame([(2, "Gold")], "product_id long, product_name string"), bronze)
     silver = {r["table_name"]: r["rows_out"] for r in warehouse.build_silver_layer(spark, data, warehouse_dir=root).collect()}
-    assert silver["products"] == 2 and spark.read.parquet(f"{root}/silver/products").count() == 2
+    assert silver["products"] == 2 and warehouse.read_table(spark, f"{root}/silver/products").count() == 2
 
 
 def test_violating_rows_are_kept_and_cleared(spark, tmp_path):
@@ -80,11 +81,11 @@ def test_violating_rows_are_kept_and_cleared(spark, tmp_path):
     _tables(spark, data, customers=[twice, twice | {"city": "There"}], accounts=[{"account_id": 5, "customer_id": 9, "currency": "EUR"}])
     quality.run_quality_tests(spark, data, root)
     kept, orphans = f"{root}/quality/customers__customer_id__unique", f"{root}/quality/accounts__customer_id__relationships"
-    assert sorted(r["city"] for r in spark.read.parquet(kept).collect()) == ["Here", "There"]
-    assert [r["currency"] for r in spark.read.parquet(orphans).collect()] == ["EUR"]
+    assert sorted(r["city"] for r in warehouse.read_table(spark, kept).collect()) == ["Here", "There"]
+    assert [r["currency"] for r in warehouse.read_table(spark, orphans).collect()] == ["EUR"]
     _tables(spark, data, customers=[twice])
     quality.run_quality_tests(spark, data, root)
-    assert spark.read.parquet(kept).count() == spark.read.parquet(orphans).count() == 0
+    assert warehouse.read_table(spark, kept).count() == warehouse.read_table(spark, orphans).count() == 0
 
 
 def test_export_of_an_emptied_table_holds_no_old_rows(spark, tmp_path):
@@ -113,3 +114,63 @@ def test_campaign_periods_do_not_overlap_and_months_are_calendar_months(spark, t
     assert r["control_spend_after"] == 0 and r["did_spend"] == pytest.approx(30 - 5)
     revenue = {(x["customer_segment"], x["year_month"]): x["previous_revenue"] for x in diagnostic.revenue_variance_analysis(spark, data).collect()}
     assert revenue["Affluent", "2025-06"] == pytest.approx(6) and revenue["Affluent", "2025-05"] is None
+
+
+def test_a_reader_outlives_a_rebuild_and_a_failed_write_changes_nothing(spark, tmp_path):
+    path = str(tmp_path / "t")
+    numbers = lambda n: spark.range(n).withColumn("part", F.col("id") % 2)
+    stored.write_table(numbers(10), path, ["part"], "id")
+    begun = stored.read_table(spark, path)
+    stored.write_table(numbers(4), path, ["part"], "id")
+    assert begun.count() == begun.agg(F.max("id")).first()[0] + 1 == 10
+    with pytest.raises(Exception):
+        stored.write_table(numbers(7).withColumn("id", F.when(F.col("id") < 6, F.col("id")).otherwise(F.raise_error(F.lit("stopped")))), path)
+    assert sorted(r["id"] for r in stored.read_table(spark, path).collect()) == [0, 1, 2, 3]
+    # Appended rows join the newest rebuild, and the next one replaces them.
+    stored.append_batch(spark.createDataFrame([(9, "x")], "id long, note string"), str(tmp_path / "flat"))
+    stored.append_batch(spark.createDataFrame([(8,)], "id long"), str(tmp_path / "flat"))
+    assert stored.stored_rows(spark, str(tmp_path / "flat")) == 2 and not stored.superseded(spark, str(tmp_path / "flat"))
+    assert len(stored.superseded(spark, path)) == 1
+
+
+def test_the_catalogue_follows_rebuilds(spark, tmp_path):
+    path = str(tmp_path / "it's")
+    for n, partition_by in ((3, None), (5, ["part"])):
+        stored.write_table(spark.range(n).withColumn("part", F.lit("a")), path if n == 3 else path + "2", partition_by)
+    stored.publish_table(spark, "published_numbers", path)
+    stored.publish_table(spark, "published_parts", path + "2")
+    begun = spark.table("published_numbers")
+    stored.write_table(spark.range(7).withColumn("part", F.lit("a")), path)
+    stored.write_table(spark.range(8).withColumn("part", F.lit("b")), path + "2", ["part"])
+    stored.publish_table(spark, "published_numbers", path)
+    stored.publish_table(spark, "published_parts", path + "2")
+    assert begun.count() == 3 and spark.sql("SELECT * FROM published_numbers").count() == 7
+    assert spark.sql("SELECT * FROM published_parts WHERE part = 'b'").count() == spark.table("published_parts").count() == 8
+    for name in ("published_numbers", "published_parts"):
+        spark.sql(f"DROP VIEW {name}")
+
+
+def test_a_key_that_moves_is_stored_once(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "t"), "id long, value string, month string"
+    merge = lambda *rows: incremental.upsert_by_key(spark, spark.createDataFrame(rows, schema), path, "id", "month", keys_move=True)
+    merge((1, "a", "2025-01"), (2, "b", "2025-02"), (3, "c", "2025:03"), (4, "d", None), (5, "e", "2025-02"))
+    merge((2, "B", "2025-01"), (6, "f", "2025-04"))
+    assert _rows(spark, path) == [(1, "a"), (2, "B"), (3, "c"), (4, "d"), (5, "e"), (6, "f")]
+    # These were alone in their months, which are empty from now on; a stop during the swap loses nothing.
+    swap = incremental._swap_in
+    monkeypatch.setattr(incremental, "_swap_in", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError):
+        merge((3, "C", "2025-01"), (4, "D", "2025-05"))
+    monkeypatch.setattr(incremental, "_swap_in", swap)
+    merge((7, "g", "2025:03"))
+    assert _rows(spark, path) == [(1, "a"), (2, "B"), (3, "C"), (4, "D"), (5, "e"), (6, "f"), (7, "g")]
+    merge((7, "G", "2025-04"))
+    assert _rows(spark, path)[-1] == (7, "G") and spark.read.parquet(path).where("month = '2025:03'").count() == 0
+
+
+def test_monthly_summary_for_earlier_and_later_moments(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001")
+    rows = lambda as_of, root: sorted(map(tuple, incremental.monthly_customer_summary(spark, src, as_of, str(tmp_path / root)).collect()))
+    moments = ["2025-06-30 23:59:59", "2025-05-15 12:00:00", "2025-05-01 00:00:00", "2025-06-30 23:59:59", "2025-04-30 23:59:59"]
+    for k, moment in enumerate(moments):
+        assert rows(moment, "kept") == rows(moment, f"new-{k}"), moment

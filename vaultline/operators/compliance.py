@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions import columns as C
+from vaultline.sources.stored import read_table, write_table
 
 
 def risk_level_score(col: Column) -> Column:
@@ -75,8 +76,8 @@ def build_compliance_facts(spark: SparkSession, reports: DataFrame, assessments:
                            ("fact_risk_assessments", fact_risk_assessments(assessments, as_of),
                             "high_risk_customer_flag")):
         path = os.path.join(root, "gold", name)
-        df.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
+        write_table(df, path)
+        stored = read_table(spark, path)
         out.append(stored.agg(F.count("*").alias("row_count"), F.sum(flag).cast("bigint").alias("flagged_rows"))
                    .select(F.lit(name).alias("fact_name"), "row_count", "flagged_rows"))
     return out[0].unionByName(out[1])

@@ -2,7 +2,7 @@
 and a monthly summary that refreshes only its newest months.
 
 Parquet has no MERGE, so an upsert rewrites only the partitions a batch
-touches: the touched partitions plus the batch are staged in a new folder
+touches or whose rows it replaces: these partitions plus the batch are staged in a new folder
 beside the table, then swapped in with dynamic partition overwrite.  A stop
 before the staged copy is complete leaves the table as it was; after a stop
 during the swap, the next upsert repeats the swap from the staged copy.
@@ -14,61 +14,61 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions import columns as C
 from vaultline.plans import common
+from vaultline.session import dataset_root
 from vaultline.sources.raw import RawTables
+from vaultline.sources.stored import file_exists, folders, located, mark, table_exists
 
 
-def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """True when a table is stored at ``path``.
-
-    A missing path and a folder without any data file are no table; every
-    other error is raised, not taken for "no table".
-    """
-    try:
-        spark.read.format(fmt).load(path)
-    except AnalysisException as e:
-        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-    return True
-
-
-def _located(spark: SparkSession, path: str):
-    """The Hadoop file system that holds ``path``, and the path as an object of it."""
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+EMPTIED = "_EMPTIED"
 
 
 def _swap_in(spark: SparkSession, staged: str, path: str, partition_col: str) -> None:
-    """Replace the partitions of the table at ``path`` that the staged copy holds."""
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    """Replace the partitions of the table at ``path`` that the staged copy holds, and those it lists as emptied."""
+    rows = spark.read.parquet(staged)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    for folder in folders(spark, f"{staged}/{EMPTIED}"):
+        # A dynamic overwrite leaves partitions alone that get no rows.
+        rows.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def _finish_stopped_swap(spark: SparkSession, staging: str, path: str, partition_col: str) -> None:
     """Repeat the swap of a complete staged copy that an earlier run left behind, and mark the copy as used."""
-    fs, folder = _located(spark, staging)
-    for left in fs.listStatus(folder) if fs.exists(folder) else []:
-        copy = left.getPath().toString()
-        used = _located(spark, f"{copy}/_USED")[1]
-        if fs.exists(_located(spark, f"{copy}/_SUCCESS")[1]) and not fs.exists(used):
+    for copy in (f"{staging}/{name}" for name in folders(spark, staging)):
+        if file_exists(spark, f"{copy}/_STAGED") and not file_exists(spark, f"{copy}/_USED"):
             _swap_in(spark, copy, path, partition_col)
-            fs.create(used).close()
+            mark(spark, f"{copy}/_USED")
+
+
+def _homes(stored: DataFrame, batch: DataFrame, keys: list[str], partition_col: str) -> list:
+    """The partitions in which keys of the batch are stored.
 
+    Only keys are read, and of these only files whose range of keys meets that of the
+    batch: tables are written in ranges of (partition, key), so a batch of new ids reads next to nothing.
+    """
+    low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
+    near = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high))).select(*keys, partition_col)
+    return [r[0] for r in near.join(batch.select(*keys), keys, "left_semi").select(partition_col).distinct().collect()]
+
+
+def _within(col: str, values: list) -> Column:
+    same = F.col(col).isin([v for v in values if v is not None])
+    return same | F.col(col).isNull() if None in values else same
 
-def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str], partition_col: str) -> None:
+
+def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | list[str], partition_col: str,
+                  keys_move: bool = False) -> None:
     """Merge ``batch`` into the table at ``path``: a new key is inserted, a known key replaced.
 
-    Only partitions that receive rows are rewritten.  A key is expected to
-    stay in its partition (the partition column derives from an immutable
-    attribute such as the transaction date).  Rows are written in ranges of
-    (partition column, key): a large partition is spread over several tasks,
-    and small ones share a task.
+    Only partitions that receive or lose rows are rewritten.  Set ``keys_move`` if a key can
+    come back with another partition, such as a transaction whose date is corrected: it is
+    then looked for in all partitions.  Without it, a key's partition must follow from the key.
+    Rows are written in ranges of (partition column, key): a large partition is
+    spread over several tasks, and small ones share a task.
     """
     keys = [key] if isinstance(key, str) else list(key)
     staging = path.rstrip("/") + "__staging"
@@ -83,15 +83,23 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | l
         if not table_exists(spark, path):
             batch.repartitionByRange(partition_col, *keys).write.mode("overwrite").partitionBy(partition_col).parquet(path)
             return
-        same = F.col(partition_col).isin([v for v in touched if v is not None])
-        existing = spark.read.parquet(path).where(same | F.col(partition_col).isNull() if None in touched else same)
+        stored = spark.read.parquet(path)
+        left = [v for v in _homes(stored, batch, keys, partition_col) if v not in touched] if keys_move else []
+        existing = stored.where(_within(partition_col, touched + left))
         merged = existing.join(batch.select(*keys), keys, "left_anti").unionByName(batch, allowMissingColumns=True)
         staged = f"{staging}/{uuid.uuid4().hex}"
         merged.repartitionByRange(partition_col, *keys).write.partitionBy(partition_col).parquet(staged)
+        if left:
+            kept = {r[0] for r in spark.read.parquet(staged).where(_within(partition_col, left)).select(partition_col).distinct().collect()}
+            named = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+            for value in left:
+                if value not in kept:
+                    mark(spark, f"{staged}/{EMPTIED}/{named(partition_col, None if value is None else str(value))}")
+        mark(spark, f"{staged}/_STAGED")
         _swap_in(spark, staged, path, partition_col)
         # The marker goes first, so a copy that is only partly removed is never swapped in again.
-        for used in (f"{staged}/_SUCCESS", staged):
-            fs, where = _located(spark, used)
+        for used in (f"{staged}/_STAGED", staged):
+            fs, where = located(spark, used)
             fs.delete(where, True)
     finally:
         batch.unpersist()
@@ -109,8 +117,8 @@ def transaction_fact_rows(raw_batch: DataFrame) -> DataFrame:
 
 
 def merge_transaction_batch(spark: SparkSession, raw_batch: DataFrame, fact_path: str) -> None:
-    """Upsert one raw batch into the transaction fact; late rows land in their own month."""
-    upsert_by_key(spark, transaction_fact_rows(raw_batch), fact_path, "transaction_id", "year_month")
+    """Upsert one raw batch into the transaction fact; late rows land in their own month, also if a date was corrected."""
+    upsert_by_key(spark, transaction_fact_rows(raw_batch), fact_path, "transaction_id", "year_month", keys_move=True)
 
 
 def load_transaction_batches(spark: SparkSession, batch_paths: list[str], fact_path: str, log_path: str) -> DataFrame:
@@ -161,7 +169,6 @@ def append_snapshot(spark: SparkSession, snapshot: DataFrame, path: str, snapsho
 
 def daily_account_snapshot(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir: str | None = None) -> DataFrame:
     """Append today's account snapshot at most once per day; return the stored snapshot of that day."""
-    from vaultline.session import dataset_root
     from vaultline.settings import as_datetime
 
     path = dataset_root(spark, data_dir, warehouse_dir) + "/gold/fact_account_daily_snapshot"
@@ -187,25 +194,38 @@ def customer_month_rows(txns: DataFrame) -> DataFrame:
                     "distinct_categories", "international_count")
 
 
+SUMMARY_COLUMNS = ["customer_id", "year_month", "txn_count", "total_volume", "avg_amount", "fraud_count", "fraud_amount",
+                   "fraud_rate", "distinct_merchants", "distinct_categories", "international_count"]
+
+
+def complete_to(as_of) -> Column:
+    """How far a month is complete when it is computed at ``as_of``: to its end, or to ``as_of`` within it."""
+    month_end = F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), 1).cast("timestamp_ntz")
+    return F.least(month_end, C.as_of_ts(as_of))
+
+
 def monthly_customer_summary(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir: str | None = None) -> DataFrame:
-    """Maintain the per-customer monthly summary, recomputing the last stored month and any newer ones."""
-    from vaultline.session import dataset_root
+    """Maintain the per-customer monthly summary, recomputing only months that are not final.
 
+    Each month is stored with the moment up to which its transactions are in it.  Months
+    are computed anew from the first one that is complete to another moment than ``as_of`` asks
+    for, and from the last stored one at the latest; so runs for earlier and later moments may alternate.
+    """
     path = dataset_root(spark, data_dir, warehouse_dir) + "/gold/fact_customer_monthly_summary"
-    last = None
+    wanted = F.col("year_month") <= F.date_format(C.as_of_ts(as_of), "yyyy-MM")
+    first = None
     if table_exists(spark, path):
-        # An earlier as_of cuts its own month short, so that month and later ones are computed anew.
-        last = spark.read.parquet(path).where(F.col("year_month") <= F.date_format(C.as_of_ts(as_of), "yyyy-MM")).agg(
-            F.max("year_month")).first()[0]
+        stored = spark.read.parquet(path).where(wanted)
+        first = stored.agg(F.coalesce(F.min(F.when(~F.col("complete_to").eqNullSafe(complete_to(as_of)), F.col("year_month"))),
+                                      F.max("year_month"))).first()[0]
     cond = F.col("transaction_date") <= C.as_of_ts(as_of)
-    if last is not None:
+    if first is not None:
         # Months are compared on the transaction date, so the filter reaches the scan.
-        cond = cond & (F.col("transaction_date") >= F.expr(f"TIMESTAMP_NTZ '{last}-01 00:00:00'"))
+        cond = cond & (F.col("transaction_date") >= F.expr(f"TIMESTAMP_NTZ '{first}-01 00:00:00'"))
     t = common.transactions(RawTables(spark, data_dir), ["customer_id", "transaction_date", "amount", "is_fraud",
                                                           "merchant_id", "merchant_category", "is_international"], cond)
-    rows = customer_month_rows(t)
+    rows = customer_month_rows(t).withColumn("complete_to", complete_to(as_of))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month")
      .parquet(path))
-    return spark.read.parquet(path).where(F.col("year_month") <= F.date_format(C.as_of_ts(as_of), "yyyy-MM")).select(
-        "customer_id", "year_month", "txn_count", "total_volume", "avg_amount", "fraud_count", "fraud_amount",
-        "fraud_rate", "distinct_merchants", "distinct_categories", "international_count")
+    # A month without transactions up to as_of got no rows; what a later run stored for it is left out here.
+    return spark.read.parquet(path).where(wanted & (F.col("complete_to") == complete_to(as_of))).select(*SUMMARY_COLUMNS)

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions import columns as C
-from vaultline.operators.incremental import table_exists
 from vaultline.session import dataset_root
 from vaultline.sources.raw import RawTables
+from vaultline.sources.stored import read_table, table_exists, write_table
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
@@ -163,8 +163,8 @@ def run_quality_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     src = RawTables(spark, data_dir)
     root = dataset_root(spark, data_dir, warehouse_dir)
     counts_path = os.path.join(root, "quality", "_counts")
-    quality_counts(src).write.mode("overwrite").parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
+    write_table(quality_counts(src), counts_path)
+    counts = read_table(spark, counts_path)
     if keep_violations:
         # The failing rules are a short list (at most one row per declared rule).
         failing = {(r["table_name"], r["column_name"], r["test"])
@@ -172,9 +172,9 @@ def run_quality_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | N
         for table, col, test, arg in QUALITY_RULES:
             path = os.path.join(root, "quality", f"{table}__{col}__{test}")
             if (table, col, test) in failing:
-                _violations(src, table, col, test, arg).write.mode("overwrite").parquet(path)
+                write_table(_violations(src, table, col, test, arg), path)
             elif table_exists(spark, path):
-                src.table(table).limit(0).write.mode("overwrite").parquet(path)
+                write_table(src.table(table).limit(0), path)
     order = F.array_position(F.array(*[F.lit(f"{t}|{c}|{x}") for t, c, x, _ in QUALITY_RULES]),
                              F.concat_ws("|", "table_name", "column_name", "test"))
     return counts.orderBy(order).select("table_name", "column_name", "test", "failures")

@@ -3,8 +3,8 @@ CSV export and the full nightly build.
 
 Tables are written as Parquet under the input's folder in the warehouse (``session.dataset_root``):
 ``<root>/bronze/<table>``, ``<root>/silver/<table>``, ``<root>/gold/<table>``.
-Each load replaces the table it owns; the transaction fact is partitioned by
-month so that month filters prune files.  Jobs return one small status row
+Each load replaces the table it owns without touching the files that others may be
+reading; the transaction fact is partitioned by month so that month filters prune files.  Jobs return one small status row
 per table they wrote.
 """
 
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from vaultline.operators import dimensions as D
 from vaultline.operators import facts as FT
-from vaultline.operators.incremental import table_exists
 from vaultline.operators.silver import CLEANERS, required_present
 from vaultline.session import dataset_root, register_transaction_fact, registered_transaction_fact
 from vaultline.sources.raw import CSV_OPTIONS, RAW_TABLES, read_delivery, read_raw, schema_matches, schema_of
+from vaultline.sources.stored import append_batch, publish_table, read_table, stored_rows, table_exists, write_table
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -29,37 +29,6 @@ def layer_path(root: str, layer: str, table: str) -> str:
     return os.path.join(root, layer, table)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, cluster_by: str | None = None) -> None:
-    """Replace a table this library owns with ``df``.
-
-    With ``partition_by`` and ``cluster_by``, rows are range-partitioned on
-    (partition columns, cluster column) first: each task then writes a
-    contiguous slice of few partitions, and a large partition is spread over
-    several tasks instead of one.
-    """
-    if partition_by and cluster_by:
-        df = df.repartitionByRange(*partition_by, cluster_by)
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored table; schemas of appended batches are merged (new columns are NULL for old rows)."""
-    return spark.read.option("mergeSchema", True).parquet(path)
-
-
-def stored_rows(spark: SparkSession, path: str) -> int:
-    """Rows of a stored table; a partitioned table without rows has no files and counts as 0."""
-    return read_table(spark, path).count() if table_exists(spark, path) else 0
-
-
-def append_batch(batch: DataFrame, path: str) -> None:
-    """Append a batch to a stored table; a batch may bring new columns."""
-    batch.write.mode("append").parquet(path)
-
-
 def _status(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from vaultline.sources.stored import current
+
 RAW_SCHEMAS: dict[str, str] = {
     "products": (
         "product_id BIGINT, product_name STRING, category STRING, product_tier STRING, interest_rate DOUBLE, "
@@ -218,7 +220,7 @@ class RawTables:
         from vaultline.session import registered_transaction_fact
 
         path = registered_transaction_fact(self.spark, self.data_dir)
-        return self.spark.read.parquet(path) if path else None
+        return self.spark.read.parquet(current(self.spark, path)) if path else None
 
     @cached_property
     def products(self) -> DataFrame:

@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 
 from vaultline.functions import columns as C
 from vaultline.functions import stats
-from vaultline.operators.incremental import merge_transaction_batch, table_exists, upsert_by_key
+from vaultline.operators.incremental import merge_transaction_batch, upsert_by_key
 from vaultline.plans.monitoring import account_alert_rows, fraud_alert_rows, health_status
 from vaultline.session import dataset_root
 from vaultline.sources.raw import RawTables, schema_of
+from vaultline.sources.stored import table_exists
 
 
 def stream_source(data_dir: str, name: str) -> str:
