@@ -31,10 +31,12 @@ def test_high_risk_marker(spark):
     df = spark.createDataFrame(rows, "assessment_id bigint, customer_id bigint, credit_risk string, fraud_risk string, "
                                      "aml_risk string, risk_rating string, pep_flag boolean, sanctions_flag boolean, "
                                      "kyc_status string")
-    df = df.selectExpr("*", "DATE'2025-01-01' AS kyc_last_updated", "DATE'2025-12-31' AS next_review_date")
+    df = df.selectExpr("*", "DATE'2025-01-01' AS kyc_last_updated", "DATE'2025-12-31' AS next_review_date", "true AS adverse_media_flag",
+                       "true AS employment_verified", "false AS income_verified", "CAST(NULL AS boolean) AS address_verified")
     got = {r["assessment_id"]: r for r in fact_risk_assessments(df, None).collect()}
     assert [got[i]["high_risk_customer_flag"] for i in (1, 2, 3)] == [0, 1, 1]
     assert [got[i]["kyc_compliant_flag"] for i in (1, 2, 3)] == [1, 1, 0]
+    assert [got[1][c] for c in ("adverse_media", "employment_verified_flag", "income_verified_flag", "address_verified_flag")] == [1, 1, 0, 0]
     assert got[1]["kyc_age_days"] == 180 and got[1]["days_until_review"] == 184
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from vaultline.operators import incremental, quality
-from vaultline.plans import causal, diagnostic, warehouse
+from vaultline.plans import catalog, causal, diagnostic, warehouse
 from vaultline.sources import stored
 from vaultline.sources.raw import RAW_TABLES, read_raw, schema_of
 
@@ -174,3 +174,35 @@ def test_monthly_summary_for_earlier_and_later_moments(spark, data_root, tmp_pat
     moments = ["2025-06-30 23:59:59", "2025-05-15 12:00:00", "2025-05-01 00:00:00", "2025-06-30 23:59:59", "2025-04-30 23:59:59"]
     for k, moment in enumerate(moments):
         assert rows(moment, "kept") == rows(moment, f"new-{k}"), moment
+
+
+def test_the_nightly_build_writes_and_publishes_every_table(spark, data_root, tmp_path, monkeypatch):
+    # Three of the analytics stand for all, which other tests run one by one.
+    some = {n: j for n, j in catalog.analytics_jobs().items() if n in ("customer_value_ranking", "product_attributes", "kyc_review_worklist")}
+    monkeypatch.setattr(catalog, "analytics_jobs", lambda: some)
+    src, root = os.path.join(data_root, "odd"), str(tmp_path / "w")
+    built = {(r["layer"], r["table_name"]): r["row_count"] for r in warehouse.build_warehouse(spark, src, warehouse_dir=root).collect()}
+    for layer, name in built:
+        if layer != "bronze":
+            assert stored.stored_rows(spark, f"{root}/{layer}/{name}") == built[layer, name], name
+    assert built["gold", "dim_economic_indicators"] == 1096 and built["gold", "analytics_customer_value_ranking"] > 0
+    assert {"fact_account_daily_snapshot", "fact_customer_monthly_summary", "fact_account_events", "fact_risk_assessments",
+            "compliance_test_results"} <= {name for _, name in built}
+    published = warehouse.publish_tables(spark, src, root)
+    try:
+        assert spark.table("gold.fact_account_events").count() == built["gold", "fact_account_events"] > 0
+        assert sorted(published) == sorted(f"{layer}.{name}" for layer, name in built if layer != "bronze")
+    finally:
+        for layer in ("silver", "gold"):
+            spark.sql(f"DROP DATABASE {layer} CASCADE")
+
+
+def test_funnel_stages_show_what_each_step_loses(spark, tmp_path):
+    from vaultline.plans import operations
+
+    paid = {"scheduled_date": dt.date(2025, 1, 1), "actual_date": dt.date(2025, 1, 1), "scheduled_amount": 100}
+    _tables(spark, str(tmp_path), loan_payments=[
+        {"payment_id": 1, "scheduled_date": dt.date(2025, 1, 1), "scheduled_amount": 100}, {"payment_id": 2, "actual_amount": 50} | paid,
+        {"payment_id": 3, "actual_amount": 100, "is_late": True} | paid, {"payment_id": 4, "actual_amount": 100, "is_late": False} | paid])
+    got = operations.loan_payment_funnel(spark, str(tmp_path)).collect()
+    assert [(r["payments"], r["payments_lost"], r["scheduled_amount_lost"]) for r in got] == [(4, None, None), (3, 1, 100), (2, 1, 100), (1, 1, 100)]

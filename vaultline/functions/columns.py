@@ -152,9 +152,9 @@ def percentile_rank(col: Column | str, partition_by: list[str]) -> Column:
 
 
 def surrogate_key(*cols: Column | str) -> Column:
-    """Lower-case hex MD5 of the fields as text, '-'-joined, NULL as ''."""
+    """Lower-case hex MD5 of the fields as text, joined by '|' (dates and negative numbers hold '-'), NULL as ''."""
     parts = [F.coalesce(_c(c).cast("string"), F.lit("")) for c in cols]
-    return F.md5(F.concat_ws("-", *parts))
+    return F.md5(F.concat_ws("|", *parts))
 
 
 def digits_only(col: Column | str) -> Column:
@@ -300,7 +300,7 @@ US_REGIONS = {
 }
 
 
-def lookup(col: Column, table: dict[str, list[str]], default: str = "Other") -> Column:
+def lookup(col: Column, table: dict[str, list[str]], default: str | None = "Other") -> Column:
     """Label of the first list in ``table`` that holds the value, else ``default``."""
     expr = None
     for label, values in table.items():

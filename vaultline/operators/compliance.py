@@ -59,6 +59,8 @@ def fact_risk_assessments(assessments: DataFrame, as_of) -> DataFrame:
         F.datediff(F.col("next_review_date"), today).alias("days_until_review"),
         F.datediff(today, F.col("kyc_last_updated")).alias("kyc_age_days"),
         _bit(F.col("pep_flag")).alias("pep"), _bit(F.col("sanctions_flag")).alias("sanctions"),
+        _bit(F.col("adverse_media_flag")).alias("adverse_media"),
+        *[_bit(F.col(f"{c}_verified")).alias(f"{c}_verified_flag") for c in ("employment", "income", "address")],
         _bit(F.col("kyc_status").isin("Compliant", "Verified")).alias("kyc_compliant_flag"),
         _bit(_high("risk_rating") | _high("credit_risk") | _high("fraud_risk") | _high("aml_risk")
              | F.coalesce(F.col("pep_flag"), F.lit(False)) | F.coalesce(F.col("sanctions_flag"), F.lit(False)))

@@ -9,11 +9,13 @@ key that holds a third of all rows becomes a single row.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions import columns as C
+from vaultline.operators.silver import required_present
 from vaultline.session import dataset_root
 from vaultline.sources.raw import RawTables
 from vaultline.sources.stored import read_table, table_exists, write_table
@@ -48,6 +50,22 @@ def orphan_keys(child: DataFrame, col: str, parent: DataFrame, key: str) -> Data
     return keys.join(parent.select(F.col(key).alias(col)).where(F.col(col).isNotNull()), col, "left_anti")
 
 
+# Distinct child keys that are few enough to be sent to every task: some 50 MB as a hash table.
+FEW_KEYS = 1_000_000
+
+
+def orphans_of_large_parent(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
+    """``orphan_keys`` for a parent that is much larger than the child.
+
+    The child's keys, counted first, filter the scan of the parent, so the parent is not shuffled as long as they are few.
+    """
+    keys = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("rows"))
+    wanted = keys.select(F.col(col).alias(key))
+    wanted = F.broadcast(wanted) if wanted.count() <= FEW_KEYS else wanted
+    found = parent.select(key).join(wanted, key, "left_semi").distinct()
+    return keys.join(found.withColumnRenamed(key, col), col, "left_anti")
+
+
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL foreign key has no parent row."""
     return child.join(orphan_keys(child, col, parent, key).select(col), col, "left_semi")
@@ -65,8 +83,8 @@ def check_expression(df: DataFrame, predicate: Column, where: Column | None = No
 
 
 def check_recency(df: DataFrame, col: str, max_age_hours: float, as_of) -> DataFrame:
-    """One row when the newest value is older than ``max_age_hours`` (or missing); else none."""
-    newest = df.agg(F.max(col).alias("newest"))
+    """One row when the newest value up to ``as_of`` is older than ``max_age_hours`` (or missing); else none."""
+    newest = df.where(F.col(col) <= C.as_of_ts(as_of)).agg(F.max(col).alias("newest"))
     age = F.timestamp_diff("MICROSECOND", F.col("newest"), C.as_of_ts(as_of)) / 3.6e9
     return newest.where(F.col("newest").isNull() | (age > max_age_hours))
 
@@ -91,23 +109,27 @@ QUALITY_RULES = [
 ]
 
 
-def _violations(src: RawTables, table: str, col: str, test: str, arg) -> DataFrame:
-    """The violating rows of one rule."""
-    df = src.table(table)
-    if test == "not_null":
-        return check_not_null(df, col)
-    if test == "unique":
-        return check_unique(df, col)
-    if test == "relationships":
-        return check_relationships(df, col, src.table(arg[0]), arg[1])
-    if test == "accepted_values":
-        return check_accepted_values(df, col, arg)
-    if test == "range":
-        return check_range(df, col, arg[0], arg[1])
-    raise ValueError(f"unknown test {test}")
+# Rules applied by run_compliance_tests, in the same form.  An expression states what a value must fulfil.
+COMPLIANCE_RULES = [
+    ("account_events", "account_id", "relationships", ("accounts", "account_id")),
+    ("account_events", "customer_id", "relationships", ("customers", "customer_id")),
+    ("account_events", "product_id", "relationships", ("products", "product_id")),
+    ("risk_assessments", "customer_id", "relationships", ("customers", "customer_id")),
+    ("risk_assessments", "risk_score", "expression", "risk_score BETWEEN 0 AND 1"),
+    ("risk_assessments", "transaction_volume_last_90d", "expression", "transaction_volume_last_90d >= 0"),
+    ("regulatory_reports", "customer_id", "relationships", ("customers", "customer_id")),
+    ("regulatory_reports", "account_id", "relationships", ("accounts", "account_id")),
+    ("regulatory_reports", "transaction_id", "relationships", ("bank_transactions", "transaction_id")),
+    ("regulatory_reports", "original_report_id", "relationships", ("regulatory_reports", "report_id")),
+    ("regulatory_reports", "amount_reported", "expression", "amount_reported >= 0"),
+    ("regulatory_reports", "penalty_amount", "expression", "penalty_amount >= 0"),
+    ("bank_transactions", "transaction_date", "recency", 24),
+]
+LARGE_PARENTS = {"bank_transactions"}
+ROW_TESTS = ("not_null", "accepted_values", "range", "expression")
 
 
-def _row_rule(col: str, test: str, arg):
+def _row_rule(col: str, test: str, arg) -> Column:
     """The failing-row condition of a row-level rule."""
     c = F.col(col)
     if test == "not_null":
@@ -116,36 +138,85 @@ def _row_rule(col: str, test: str, arg):
         return c.isNotNull() & ~c.isin(*arg)
     if test == "range":
         return c.isNotNull() & ((c < arg[0]) | (c > arg[1]))
-    return None
+    return ~F.expr(arg)
 
 
-def quality_counts(src: RawTables, rules=None) -> DataFrame:
-    """Failure count per rule: row-level rules of a table in one scan, key rules on per-key aggregates."""
-    rules = rules or QUALITY_RULES
-    parts = []
-    tables = dict.fromkeys(t for t, _, test, _ in rules if test in ("not_null", "accepted_values", "range"))
-    for table in tables:
-        row_rules = [(c, t, a) for tb, c, t, a in rules if tb == table and t in ("not_null", "accepted_values", "range")]
-        one = src.table(table).agg(*[C.count_when(_row_rule(c, t, a)).alias(f"r{i}")
-                                     for i, (c, t, a) in enumerate(row_rules)])
-        rows = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                                  F.lit(t).alias("test"), F.col(f"r{i}").cast("bigint").alias("failures"))
-                         for i, (c, t, a) in enumerate(row_rules)])
-        parts.append(one.select(F.inline(rows)))
-    for table, col, test, arg in rules:
+class RuleSet:
+    """Declared rules over the tables of one input folder.
+
+    ``parent`` gives the rows that a foreign key may point to, by table name; a
+    relationship with a table of ``large_parents`` filters the parent by the child's keys.
+    """
+
+    def __init__(self, src: RawTables, rules: list[tuple], as_of=None, parent: Callable[[str], DataFrame] | None = None,
+                 large_parents: set[str] = frozenset()) -> None:
+        self.src, self.rules, self.as_of = src, rules, as_of
+        self.parent, self.large_parents = parent or src.table, large_parents
+
+    def _orphans(self, table: str, col: str, arg: tuple[str, str]) -> DataFrame:
+        find = orphans_of_large_parent if arg[0] in self.large_parents else orphan_keys
+        return find(self.src.table(table), col, self.parent(arg[0]), arg[1])
+
+    def violations(self, table: str, col: str, test: str, arg) -> DataFrame:
+        """The violating rows of one rule."""
+        df = self.src.table(table)
+        if test in ROW_TESTS:
+            return df.where(_row_rule(col, test, arg))
         if test == "unique":
-            n = duplicated_keys(src.table(table), col).agg(F.count("*").cast("bigint").alias("failures"))
-        elif test == "relationships":
-            n = orphan_keys(src.table(table), col, src.table(arg[0]), arg[1]).agg(
-                F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("failures"))
-        else:
-            continue
-        parts.append(n.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                              F.lit(test).alias("test"), "failures"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            return check_unique(df, col)
+        if test == "relationships":
+            return df.join(self._orphans(table, col, arg).select(col), col, "left_semi")
+        if test == "recency":
+            return check_recency(self.parent(table), col, arg, self.as_of)
+        raise ValueError(f"unknown test {test}")
+
+    def counts(self) -> DataFrame:
+        """Failure count per rule: row-level rules of a table in one scan, key rules on per-key aggregates."""
+        parts = []
+        for table in dict.fromkeys(t for t, _, test, _ in self.rules if test in ROW_TESTS):
+            row_rules = [(c, t, a) for tb, c, t, a in self.rules if tb == table and t in ROW_TESTS]
+            one = self.src.table(table).agg(*[C.count_when(_row_rule(c, t, a)).alias(f"r{i}")
+                                              for i, (c, t, a) in enumerate(row_rules)])
+            rows = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                                      F.lit(t).alias("test"), F.col(f"r{i}").cast("bigint").alias("failures"))
+                             for i, (c, t, a) in enumerate(row_rules)])
+            parts.append(one.select(F.inline(rows)))
+        for table, col, test, arg in self.rules:
+            if test == "unique":
+                n = duplicated_keys(self.src.table(table), col).agg(F.count("*").cast("bigint").alias("failures"))
+            elif test == "relationships":
+                n = self._orphans(table, col, arg).agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("failures"))
+            elif test == "recency":
+                # Only the last hours are read, as the filter reaches the scan.
+                recent = F.col(col).between(C.instant_before(self.as_of, hours=arg), C.as_of_ts(self.as_of))
+                n = self.parent(table).where(recent).agg(F.when(F.count("*") > 0, 0).otherwise(1).cast("bigint").alias("failures"))
+            else:
+                continue
+            parts.append(n.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
+                                  F.lit(test).alias("test"), "failures"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def report(self, spark: SparkSession, root: str, keep_violations: bool = True) -> DataFrame:
+        """One row per rule with its failures; violating rows are kept in a table per rule under ``root``."""
+        counts_path = os.path.join(root, "_counts")
+        write_table(self.counts(), counts_path)
+        counts = read_table(spark, counts_path)
+        if keep_violations:
+            # The failing rules are a short list (at most one row per declared rule).
+            failing = {(r["table_name"], r["column_name"], r["test"])
+                       for r in counts.where(F.col("failures") > 0).collect()}
+            for table, col, test, arg in self.rules:
+                path = os.path.join(root, f"{table}__{col}__{test}")
+                if (table, col, test) in failing:
+                    write_table(self.violations(table, col, test, arg), path)
+                elif table_exists(spark, path):
+                    write_table(read_table(spark, path).limit(0), path)
+        order = F.array_position(F.array(*[F.lit(f"{t}|{c}|{x}") for t, c, x, _ in self.rules]),
+                                 F.concat_ws("|", "table_name", "column_name", "test"))
+        return counts.orderBy(order).select("table_name", "column_name", "test", "failures")
 
 
 def run_quality_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
@@ -160,24 +231,22 @@ def run_quality_tests(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     are written to ``<root>/quality/<table>__<column>__<test>``; a rule that
     passes again leaves an empty table there.
     """
+    root = os.path.join(dataset_root(spark, data_dir, warehouse_dir), "quality")
+    return RuleSet(RawTables(spark, data_dir), QUALITY_RULES).report(spark, root, keep_violations)
+
+
+def run_compliance_tests(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir: str | None = None) -> DataFrame:
+    """Run the declared rules on events, assessments, reports and the transactions' freshness; one row per rule.
+
+    Relationships count rows whose key has no parent among the cleaned rows: a customer
+    without an e-mail or a transaction without an account is no parent.  Expressions count values
+    that break the rule, NULL aside.  Recency is 0 if a transaction lies within the 24 hours up to
+    ``as_of``, else 1.  Violating rows are kept in ``<root>/compliance_tests/<table>__<column>__<test>``.
+    """
     src = RawTables(spark, data_dir)
-    root = dataset_root(spark, data_dir, warehouse_dir)
-    counts_path = os.path.join(root, "quality", "_counts")
-    write_table(quality_counts(src), counts_path)
-    counts = read_table(spark, counts_path)
-    if keep_violations:
-        # The failing rules are a short list (at most one row per declared rule).
-        failing = {(r["table_name"], r["column_name"], r["test"])
-                   for r in counts.where(F.col("failures") > 0).collect()}
-        for table, col, test, arg in QUALITY_RULES:
-            path = os.path.join(root, "quality", f"{table}__{col}__{test}")
-            if (table, col, test) in failing:
-                write_table(_violations(src, table, col, test, arg), path)
-            elif table_exists(spark, path):
-                write_table(src.table(table).limit(0), path)
-    order = F.array_position(F.array(*[F.lit(f"{t}|{c}|{x}") for t, c, x, _ in QUALITY_RULES]),
-                             F.concat_ws("|", "table_name", "column_name", "test"))
-    return counts.orderBy(order).select("table_name", "column_name", "test", "failures")
+    cleaned = lambda name: src.table(name).where(required_present(name))
+    root = os.path.join(dataset_root(spark, data_dir, warehouse_dir), "compliance_tests")
+    return RuleSet(src, COMPLIANCE_RULES, as_of, cleaned, LARGE_PARENTS).report(spark, root)
 
 
 # Loaded-at column of each table graded by the freshness check.

@@ -271,16 +271,21 @@ def histogram(df: DataFrame, value: str, lo: float, hi: float, bins: int, group:
     return g.select(*group, "bin", start.alias("bin_start"), end.alias("bin_end"), "count")
 
 
-def stage_totals(df: DataFrame, stage: str, order: list[str], measures: list[str]) -> DataFrame:
-    """Totals per stage in the given order, with running totals and each stage's share of the first."""
+def stage_totals(df: DataFrame, stage: str, order: list[str], measures: list[str], nested: bool = False) -> DataFrame:
+    """Totals per stage in the given order, and each stage's share of the first.
+
+    Stages that follow on each other (a waterfall) get running totals.  ``nested`` stages
+    (a funnel), whose rows are among those of the stage before, get what is lost at each step instead.
+    """
     pos = F.array_position(F.array(*[F.lit(s) for s in order]), F.col(stage)).cast("int")
     g = df.where(F.col(stage).isin(*order)).groupBy(stage).agg(*[F.sum(m).alias(m) for m in measures])
     g = g.withColumn("stage_order", pos)
     # One row per stage: a single ordered window is small.
     run = Window.orderBy("stage_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first = Window.orderBy("stage_order").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return g.select(stage, "stage_order", *measures,
-                    *[F.sum(m).over(run).alias(f"{m}_running") for m in measures],
+    steps = [(F.lag(m).over(Window.orderBy("stage_order")) - F.col(m)).alias(f"{m}_lost") if nested
+             else F.sum(m).over(run).alias(f"{m}_running") for m in measures]
+    return g.select(stage, "stage_order", *measures, *steps,
                     *[C.pct(F.col(m), F.first(m).over(first)).alias(f"{m}_pct_of_first") for m in measures]
                     ).orderBy("stage_order")
 

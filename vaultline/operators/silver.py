@@ -29,6 +29,10 @@ REQUIRED = {
     "marketing_campaigns": ["campaign_id"],
     "branch_locations": ["branch_id"],
     "customer_segments_history": ["segment_history_id", "customer_id"],
+    "economic_indicators": ["series_id", "indicator_date"],
+    "account_events": ["event_id", "account_id", "customer_id"],
+    "regulatory_reports": ["report_id"],
+    "risk_assessments": ["assessment_id", "customer_id"],
 }
 
 
@@ -119,6 +123,58 @@ def clean_transactions(raw: DataFrame, as_of) -> DataFrame:
     return _stamp(d, as_of)
 
 
+PRODUCT_LINES = {"Banking": ["DEPOSIT"], "Lending": ["CREDIT", "LOAN"], "Wealth Management": ["INVESTMENT"]}
+
+
+def with_product_attributes(products: DataFrame) -> DataFrame:
+    """Add product line, complexity, target segment, risk level and revenue model; the category is in upper case."""
+    category, fee, rate = F.col("category"), F.col("monthly_fee"), F.col("interest_rate")
+    tier = F.col("product_tier")
+    return products.withColumns({
+        "product_line": C.lookup(category, PRODUCT_LINES),
+        "complexity_score": F.when((category == "DEPOSIT") & (fee == 0), 10).when(category == "DEPOSIT", 20)
+        .when((category == "CREDIT") & F.col("is_premium"), 60).when(category == "CREDIT", 40)
+        .when(category == "LOAN", 70).when(category == "INVESTMENT", 90).otherwise(50),
+        "target_segment": F.when(tier == "Basic", "Mass Market").when(tier == "Standard", "Mass Market,Affluent")
+        .when(tier == "Premium", "Affluent,Premium").when(tier == "Business", "Business").otherwise("All Segments"),
+        "risk_level": F.when(category == "DEPOSIT", "Low Risk").when((category == "CREDIT") & (rate > 0.15), "High Risk")
+        .when(category.isin("CREDIT", "LOAN"), "Medium Risk").when(category == "INVESTMENT", "Variable Risk").otherwise("Unknown"),
+        "revenue_model": F.when(fee > 0, "Fee-Based Revenue").when(rate > 0.10, "Interest-Based Revenue")
+        .when(category == "DEPOSIT", "Deposits for Lending").otherwise("Relationship Product"),
+    })
+
+
+# The catalogue groups two more categories than the spending reports do.
+CATALOGUE_GROUPS = {"Professional Services": ["EDUCATION"], "Utilities & Services": ["INSURANCE"]}
+
+# Merchant category codes by kind of business, first and last code included.
+MCC_RANGES = {
+    "Agricultural Services": (1000, 1499),
+    "Contracted Services": (1500, 2999),
+    "Transportation": (4000, 4799),
+    "Utilities": (4800, 4999),
+    "Retail Outlets": (5000, 5599),
+    "Clothing Stores": (5600, 5699),
+    "Miscellaneous Stores": (5700, 7299),
+    "Business Services": (7300, 7999),
+    "Professional Services": (8000, 8999),
+}
+
+
+def with_merchant_attributes(merchants: DataFrame, as_of) -> DataFrame:
+    """Add category group, transaction-value band, business maturity and kind of business; the category is in upper case."""
+    category, value = F.col("category"), F.col("avg_transaction_amount")
+    years = C.whole_years("established_date", C.as_of_date(as_of))
+    kinds = F.coalesce(*[F.when(F.col("mcc_code").between(*ends), kind) for kind, ends in MCC_RANGES.items()], F.lit("Other"))
+    return merchants.withColumns({
+        "category_group": F.coalesce(C.lookup(category, CATALOGUE_GROUPS, None), C.lookup(category, C.MERCHANT_CATEGORY_GROUPS)),
+        "transaction_value_segment": F.when(value < 50, "Low Value").when(value < 200, "Medium Value")
+        .when(value < 500, "High Value").otherwise("Very High Value"),
+        "business_maturity": F.when(years < 2, "New").when(years < 5, "Growing").when(years < 10, "Established").otherwise("Mature"),
+        "mcc_category": kinds,
+    })
+
+
 def clean_products(raw: DataFrame, as_of) -> DataFrame:
     d = trim_text(raw.where(required_present("products")))
     d = d.withColumn("category", F.upper("category"))
@@ -130,16 +186,14 @@ def clean_products(raw: DataFrame, as_of) -> DataFrame:
         "rate_category": F.when(rate == 0, "No Interest").when(rate <= 0.05, "Low Rate")
         .when(rate <= 0.10, "Medium Rate").otherwise("High Rate"),
     })
-    return _stamp(d, as_of)
+    return _stamp(with_product_attributes(d), as_of)
 
 
 def clean_merchants(raw: DataFrame, as_of) -> DataFrame:
     d = trim_text(raw.where(required_present("merchants")))
-    d = _upper(d, "merchant_name", "city", "state", "country")
-    cat = F.upper("category")
+    d = with_merchant_attributes(_upper(d, "merchant_name", "category", "city", "state", "country"), as_of)
     risk = F.col("risk_rating")
     d = d.withColumns({
-        "category_group": C.lookup(cat, C.MERCHANT_CATEGORY_GROUPS),
         "region": C.lookup(F.col("state"), C.US_REGIONS),
         "risk_score": F.when(risk == "High", 3).when(risk == "Medium", 2).when(risk == "Low", 1).otherwise(0),
         "merchant_type": F.when(F.col("is_online"), "Online").otherwise("Physical"),
@@ -231,6 +285,27 @@ def clean_segment_history(raw: DataFrame, as_of) -> DataFrame:
     return _stamp(d, as_of)
 
 
+def clean_economic_indicators(raw: DataFrame, as_of) -> DataFrame:
+    """Observations as delivered, revisions and missing values included, with the series named alike."""
+    d = raw.where(required_present("economic_indicators"))
+    day = F.col("indicator_date")
+    return _stamp(trim_text(d).withColumns({"series_id": F.lower("series_id"), "year": F.year(day), "quarter": F.quarter(day),
+                                            "month": F.month(day)}), as_of)
+
+
+def clean_account_events(raw: DataFrame, as_of) -> DataFrame:
+    return _stamp(trim_text(raw.where(required_present("account_events"))), as_of)
+
+
+def clean_regulatory_reports(raw: DataFrame, as_of) -> DataFrame:
+    return _stamp(_upper(trim_text(raw.where(required_present("regulatory_reports"))), "report_type_code"), as_of)
+
+
+def clean_risk_assessments(raw: DataFrame, as_of) -> DataFrame:
+    d = trim_text(raw.where(required_present("risk_assessments")))
+    return _stamp(d.withColumn("risk_score", F.round("risk_score", 3)), as_of)
+
+
 CLEANERS = {
     "products": clean_products,
     "merchants": clean_merchants,
@@ -244,4 +319,8 @@ CLEANERS = {
     "marketing_campaigns": clean_campaigns,
     "branch_locations": clean_branches,
     "customer_segments_history": clean_segment_history,
+    "economic_indicators": clean_economic_indicators,
+    "account_events": clean_account_events,
+    "regulatory_reports": clean_regulatory_reports,
+    "risk_assessments": clean_risk_assessments,
 }

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
-from vaultline.operators import history, reports
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vaultline.operators import economics, history, reports
 from vaultline.plans import (
+    catalogue,
     causal,
     descriptive,
     diagnostic,
@@ -13,13 +19,16 @@ from vaultline.plans import (
     operations,
     predictive,
     prescriptive,
+    spending,
+    supervision,
 )
 
 ANALYTICS_MODULES = (descriptive, diagnostic, exploratory, inferential, predictive, prescriptive, causal, monitoring,
-                     operations)
+                     operations, spending, supervision, catalogue)
 
 # Report-shaping jobs that are materialised beside the analytics.
 REPORT_JOBS = {
+    "economic_spending_correlation": economics.economic_spending_correlation,
     "segment_history_intervals": history.segment_history_intervals,
     "segment_change_reasons": history.segment_change_reasons,
     "loan_measure_correlations": reports.loan_measure_correlations,
@@ -36,14 +45,27 @@ REPORT_JOBS = {
 }
 
 
-def analytics_jobs() -> dict:
-    """Every analytics job of the plan modules (public functions taking ``spark, data_dir``)."""
-    import inspect
+# Jobs that read an extract which not every bank delivers; the nightly build leaves them out without it.
+OPTIONAL_EXTRACTS = {
+    "regulatory_filing_performance": "regulatory_reports",
+    "kyc_review_worklist": "risk_assessments",
+    "categorize_account_events": "account_events",
+    "economic_spending_correlation": "economic_indicators",
+}
+
+
+def run_job(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Call a job; those that do not depend on the moment take no ``as_of``."""
+    options = {"as_of": as_of} if "as_of" in inspect.signature(job).parameters else {}
+    return job(spark, data_dir, **options)
+
 
+def analytics_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every analytics job of the plan modules (public functions taking ``spark, data_dir``); those named build_ write tables of their own."""
     jobs = {}
     for mod in ANALYTICS_MODULES:
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
-            if fn.__module__ != mod.__name__ or name.startswith("_"):
+            if fn.__module__ != mod.__name__ or name.startswith(("_", "build_")):
                 continue
             params = list(inspect.signature(fn).parameters)
             if params[:2] == ["spark", "data_dir"]:

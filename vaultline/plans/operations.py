@@ -51,17 +51,17 @@ LOAN_FUNNEL = ["Due", "Paid", "Paid in Full", "Paid on Time"]
 
 
 def loan_payment_funnel(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Payments due before as_of through paid, paid in full and paid on time: counts, amounts, running totals."""
+    """Payments due before as_of, those paid, paid in full, and in full and on time: counts, amounts and the loss at each step."""
     p = RawTables(spark, data_dir).loan_payments.where(
         F.col("payment_id").isNotNull() & (F.col("scheduled_date") < C.as_of_date(as_of)))
     paid = F.col("actual_date").isNotNull()
     full = paid & (F.col("actual_amount") >= F.col("scheduled_amount"))
-    on_time = paid & ~F.coalesce(F.col("is_late"), F.lit(False))
+    on_time = full & ~F.coalesce(F.col("is_late"), F.lit(False))
     stages = F.filter(F.array(F.lit("Due"), F.when(paid, "Paid"), F.when(full, "Paid in Full"),
                               F.when(on_time, "Paid on Time")), lambda s: s.isNotNull())
     rows = p.select(F.explode(stages).alias("stage"), F.lit(1).alias("payments"),
                     F.col("scheduled_amount").cast("double").alias("scheduled_amount"))
-    return reports.stage_totals(rows, "stage", LOAN_FUNNEL, ["payments", "scheduled_amount"])
+    return reports.stage_totals(rows, "stage", LOAN_FUNNEL, ["payments", "scheduled_amount"], nested=True)
 
 
 def product_status_balance_matrix(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultline.functions import columns as C
 from vaultline.operators import compliance, events
+from vaultline.operators.silver import CLEANERS
 from vaultline.session import dataset_root
 from vaultline.sources.raw import RawTables
 
@@ -57,9 +56,8 @@ def categorize_account_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.categorize_account_events(RawTables(spark, data_dir).table("account_events"))
 
 
-def build_compliance_facts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+def build_compliance_facts(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir: str | None = None) -> DataFrame:
     """Write the facts of all delivered regulatory reports and risk assessments; one row per fact."""
     src = RawTables(spark, data_dir)
-    reports = src.table("regulatory_reports").withColumn("report_type_code", F.upper(F.trim("report_type_code")))
-    return compliance.build_compliance_facts(spark, reports, src.table("risk_assessments"),
-                                             os.path.join(dataset_root(spark, data_dir), "compliance"), as_of)
+    reports, assessments = (CLEANERS[name](src.table(name), as_of).drop("updated_at") for name in ("regulatory_reports", "risk_assessments"))
+    return compliance.build_compliance_facts(spark, reports, assessments, dataset_root(spark, data_dir, warehouse_dir), as_of)

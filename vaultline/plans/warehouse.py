@@ -19,8 +19,25 @@ from vaultline.operators import dimensions as D
 from vaultline.operators import facts as FT
 from vaultline.operators.silver import CLEANERS, required_present
 from vaultline.session import dataset_root, register_transaction_fact, registered_transaction_fact
-from vaultline.sources.raw import CSV_OPTIONS, RAW_TABLES, read_delivery, read_raw, schema_matches, schema_of
-from vaultline.sources.stored import append_batch, publish_table, read_table, stored_rows, table_exists, write_table
+from vaultline.sources.raw import (
+    ALL_TABLES,
+    CSV_OPTIONS,
+    RAW_TABLES,
+    read_delivery,
+    read_raw,
+    schema_matches,
+    schema_of,
+    table_path,
+)
+from vaultline.sources.stored import (
+    append_batch,
+    folders,
+    publish_table,
+    read_table,
+    stored_rows,
+    table_exists,
+    write_table,
+)
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -51,7 +68,8 @@ def load_raw_layer(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 SILVER_PARTITIONS = {"bank_transactions": (["txn_year", "txn_month"], "transaction_id")}
 
 
-def build_silver_layer(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir: str | None = None) -> DataFrame:
+def build_silver_layer(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir: str | None = None,
+                       tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
     """Clean every bronze table into its silver table; report rows in and out per table.
 
     Batches appended to bronze are included.  A table that was never loaded is cleaned from its raw extract.
@@ -59,7 +77,7 @@ def build_silver_layer(spark: SparkSession, data_dir: str, as_of=None, warehouse
     """
     root = dataset_root(spark, data_dir, warehouse_dir)
     rows = []
-    for name in RAW_TABLES:
+    for name in tables:
         bronze = layer_path(root, "bronze", name)
         raw = read_table(spark, bronze) if table_exists(spark, bronze) else read_raw(spark, data_dir, name)
         counts = raw.agg(F.count("*").alias("n"), F.count(F.when(required_present(name), 1)).alias("kept")).first()
@@ -169,43 +187,76 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def build_warehouse(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir: str | None = None) -> DataFrame:
     """Full nightly build in dependency order: bronze, silver, dimensions, facts, every analytics
-    table, then the data tests.  Returns one row per table written: layer, table and rows."""
-    from vaultline.operators.quality import run_quality_tests
-    from vaultline.plans.catalog import analytics_jobs
+    table, then the data tests.  Returns one row per table written: layer, table and rows.
+
+    Compliance, event and economic extracts are optional; without one, the tables built from it are left out.
+    """
+    from vaultline.operators import economics, events, incremental, quality
+    from vaultline.plans import supervision
+    from vaultline.plans.catalog import OPTIONAL_EXTRACTS, analytics_jobs, run_job
 
     root = dataset_root(spark, data_dir, warehouse_dir)
+    delivered = tuple(t for t in ALL_TABLES if t in RAW_TABLES or table_exists(spark, table_path(data_dir, t)))
     rows: list[tuple] = []
-    for r in load_raw_layer(spark, data_dir, root).collect():
+    for r in load_raw_layer(spark, data_dir, root, tables=delivered).collect():
         rows.append(("bronze", r["table_name"], r["rows_written"]))
-    for r in build_silver_layer(spark, data_dir, as_of, root).collect():
+    for r in build_silver_layer(spark, data_dir, as_of, root, delivered).collect():
         rows.append(("silver", r["table_name"], r["rows_out"]))
     for r in build_dimensions(spark, data_dir, as_of, root).collect():
         rows.append(("gold", r["dimension_name"], r["row_count"]))
     for r in build_fact_tables(spark, data_dir, as_of, root).collect():
         rows.append(("gold", r["fact_name"], r["row_count"]))
-    # The analytics read the fact just written: one row per transaction, no de-duplication shuffle per job.
+    # The other jobs read the fact just written: one row per transaction, no de-duplication shuffle per job.
     previous = registered_transaction_fact(spark, data_dir)
     register_transaction_fact(spark, data_dir, layer_path(root, "gold", "fact_transactions"))
     try:
+        for name, build, needed in (("fact_account_daily_snapshot", incremental.daily_account_snapshot, "accounts"),
+                                    ("fact_customer_monthly_summary", incremental.monthly_customer_summary, "bank_transactions"),
+                                    ("fact_account_events", events.build_account_event_facts, "account_events"),
+                                    ("dim_economic_indicators", economics.build_economic_dimension, "economic_indicators")):
+            if needed in delivered:
+                rows.append(("gold", name, build(spark, data_dir, as_of=as_of, warehouse_dir=root).count()))
+        if {"regulatory_reports", "risk_assessments"} <= set(delivered):
+            for r in supervision.build_compliance_facts(spark, data_dir, as_of, root).collect():
+                rows.append(("gold", r["fact_name"], r["row_count"]))
         for name, job in analytics_jobs().items():
-            path = layer_path(root, "gold", f"analytics_{name}")
-            write_table(job(spark, data_dir, as_of), path)
-            rows.append(("gold", f"analytics_{name}", read_table(spark, path).count()))
+            if OPTIONAL_EXTRACTS.get(name, "accounts") in delivered:
+                path = layer_path(root, "gold", f"analytics_{name}")
+                write_table(run_job(job, spark, data_dir, as_of), path)
+                rows.append(("gold", f"analytics_{name}", read_table(spark, path).count()))
     finally:
         register_transaction_fact(spark, data_dir, previous)
-    tests = run_quality_tests(spark, data_dir, root)
-    path = layer_path(root, "gold", "data_test_results")
-    write_table(tests, path)
-    rows.append(("gold", "data_test_results", read_table(spark, path).count()))
+    results = {"data_test_results": quality.run_quality_tests(spark, data_dir, root)}
+    if delivered == ALL_TABLES:
+        results["compliance_test_results"] = quality.run_compliance_tests(spark, data_dir, as_of, root)
+    for name, tests in results.items():
+        write_table(tests, layer_path(root, "gold", name))
+        rows.append(("gold", name, tests.count()))
     return _status(spark, rows, "layer string, table_name string, row_count bigint")
 
 
+def publish_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> list[str]:
+    """Make all stored silver and gold tables known to Spark's catalogue as ``silver.<table>`` and ``gold.<table>``.
+
+    Run it again after a build: each name then moves to the new table in one step.
+    """
+    root = dataset_root(spark, data_dir, warehouse_dir)
+    published = []
+    for layer in ("silver", "gold"):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+        for table in folders(spark, os.path.join(root, layer)):
+            if table_exists(spark, layer_path(root, layer, table)):
+                publish_table(spark, f"{layer}.{table}", layer_path(root, layer, table))
+                published.append(f"{layer}.{table}")
+    return published
+
+
 def publish_views(spark: SparkSession, data_dir: str, names: list[str] | None = None, as_of=None) -> list[str]:
     """Register analytics results as temporary views for ad-hoc ``spark.sql`` (evaluated when read)."""
-    from vaultline.plans.catalog import analytics_jobs
+    from vaultline.plans.catalog import analytics_jobs, run_job
 
     jobs = analytics_jobs()
     chosen = names or list(jobs)
     for n in chosen:
-        jobs[n](spark, data_dir, as_of).createOrReplaceTempView(n)
+        run_job(jobs[n], spark, data_dir, as_of).createOrReplaceTempView(n)
     return chosen

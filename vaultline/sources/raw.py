@@ -98,7 +98,7 @@ RAW_SCHEMAS: dict[str, str] = {
     ),
 }
 
-# Extracts of the compliance office, read by its own reports and not part of the layered load.
+# Extracts of the compliance office.
 COMPLIANCE_SCHEMAS: dict[str, str] = {
     "regulatory_reports": (
         "report_id BIGINT, report_type_code STRING, report_type_name STRING, report_frequency STRING, regulator STRING, "
@@ -116,7 +116,7 @@ COMPLIANCE_SCHEMAS: dict[str, str] = {
     ),
 }
 
-# Account events and economic series, likewise not part of the layered load.
+# Account events and economic series.
 EVENT_SCHEMAS: dict[str, str] = {
     "account_events": (
         "event_id BIGINT, account_id BIGINT, customer_id BIGINT, product_id BIGINT, event_date TIMESTAMP_NTZ, "
@@ -129,6 +129,8 @@ EVENT_SCHEMAS: dict[str, str] = {
 }
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+# All extracts, as the nightly build loads them.
+ALL_TABLES: tuple[str, ...] = (*RAW_SCHEMAS, *COMPLIANCE_SCHEMAS, *EVENT_SCHEMAS)
 
 # Primary key of each raw table.
 PRIMARY_KEYS: dict[str, str] = {
