@@ -79,6 +79,53 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(got, key=str) == sorted([(1, a), (3, b), (3, c), (None, _text(14, 60)), (4, None)], key=str)
 
 
+def test_similar_sets_of_very_different_size_are_linked(spark):
+    # Of eight and thirteen shingles, eight are shared: 8 / 13 is more than 60 percent.
+    words = _text(21, 400).split()
+    rows = [(i, " ".join(f"{w}{i}" for w in words[:n])) for i, n in enumerate((9, 30, 200))]
+    rows += [(10 + i, t + " " + " ".join(f"{w}more" for w in words[: int(0.6 * len(t.split()))])) for i, t in rows]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string"), 2, 60).collect()}
+    assert got == {0: 0, 1: 1, 2: 2, 10: 0, 11: 1, 12: 2}
+
+
+def test_near_copies_among_shared_and_missing_ids_are_linked(spark):
+    a, b = _text(31, 80), _text(32, 80)
+    rows = [(1, b), (1, a), (2, a + " end"), (None, b + " end"), (None, b + " end"), (None, _text(33, 80))]
+    got = collections.Counter((r["doc_id"], r["component_id"]) for r in near_duplicates.near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == {(1, 1): 2, (2, 1): 1, (None, 1): 2, (None, None): 1}
+
+
+def test_filter_stages_judge_rows_and_not_ids(spark, tmp_path):
+    # Texts, ids and labels are made up: every fourth text holds the toxic word and is badly written.
+    rows = [(i, _text(i, 60) + (" vile" if i % 4 == 0 else ""), "a") for i in range(400)]
+    labels = [(i, int(i % 4 > 0), int(i % 4 == 0)) for i in range(400)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    clean, vile = _text(900, 60), _text(901, 60) + " vile"
+    odd = [(None, clean, "b"), (None, vile, "b"), (1000, clean, "b"), (1000, vile, "b"), (1001, None, None), (1000, clean, "b")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, source string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).where("doc_id is null or doc_id >= 1000").collect()]
+    assert sorted(kept, key=str) == sorted([odd[0], odd[2], odd[4], odd[5]], key=str)
+    short = [(None, "Too short", "b"), (None, clean, "b"), (1000, "Too short", "b"), (1000, clean, "b"), (1001, None, None)]
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/none/labels.parquet")
+    short = spark.createDataFrame(short, docs.schema)
+    kept = [tuple(r) for r in corpus_pipeline.drop_poor(spark, short, f"{tmp_path}/none").collect()]
+    assert sorted(kept, key=str) == sorted([(None, clean, "b"), (1000, clean, "b")], key=str)
+    # One source of known size: every row of the two that share an id is taken once.
+    mixed = [tuple(r) for r in corpus_pipeline.mix(spark, short.where("text = '" + clean + "'").unionByName(
+        spark.createDataFrame([(1000, vile, "b")], docs.schema)), "").collect()]
+    assert sorted(mixed, key=str) == sorted([(None, clean, "b"), (1000, clean, "b"), (1000, vile, "b")], key=str)
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_poor, corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix):
+        assert stage(spark, docs.where("false"), str(tmp_path)).count() == 0
+
+
+def test_a_notice_of_ones_own_is_found(spark):
+    wording = "You may use this recipe as long as you name the cook who wrote it down"
+    df = spark.createDataFrame([(1, f"Stir well. {wording}."), (2, "Stir well.")], "doc_id long, text string")
+    assert [r["doc_id"] for r in licenses.find_licenses(df, [("House", wording)]).collect()] == [1]
+
+
 def test_quality_counts_and_monotonic_trees(docs, texts):
     got = {r["doc_id"]: r for r in quality.judge_quality(docs, None).collect()}
     assert (got[4]["n_words"], got[6]["n_words"], got[8]["word_chars"]) == (0, 0, 8) and got[8]["base_failed"]

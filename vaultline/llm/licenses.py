@@ -153,11 +153,13 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     an empty table gives an empty result.  ``notices`` are licence and wording, the standard ones by default.
     """
     notices = standard_notices() if notices is None else notices
+    # Texts without a word of licence language are passed over only if every notice has one.
+    words = CANDIDATE if all(re.search(CANDIDATE, wording) for _, wording in notices) else ""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = NoticeMatcher(notices)
         for batch in slices(batches):
-            batch = batch.filter(pc.match_substring_regex(batch.column("text").fill_null(""), CANDIDATE))
+            batch = batch.filter(pc.match_substring_regex(batch.column("text").fill_null(""), words))
             found = [(row, text.count("\n", 0, notice[0]) + 1, *notice)
                      for row, text in enumerate(batch.column("text").to_pylist()) for notice in matcher.find(text)]
             row, line, start, end, name, saved, missing, added = zip(*found) if found else [()] * 8

@@ -70,12 +70,12 @@ def band_sizes(largest: int) -> np.ndarray:
 def signatures(elements: np.ndarray, starts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(set index, signature) so that sets with a similarity of ``percent`` or more share one, unless equal."""
     n = np.diff(starts)
-    tops = band_sizes(int(n.max(initial=1)))
+    tops = band_sizes(int(n.max(initial=1)) * 100 // percent)
+    # A set belongs to its own band and to all above it up to that of the largest similar set.
     band = np.searchsorted(tops, n)
-    # A set also belongs to the next band if a similar set can be that large.
-    upper = np.flatnonzero((n > 0) & (n * 100 // percent > tops[band]))
-    sets = np.concatenate([np.flatnonzero(n > 0), upper])
-    bands = np.concatenate([band[n > 0], band[upper] + 1])
+    more = np.where(n > 0, np.searchsorted(tops, n * 100 // percent) - band + 1, 0)
+    sets = np.repeat(np.arange(len(n)), more)
+    bands = band[sets] + np.arange(len(sets)) - np.repeat(np.cumsum(more) - more, more)
     # Differing elements of two similar sets of at most the band's largest size.
     most = 2 * tops[bands] * (100 - percent) // (100 + percent)
     sets, bands, most = sets[most > 0], bands[most > 0], most[most > 0]  # no difference allowed: only equal sets
@@ -181,17 +181,17 @@ def _keys(elements: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _described(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, n_shingles, set_key, sketch) per row."""
+    """(doc_id, row_key, n_shingles, set_key, sketch) per row."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             elements, starts = shingle_sets(batch.column("text"), size)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(starts), pa.int64()),
+                [batch.column("doc_id"), batch.column("row_key"), pa.array(np.diff(starts), pa.int64()),
                  pa.array(_keys(elements, starts).view(np.int64)), parity_sketches(elements, starts)],
-                ["doc_id", "n_shingles", "set_key", "sketch"])
+                ["doc_id", "row_key", "n_shingles", "set_key", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(describe, f"doc_id {kind}, n_shingles long, set_key long, sketch binary")
+    return docs.mapInArrow(describe, f"doc_id {kind}, row_key long, n_shingles long, set_key long, sketch binary")
 
 
 def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -223,7 +223,7 @@ def _per_unit(rows: DataFrame, work: Callable[[pa.Table], pa.RecordBatch], schem
 
         def result() -> pa.RecordBatch:
             table = pa.Table.from_batches(held)
-            _, first = np.unique(table.column("set_key").to_numpy(), return_index=True)  # texts may share an id
+            _, first = np.unique(table.column("set_key").to_numpy(), return_index=True)  # a row may be repeated
             return work(table.take(pa.array(first)) if len(first) < table.num_rows else table)
 
         for batch in batches:
@@ -251,7 +251,7 @@ def _verified_links(docs: DataFrame, described: DataFrame, size: int, percent: i
 
     # One text for each set that has a candidate.
     wanted = described.join(met.select("set_key").distinct(), "set_key").groupBy("set_key").agg(
-        F.min("doc_id").alias("wanted_id"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch")).checkpoint()
+        F.min("row_key").alias("wanted_row"), F.min("n_shingles").alias("n_shingles"), F.min("sketch").alias("sketch")).checkpoint()
 
     # Larger meetings are cut into blocks; each pair of blocks is a task's work, and holds all pairs of its sets.
     sizes = met.join(wanted, "set_key").groupBy("meeting").agg(
@@ -279,8 +279,8 @@ def _verified_links(docs: DataFrame, described: DataFrame, size: int, percent: i
                 [batch.column("set_key"), pa.ListArray.from_arrays(starts.astype(np.int32), elements.view(np.int64))],
                 ["set_key", "elements"])
 
-    chosen = wanted.join(left.select("set_key").distinct(), "set_key").select("set_key", "wanted_id")
-    sets = docs.join(chosen, F.col("doc_id") == F.col("wanted_id")).select("set_key", "text").mapInArrow(
+    chosen = wanted.join(left.select("set_key").distinct(), "set_key").select("set_key", "wanted_row")
+    sets = docs.join(chosen, F.col("row_key") == F.col("wanted_row")).select("set_key", "text").mapInArrow(
         listed, "set_key long, elements array<long>")
 
     def compared(table: pa.Table) -> pa.RecordBatch:
@@ -301,10 +301,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     smallest id that links reach, the row's own id included.  A text with fewer
     words than a shingle has one shingle, all its words.  NULL texts and texts
     without words have no shingles and are linked with nothing.  Repeated rows
-    belong together; an empty table gives an empty result.
+    belong together, also those without an id; an empty table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    # Ids may be missing or shared; id and text together tell which row to fetch.  The constant keeps the two apart.
+    source = source.withColumn("row_key", F.xxhash64("doc_id", F.lit(0), "text"))
     described = _described(source, shingle_words).checkpoint()
     roots = connected_components(_verified_links(source, described, shingle_words, percent))
     own = described.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select(

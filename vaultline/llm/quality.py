@@ -204,7 +204,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
 
 def judge_quality(docs: DataFrame, trees: Trees | None, id_column: str = "doc_id", text_column: str = "text",
                   threshold: float = 0.5) -> DataFrame:
-    """Count and judge every whole text: doc_id, the counts in ``COUNTS``, base_failed, score and kept.
+    """Count and judge every whole text: doc_id, the counts in ``COUNTS``, base_failed, kept and score.
 
     ``base_failed`` marks texts of fewer than ``MIN_WORDS`` words, or with more
     than ``MAX_REPEAT_PERCENT`` percent of their words in repeated runs; those
@@ -223,13 +223,13 @@ def judge_quality(docs: DataFrame, trees: Trees | None, id_column: str = "doc_id
                 np.stack([found[c] for c in FEATURES], axis=1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(found[c], pa.int64()) for c in COUNTS), pa.array(failed),
-                 pa.array(score), pa.array(~failed & (score >= threshold))],
-                ["doc_id", *COUNTS, "base_failed", "score", "kept"])
+                 pa.array(~failed & (score >= threshold)), pa.array(score)],
+                ["doc_id", *COUNTS, "base_failed", "kept", "score"])
 
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     kind = source.schema["doc_id"].dataType.simpleString()
     return source.mapInArrow(judge, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in COUNTS)
-                             + ", base_failed boolean, score double, kept boolean")
+                             + ", base_failed boolean, kept boolean, score double")
 
 
 def document_quality(spark, data_dir: str) -> DataFrame:

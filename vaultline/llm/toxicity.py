@@ -86,7 +86,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     """Learn from about ``rows`` documents with a ``toxic`` label, outside the held-out fold.
 
     Texts are turned into buckets by many tasks; one task then learns from the
-    sample, whose size ``rows`` bounds.  Without labelled rows the model has no weights.
+    sample, whose size ``rows`` bounds.  Without labelled rows the model has no weights and takes no text for toxic.
     """
     def bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -98,9 +98,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
                                               pa.ListArray.from_arrays(ends, bucket)], ["doc_id", "label", "buckets"])
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if table.num_rows:
-            table = table.sort_by("doc_id")  # arrival order differs between runs
+        held = [batch for batch in batches if batch.num_rows]
+        if held:
+            table = pa.Table.from_batches(held).sort_by("doc_id")  # arrival order differs between runs
             lists = table.column("buckets").combine_chunks()
             model = fit_ftrl(np.split(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())[:-1]),
                              table.column("label").to_numpy())
@@ -111,6 +111,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
     kind = sample.schema["doc_id"].dataType.simpleString()
     found = sample.mapInArrow(bucketed, f"doc_id {kind}, label int, buckets array<int>").repartition(1).mapInArrow(
         learn, "bucket int, weight double").toPandas().sort_values("bucket")
+    if found.empty:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -35.0)
     inner = found[found.bucket >= 0]
     return ToxicityModel(inner.bucket.to_numpy(), inner.weight.to_numpy(), float(found.weight[found.bucket < 0].sum()))
 
