@@ -20,24 +20,34 @@ from vaultline.llm.toxicity import score_toxicity, train_toxicity
 from vaultline.session import checkpoint_root
 
 
-def _for_ids(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Documents with the columns of ``verdicts``, which has one row per doc_id; NULL ids match each other."""
-    renamed = verdicts.withColumnRenamed("doc_id", "verdict_id")
-    return docs.join(renamed, docs["doc_id"].eqNullSafe(renamed["verdict_id"])).drop("verdict_id")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add row_key.  Rows may share an id or have none, so id, source and text together tell them apart.
+
+    The constants keep a missing value apart from one of another column.
+    """
+    return docs.withColumn("row_key", F.xxhash64("doc_id", F.lit(0), "text", F.lit(1), "source"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are not predicted to be toxic."""
+    """Documents that are not predicted to be toxic; each row is judged by its own text, whatever its id.
+
+    Without text a document is not toxic; repeated rows stay or go alike; an empty table stays empty.
+    """
     model = train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), held_out=None)
-    toxic = score_toxicity(docs, model).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, docs["doc_id"].eqNullSafe(toxic["doc_id"]), "left_anti")
+    toxic = score_toxicity(_keyed(docs), model, id_column="row_key").where("predicted = 1").select(
+        F.col("doc_id").alias("row_key")).distinct()
+    return _keyed(docs).join(toxic, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules; each row is judged by its own text, whatever its id.
+
+    Without text a document does not pass; repeated rows stay or go alike; an empty table stays empty.
+    """
     trees = train_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    poor = judge_quality(docs, trees).where("not kept").select("doc_id").distinct()
-    return docs.join(poor, docs["doc_id"].eqNullSafe(poor["doc_id"]), "left_anti")
+    poor = judge_quality(_keyed(docs), trees, id_column="row_key").where("not kept").select(
+        F.col("doc_id").alias("row_key")).distinct()
+    return _keyed(docs).join(poor, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +64,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it; rows that share an id are taken alike."""
-    taken = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    repeated = _for_ids(docs, taken).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    """Each document as often as the mix of sources takes it; one without words is not taken.
+
+    Of repeated rows, which the stage before removes, each is taken as often as the one taken most.
+    """
+    taken = mix_sources(_keyed(docs), id_column="row_key").groupBy(F.col("doc_id").alias("row_key")).agg(
+        F.max("copies").alias("copies")).where("copies > 0")
+    repeated = _keyed(docs).join(taken, "row_key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*docs.columns)
 
 
