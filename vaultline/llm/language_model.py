@@ -32,6 +32,8 @@ HELD_OUT = (7, 2)
 # Hashes of the marks before the first and after the last word of a text.
 BEGIN, END = np.uint64(0x51ED270B7F3A9C25), np.uint64(0xC3A5C85C97CB3127)
 LOW = np.uint64(0xFFFFFFFF)
+# Text scored at once: looking words and pairs up takes some thirty times as much memory.
+SCORED_BYTES = 2 << 20
 WORD_COLUMNS = ["followed", "preceding", "after_once", "after_twice", "after_more"]
 
 
@@ -259,7 +261,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id"
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(model)
         anything = model.free_share / (model.vocabulary + 1)
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SCORED_BYTES):
             tokens, starts = tokens_of(batch.column("text"))
             words, at = np.unique(tokens, return_inverse=True)
             count = reader.counts(words.view(np.int64), "word")

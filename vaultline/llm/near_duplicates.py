@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultline.llm.components import connected_components
+from vaultline.llm.components import connected_components, release_shuffles
 from vaultline.llm.text import Words, mixed, slices, sums, windows
 from vaultline.session import checkpoint_root
 
@@ -247,6 +247,7 @@ def _verified_links(docs: DataFrame, described: DataFrame, size: int, percent: i
     """(set_key, other_key) links that connect similar sets."""
     met = _signed(docs, size, percent).withColumn("meeting", F.min("set_key").over(Window.partitionBy("signature"))).where(
         "set_key != meeting").select("meeting", "set_key").distinct().checkpoint()
+    release_shuffles(docs.sparkSession)  # the signatures take more room than all that follows
     met = met.unionByName(met.select("meeting", F.col("meeting").alias("set_key")).distinct())
 
     # One text for each set that has a candidate.
@@ -271,6 +272,7 @@ def _verified_links(docs: DataFrame, described: DataFrame, size: int, percent: i
 
     left = _per_unit(units.join(wanted.select("set_key", "n_shingles", "sketch"), "set_key"), sifted,
                      "meeting long, unit long, set_key long").checkpoint()
+    release_shuffles(docs.sparkSession)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
