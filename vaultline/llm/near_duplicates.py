@@ -33,6 +33,9 @@ from vaultline.session import checkpoint_root
 BAND_RATIO = 0.75
 # Domains tried for sets with an empty signature; beyond the last, empty signatures count like others.
 DOMAINS = 4
+# Bytes of an element's hash that are compared: two different shingles of a pair of texts of a million words each
+# agree by chance in one pair of 280.
+ELEMENT_BYTES = 6
 # A block of sets to compare holds at most so many sets and about so many elements.
 BLOCK_SETS, BLOCK_ELEMENTS = 2048, 1_000_000
 
@@ -115,6 +118,21 @@ def signatures(elements: np.ndarray, starts: np.ndarray, percent: int) -> tuple[
     return np.concatenate(found_sets), np.concatenate(found)
 
 
+def packed(elements: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Each set as a byte string with ``ELEMENT_BYTES`` of every element."""
+    data = elements.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :ELEMENT_BYTES]
+    return pa.Array.from_buffers(pa.binary(), len(starts) - 1, [None, pa.py_buffer((starts * ELEMENT_BYTES).astype(np.int32)),
+                                                                pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def unpacked(sets: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of packed sets, one set after the other, and where each begins."""
+    data = np.frombuffer(b"".join(sets), np.uint8).reshape(-1, ELEMENT_BYTES)
+    elements = np.zeros((len(data), 8), np.uint8)
+    elements[:, :ELEMENT_BYTES] = data
+    return elements.view("<u8").ravel(), np.cumsum([0, *(len(s) // ELEMENT_BYTES for s in sets)])
+
+
 def parity_sketches(elements: np.ndarray, starts: np.ndarray) -> pa.Array:
     """A bit string per set, one to two bits long for each element: bit k tells if an odd number of elements fall on k."""
     n = np.diff(starts)
@@ -210,7 +228,8 @@ def _signed(docs: DataFrame, size: int, percent: int) -> DataFrame:
             # Rows of one set next to each other compress better in the shuffle.
             order = np.argsort(row, kind="stable")
             row, signature = row[order], signature[order]
-            yield pa.RecordBatch.from_arrays([pa.array(key[row].view(np.int64)), pa.array(signature.view(np.int64))],
+            # 48 bits of a signature are enough: sets that meet by chance are told apart below.
+            yield pa.RecordBatch.from_arrays([pa.array(key[row].view(np.int64)), pa.array((signature >> np.uint64(16)).view(np.int64))],
                                              ["set_key", "signature"])
 
     return docs.select("text").mapInArrow(sign, "set_key long, signature long")
@@ -278,17 +297,15 @@ def _verified_links(docs: DataFrame, described: DataFrame, size: int, percent: i
         for batch in slices(batches):
             elements, starts = shingle_sets(batch.column("text"), size)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("set_key"), pa.ListArray.from_arrays(starts.astype(np.int32), elements.view(np.int64))],
-                ["set_key", "elements"])
+                [batch.column("set_key"), packed(elements, starts)], ["set_key", "elements"])
 
     chosen = wanted.join(left.select("set_key").distinct(), "set_key").select("set_key", "wanted_row")
     sets = docs.join(chosen, F.col("row_key") == F.col("wanted_row")).select("set_key", "text").mapInArrow(
-        listed, "set_key long, elements array<long>")
+        listed, "set_key long, elements binary")
 
     def compared(table: pa.Table) -> pa.RecordBatch:
-        keys, lists = table.column("set_key").to_numpy(), table.column("elements").combine_chunks()
-        starts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-        found = np.array(similar_links(lists.flatten().to_numpy(), starts, percent), np.int64).reshape(-1, 2)
+        keys = table.column("set_key").to_numpy()
+        found = np.array(similar_links(*unpacked(table.column("elements").to_pylist()), percent), np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(keys[found[:, k]]) for k in (0, 1)], ["set_key", "other_key"])
 
     return _per_unit(left.join(sets, "set_key"), compared, "set_key long, other_key long")
