@@ -17,6 +17,7 @@ from vaultline.plans import (
     inferential,
     monitoring,
     operations,
+    portfolio,
     predictive,
     prescriptive,
     spending,
@@ -24,7 +25,7 @@ from vaultline.plans import (
 )
 
 ANALYTICS_MODULES = (descriptive, diagnostic, exploratory, inferential, predictive, prescriptive, causal, monitoring,
-                     operations, spending, supervision, catalogue)
+                     operations, spending, supervision, catalogue, portfolio)
 
 # Report-shaping jobs that are materialised beside the analytics.
 REPORT_JOBS = {

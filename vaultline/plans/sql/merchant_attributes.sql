@@ -1,4 +1,4 @@
-WITH m AS (SELECT *, upper(trim(category)) AS kind, date_sub('year', established_date, DATE '2025-06-30') AS years
+WITH m AS (SELECT *, upper(trim(category)) AS kind, date_part('year', age(DATE '2025-06-30', established_date)) AS years
            FROM merchants WHERE merchant_id IS NOT NULL AND merchant_name IS NOT NULL)
 SELECT merchant_id, trim(merchant_name) AS merchant_name, kind AS category,
        CASE WHEN kind IN ('GROCERY', 'RESTAURANT', 'GAS STATION') THEN 'Essential Services' WHEN kind IN ('RETAIL', 'ONLINE SHOPPING') THEN 'Retail'
