@@ -15,29 +15,32 @@ from vaultline.functions import columns as C
 from vaultline.operators.silver import campaign_status
 
 
+# What the transaction fact takes over from the silver table.
+TRANSACTION_COLUMNS = [
+    "transaction_id", "customer_id", "account_id", "merchant_id", "transaction_date", "amount", "transaction_type", "channel",
+    "merchant_category", "currency", "location_city", "location_state", "location_country", "decline_reason", "fraud_score",
+    "distance_from_home_km", "velocity_24h", "processing_time_ms", "merchant_risk_score", "is_fraud", "is_international",
+    "is_recurring", "weekend_flag", "is_late_night", "updated_at"]
+
+
 def fact_transactions(silver_txns: DataFrame, as_of) -> DataFrame:
     """One row per distinct transaction id, with keys, measures and flags.
 
-    Copies of a transaction are identical rows, so the projection is made
-    distinct after narrowing to the fact's columns (a hash aggregate).
+    Copies of a transaction are identical rows, so the fact's columns are made
+    distinct (a hash aggregate); hashed keys and flags are added after that shuffle.
     """
     a = F.abs("amount")
-    return silver_txns.select(
+    return silver_txns.select(*TRANSACTION_COLUMNS).distinct().select(
         C.surrogate_key("transaction_id").alias("transaction_key"), "transaction_id",
         C.surrogate_key("customer_id").alias("customer_key"), C.surrogate_key("account_id").alias("account_key"),
         C.surrogate_key("merchant_id").alias("merchant_key"),
-        C.surrogate_key(F.to_date("transaction_date")).alias("date_key"),
-        "customer_id", "account_id", "merchant_id", "transaction_date",
-        F.date_format("transaction_date", "yyyy-MM").alias("year_month"),
-        "amount", a.alias("amount_abs"), "transaction_type", "channel", "merchant_category", "currency",
-        "location_city", "location_state", "location_country", "decline_reason", "fraud_score",
-        "distance_from_home_km", "velocity_24h", "processing_time_ms", "merchant_risk_score", "is_fraud",
-        "is_international", "is_recurring", "weekend_flag", "is_late_night",
+        C.surrogate_key(F.to_date("transaction_date")).alias("date_key"), *TRANSACTION_COLUMNS[1:5],
+        F.date_format("transaction_date", "yyyy-MM").alias("year_month"), "amount", a.alias("amount_abs"), *TRANSACTION_COLUMNS[6:-1],
         C.flag(a > 10000).alias("is_high_value"), C.flag(F.col("decline_reason").isNotNull()).alias("is_declined"),
         C.flag(F.col("fraud_score") >= 0.7).alias("is_high_risk"),
         F.when(F.col("is_fraud"), a).otherwise(F.lit(0).cast("decimal(18,2)")).alias("fraud_amount"),
         "updated_at",
-    ).distinct()
+    )
 
 
 def fact_loan_payments(silver: DataFrame, as_of) -> DataFrame:

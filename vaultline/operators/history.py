@@ -9,6 +9,8 @@ in one task.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,4 +91,6 @@ PII_SALT_CONF = "vaultline.pii.salt"
 def anonymize_customer_pii(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
     """Salted PII extract of the customers table; the salt defaults to the session's ``vaultline.pii.salt``."""
     s = salt if salt is not None else spark.conf.get(PII_SALT_CONF, "")
+    if not s:
+        logging.getLogger(__name__).warning("%s is not set: hashes of an unsalted extract can be looked up", PII_SALT_CONF)
     return anonymize_customers(RawTables(spark, data_dir).customers, s)

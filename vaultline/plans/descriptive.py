@@ -9,7 +9,7 @@ Shares are taken over the already-aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions import columns as C
@@ -187,10 +187,23 @@ def transaction_by_category(spark: SparkSession, data_dir: str, as_of=None) -> D
                     "total_volume", "avg_amount", "unique_customers")
 
 
+def _latest(src: RawTables, as_of, period: Column, n: int) -> Column:
+    """Keep transactions of the ``n`` latest periods with data.
+
+    The periods are found from the dates alone, so that the scan of the other columns leaves out what is older.
+    """
+    known = F.col("transaction_date") <= C.as_of_ts(as_of)
+    rows = src.transaction_fact if src.transaction_fact is not None else src.bank_transactions.where(F.col("account_id").isNotNull())
+    starts = rows.where(known).select(period.alias("start")).distinct().orderBy(F.desc("start")).limit(n)
+    first = starts.agg(F.min("start")).first()[0]
+    return known if first is None else known & (F.col("transaction_date") >= F.expr(f"TIMESTAMP_NTZ '{first.isoformat()} 00:00:00'"))
+
+
 def daily_transaction_trend(spark: SparkSession, data_dir: str, as_of=None, days: int = 365) -> DataFrame:
     """Per calendar date: count, volume, mean, customers, frauds; latest dates with data."""
-    t = common.transactions(RawTables(spark, data_dir), ["transaction_date", "amount", "customer_id", "is_fraud"],
-                            F.col("transaction_date") <= C.as_of_ts(as_of))
+    src = RawTables(spark, data_dir)
+    t = common.transactions(src, ["transaction_date", "amount", "customer_id", "is_fraud"],
+                            _latest(src, as_of, F.to_date("transaction_date"), days))
     g = t.groupBy(F.to_date("transaction_date").alias("txn_date")).agg(
         F.count("*").alias("transaction_count"),
         C.money_sum(F.abs("amount")).alias("total_volume"),
@@ -203,8 +216,9 @@ def daily_transaction_trend(spark: SparkSession, data_dir: str, as_of=None, days
 
 def monthly_transaction_trend(spark: SparkSession, data_dir: str, as_of=None, months: int = 24) -> DataFrame:
     """Per calendar month: count, volume, mean, customers, frauds, fraud rate."""
-    t = common.transactions(RawTables(spark, data_dir), ["transaction_date", "amount", "customer_id", "is_fraud"],
-                            F.col("transaction_date") <= C.as_of_ts(as_of))
+    src = RawTables(spark, data_dir)
+    t = common.transactions(src, ["transaction_date", "amount", "customer_id", "is_fraud"],
+                            _latest(src, as_of, F.trunc("transaction_date", "month"), months))
     g = t.groupBy(F.date_format("transaction_date", "yyyy-MM").alias("year_month")).agg(
         F.count("*").alias("transaction_count"),
         C.money_sum(F.abs("amount")).alias("total_volume"),
