@@ -211,6 +211,33 @@ def test_streams_with_a_watermark_handle_empty_batches(spark, data_root, tmp_pat
     incremental.merge_transaction_batch(spark, empty, str(tmp_path / "empty"))
 
 
+def test_late_copies_count_once_without_ids_in_state(spark, data_root, tmp_path):
+    """Transactions delivered in four files, each with copies from all before it; the job runs after every delivery."""
+    raw = read_raw(spark, os.path.join(data_root, "sf0.001"), "bank_transactions").where("account_id is not null").dropDuplicates(
+        ["transaction_id"]).where("transaction_id % 10 = 0")
+    src, root = str(tmp_path / "in"), str(tmp_path / "out")
+    part = F.pmod(F.floor(F.col("transaction_id") / 10), F.lit(4))
+    for k in range(4):
+        again = (part < k) & (F.pmod(F.floor(F.col("transaction_id") / 40), F.lit(3)) == 0)
+        raw.where((part == k) | again).coalesce(1).write.mode("append").parquet(f"{src}/bank_transactions.parquet")
+        got = {r["window_start"]: (r["txn_count"], float(r["volume"]))
+               for r in streams.stream_transaction_monitor(spark, src, root=root).collect()}
+        assert got == _batch_windows(spark, src)
+    base = f"{root}/streams/transaction_monitor"
+    stored = spark.read.parquet(f"{base}/transactions/batch-*")
+    assert stored.count() == stored.distinct().count() == raw.count()
+    assert not os.path.exists(f"{base}/transactions_progress/state")
+
+
+def test_a_repeated_batch_is_stored_once(spark, tmp_path):
+    table = str(tmp_path / "t")
+    store = streams._store_new_transactions(table)
+    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "transaction_id long")
+    for epoch, ids in ((0, (1, 2, 2, None)), (1, (2, 3, None)), (1, (2, 3, None)), (2, (3, 1)), (3, (4,))):
+        store(rows(*ids), epoch)
+    assert sorted(r[0] or 0 for r in spark.read.parquet(f"{table}/batch-*").collect()) == [0, 1, 2, 3, 4]
+
+
 def test_bronze_batches_may_bring_new_columns(spark, data_root, tmp_path):
     from vaultline.plans.warehouse import append_batch, load_raw_layer, read_table
 

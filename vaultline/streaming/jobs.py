@@ -11,17 +11,20 @@ its progress in a checkpoint folder, and writes results to a table:
 * comparisons across windows (previous hour, empty windows) are read from
   the stored windows as a batch step.
 
-Transaction copies are dropped with streaming de-duplication on
-``transaction_id``.  With no watermark its state keeps every id seen, which
-is what "count each id once, however late" needs; pass ``watermark`` to
-bound the state when late rows may be dropped.  Run ``build_session`` (or
-set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
-provider) for large state.
+Transaction copies are dropped before anything is counted.  Each micro-batch is
+compared with the ids stored by earlier ones and adds its new transactions to a
+table, which the counting stream then reads.  So each id counts once, however
+late a copy comes, and no stream keeps ids in its state.  With a ``watermark``
+copies are dropped in the state of a single stream instead, which starts sooner
+but loses rows that come later than that.  Run ``build_session`` (or set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider) for
+large state.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +35,7 @@ from vaultline.operators.incremental import merge_transaction_batch, upsert_by_k
 from vaultline.plans.monitoring import account_alert_rows, fraud_alert_rows, health_status
 from vaultline.session import dataset_root
 from vaultline.sources.raw import RawTables, schema_of
-from vaultline.sources.stored import table_exists
+from vaultline.sources.stored import folders, located, table_exists
 
 
 def stream_source(data_dir: str, name: str) -> str:
@@ -51,16 +54,56 @@ def job_root(spark: SparkSession, data_dir: str, job: str, root: str | None = No
     return os.path.join(root or dataset_root(spark, data_dir), "streams", job)
 
 
-def transaction_stream(spark: SparkSession, data_dir: str, cols: list[str], watermark: str | None = None,
+def _batch_folder(epoch_id: int) -> str:
+    return f"batch-{epoch_id:012d}"
+
+
+def _store_new_transactions(table: str):
+    """A batch writer that adds those transactions to ``table`` whose id no earlier batch stored.
+
+    A batch is written aside and then renamed to its number, so readers see it
+    whole or not at all.  A batch that is repeated after a stop is left as it is
+    if it was stored, and otherwise written again.
+    """
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark, name = batch.sparkSession, _batch_folder(epoch_id)
+        stored = [f for f in folders(spark, table) if f.startswith("batch-")]
+        if name in stored:
+            return
+        new = batch.dropDuplicates(["transaction_id"])
+        if stored:
+            # The stored ids are filtered by the batch's, which Spark broadcasts if they are few: only the copies move.
+            ids = batch.select(F.col("transaction_id").alias("id"))
+            known = spark.read.schema("transaction_id bigint").parquet(*[f"{table}/{f}" for f in stored])
+            copies = known.join(ids, known["transaction_id"].eqNullSafe(ids["id"]), "left_semi").withColumnRenamed(
+                "transaction_id", "known_id")
+            new = new.join(copies, new["transaction_id"].eqNullSafe(copies["known_id"]), "left_anti")
+        aside = f"{table}/_writing-{uuid.uuid4().hex}"
+        new.write.parquet(aside)
+        fs, source = located(spark, aside)
+        if not fs.rename(source, located(spark, f"{table}/{name}")[1]):
+            raise OSError(f"could not move {aside} to {name}")
+
+    return write
+
+
+def transaction_stream(spark: SparkSession, data_dir: str, cols: list[str], base: str, watermark: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct transactions with an account, as a stream."""
+    """Distinct transactions with an account, as a stream; without a ``watermark`` they are first stored under ``base``."""
     s = read_stream(spark, data_dir, "bank_transactions", max_files_per_trigger).where(
         F.col("account_id").isNotNull())
     s = s.select(*dict.fromkeys(["transaction_id", "transaction_date", *cols]))
     if watermark:
         s = s.withColumn("__ts", F.col("transaction_date").cast("timestamp")).withWatermark("__ts", watermark)
         return s.dropDuplicatesWithinWatermark(["transaction_id"]).drop("__ts")
-    return s.dropDuplicates(["transaction_id"])
+    table = os.path.join(base, "transactions")
+    _run(s.writeStream.foreachBatch(_store_new_transactions(table)), os.path.join(base, "transactions_progress"))
+    return spark.readStream.schema(s.schema).parquet(os.path.join(table, "batch-*"))
+
+
+def _progress(base: str, watermark: str | None) -> str:
+    """The checkpoint folder of a job's counts or alerts; both ways of dropping copies have their own."""
+    return os.path.join(base, "checkpoint" if watermark else "progress")
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -99,7 +142,7 @@ def stream_transaction_monitor(spark: SparkSession, data_dir: str, root: str | N
     """Sliding 15-minute windows every 5 minutes: count, volume, fraud, declines and channel mix."""
     base = job_root(spark, data_dir, "transaction_monitor", root)
     table = os.path.join(base, "windows")
-    s = transaction_stream(spark, data_dir, ["amount", "is_fraud", "decline_reason", "channel"], watermark)
+    s = transaction_stream(spark, data_dir, ["amount", "is_fraud", "decline_reason", "channel"], base, watermark)
     ch = F.col("channel")
     agg = s.groupBy(F.window("transaction_date", "15 minutes", "5 minutes").alias("w")).agg(
         F.count("*").alias("txn_count"), F.sum(F.abs("amount")).cast("decimal(38,2)").alias("volume"),
@@ -111,7 +154,7 @@ def stream_transaction_monitor(spark: SparkSession, data_dir: str, root: str | N
     rows = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "*").drop("w")
     rows = rows.withColumn("window_month", F.date_format("window_start", "yyyy-MM"))
     _run(rows.writeStream.outputMode("update").foreachBatch(_upserter(table, ["window_start"], "window_month")),
-         os.path.join(base, "checkpoint"))
+         _progress(base, watermark))
     cols = ["window_start", "window_end", "txn_count", "volume", "fraud_count", "declined_count", "mobile_count",
             "online_count", "atm_count", "branch_count", "pos_count"]
     schema = ("window_start timestamp_ntz, window_end timestamp_ntz, txn_count bigint, volume decimal(38,2), "
@@ -124,14 +167,15 @@ def stream_fraud_alerts(spark: SparkSession, data_dir: str, root: str | None = N
                         watermark: str | None = None) -> DataFrame:
     """A prioritised alert for every risky transaction as it arrives, each transaction once."""
     base = job_root(spark, data_dir, "fraud_alerts", root)
-    sink = os.path.join(base, "alerts")
+    # The sink numbers its batches like the checkpoint, so each of the two has a sink of its own.
+    sink = os.path.join(base, "alerts" if watermark else "distinct_alerts")
     src = RawTables(spark, data_dir)
-    s = transaction_stream(spark, data_dir, ["customer_id", "amount", "fraud_score", "is_fraud"], watermark)
+    s = transaction_stream(spark, data_dir, ["customer_id", "amount", "fraud_score", "is_fraud"], base, watermark)
     rows = fraud_alert_rows(s, src.customers, src.fraud_alerts).select(
         "transaction_id", "transaction_date", "customer_id", "fraud_score", "alert_priority", "recommended_action",
         "investigation_status")
     _run(rows.writeStream.format("parquet").option("path", sink).outputMode("append"),
-         os.path.join(base, "checkpoint"))
+         _progress(base, watermark))
     schema = ("transaction_id bigint, transaction_date timestamp_ntz, customer_id bigint, fraud_score double, "
               "alert_priority string, recommended_action string, investigation_status string")
     return _stored(spark, sink, schema)
@@ -142,7 +186,7 @@ def stream_customer_activity(spark: SparkSession, data_dir: str, root: str | Non
     """Hourly activity per customer with unusual-frequency and unusual-volume flags."""
     base = job_root(spark, data_dir, "customer_activity", root)
     table = os.path.join(base, "hours")
-    s = transaction_stream(spark, data_dir, ["customer_id", "amount", "channel", "is_fraud"], watermark)
+    s = transaction_stream(spark, data_dir, ["customer_id", "amount", "channel", "is_fraud"], base, watermark)
     agg = s.groupBy("customer_id", F.window("transaction_date", "1 hour").alias("w")).agg(
         F.count("*").alias("txn_count"), F.sum(F.abs("amount")).cast("decimal(38,2)").alias("volume"),
         F.collect_set("channel").alias("channels"), C.count_when(F.col("is_fraud")).alias("fraud_count"))
@@ -150,7 +194,7 @@ def stream_customer_activity(spark: SparkSession, data_dir: str, root: str | Non
                       F.array_join(F.array_sort("channels"), ", ").alias("channels_used"), "fraud_count",
                       F.date_format(F.col("w.start"), "yyyy-MM").alias("hour_month"))
     _run(rows.writeStream.outputMode("update").foreachBatch(
-        _upserter(table, ["customer_id", "hour_start"], "hour_month")), os.path.join(base, "checkpoint"))
+        _upserter(table, ["customer_id", "hour_start"], "hour_month")), _progress(base, watermark))
     schema = ("customer_id bigint, hour_start timestamp_ntz, txn_count bigint, volume decimal(38,2), "
               "channels_used string, fraud_count bigint")
     t = _stored(spark, table, schema)
@@ -170,7 +214,7 @@ def stream_system_health(spark: SparkSession, data_dir: str, root: str | None =
     """
     base = job_root(spark, data_dir, "system_health", root)
     table = os.path.join(base, "buckets")
-    s = transaction_stream(spark, data_dir, ["processing_time_ms", "decline_reason", "fraud_score"], watermark)
+    s = transaction_stream(spark, data_dir, ["processing_time_ms", "decline_reason", "fraud_score"], base, watermark)
     agg = s.groupBy(F.window("transaction_date", "5 minutes").alias("w"),
                     F.col("processing_time_ms").alias("v")).agg(
         F.count("*").alias("n"), C.count_when(F.col("decline_reason").isNull()).alias("ok"),
@@ -178,7 +222,7 @@ def stream_system_health(spark: SparkSession, data_dir: str, root: str | None =
     rows = agg.select(F.col("w.start").alias("bucket"), "v", "n", "ok", "hr",
                       F.date_format(F.col("w.start"), "yyyy-MM").alias("bucket_month"))
     _run(rows.writeStream.outputMode("update").foreachBatch(_upserter(table, ["bucket", "v"], "bucket_month")),
-         os.path.join(base, "checkpoint"))
+         _progress(base, watermark))
     h = _stored(spark, table, "bucket timestamp_ntz, v int, n bigint, ok bigint, hr bigint, bucket_month string")
     return health_windows(h)
 
@@ -215,13 +259,13 @@ def stream_trending_merchants(spark: SparkSession, data_dir: str, root: str | No
     """Hourly counts per merchant against the same merchant's previous hour."""
     base = job_root(spark, data_dir, "trending_merchants", root)
     table = os.path.join(base, "hours")
-    s = transaction_stream(spark, data_dir, ["merchant_id", "amount"], watermark)
+    s = transaction_stream(spark, data_dir, ["merchant_id", "amount"], base, watermark)
     agg = s.groupBy("merchant_id", F.window("transaction_date", "1 hour").alias("w")).agg(
         F.count("*").alias("txn_count"), F.sum(F.abs("amount")).cast("decimal(38,2)").alias("volume"))
     rows = agg.select("merchant_id", F.col("w.start").alias("hour_start"), "txn_count", "volume",
                       F.date_format(F.col("w.start"), "yyyy-MM").alias("hour_month"))
     _run(rows.writeStream.outputMode("update").foreachBatch(
-        _upserter(table, ["merchant_id", "hour_start"], "hour_month")), os.path.join(base, "checkpoint"))
+        _upserter(table, ["merchant_id", "hour_start"], "hour_month")), _progress(base, watermark))
     t = _stored(spark, table, "merchant_id bigint, hour_start timestamp_ntz, txn_count bigint, volume decimal(38,2)")
     prev = t.select("merchant_id", (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"),
                     F.col("txn_count").alias("prev_hour_count"))
