@@ -4,9 +4,10 @@ Texts that use a word of licence language are searched as one run of words, so
 line breaks and comment marks do not matter.  Short runs of words shared with a
 template show where it may stand: a place is passed over only if more words must
 have changed there than allowed.  Each place is compressed with zstandard on its
-own and with the template as a raw dictionary.  Where that saves bytes, a
-word-by-word comparison confirms the notice and tells which words are missing or
-added.  Of notices that overlap, the one that explains most words is kept.
+own and with the template as a raw dictionary, and the saved bytes rank the
+templates.  A word-by-word comparison confirms a notice and tells which words are
+missing or added.  Of notices that overlap, the one that saves most bytes is kept;
+if they save the same, the one whose wording differs least.
 """
 
 from __future__ import annotations
@@ -133,14 +134,14 @@ class NoticeMatcher:
             block = " ".join(words[low + first : low + last]).encode()
             saved = len(self.plain.compress(block)) - len(t.compressor.compress(block))
             if saved > 0:
-                found.append((changed + len(missing) - len(t.words), -saved, t.name, low + first, low + last, missing, added))
+                found.append((-saved, changed, t.name, low + first, low + last, missing, added))
                 done = max(done, (kind, low + last - t.limit))
         kept = []
         for notice in sorted(found):
             if all(notice[4] <= other[3] or other[4] <= notice[3] for other in kept):
                 kept.append(notice)
         return [(at[first][0], at[last - 1][1], name, -saved, missing, added)
-                for _, saved, name, first, last, missing, added in sorted(kept, key=lambda notice: notice[3])]
+                for saved, _, name, first, last, missing, added in sorted(kept, key=lambda notice: notice[3])]
 
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, id_column: str = "doc_id",
