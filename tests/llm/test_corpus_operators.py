@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import collections
+import json
 import textwrap
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -221,6 +223,30 @@ def test_counts_follow_edits(spark):
     assert got[1]["encoded_chars"] < len(text) / 2 and got[2]["edited_tokens"] == 0
 
 
+def test_stored_leaves_serve_later_edits(spark):
+    tokenizer = Tokenizer.from_file(tokens.default_tokenizer())
+    edit = "array<struct<start:int,removed:int,inserted:string>>"
+    wanted = {1: _text(6, 900), 2: "", 3: "short", 4: _text(7, 300)}
+    table = token_counts.count_leaves(spark.createDataFrame(list(wanted.items()), "doc_id long, text string"))
+    # Each turn continues from the texts and leaves that the one before returned; the second inserts a long text.
+    for edits in ([(400, 30, "x y"), (10, 0, "in")], [(5, 2, _text(8, 500))], [(2000, 9, ""), (0, 1, None)]):
+        rows = {r["doc_id"]: r for r in token_counts.recount_tokens(
+            table.withColumn("edits", F.from_json(F.lit(json.dumps([dict(zip(("start", "removed", "inserted"), e)) for e in edits])), edit)),
+            leaves_column="leaves", keep_texts=True).collect()}
+        for i in wanted:
+            for start, removed, inserted in edits:
+                wanted[i] = wanted[i][:start] + (inserted or "") + wanted[i][start + removed :]
+            assert rows[i]["text"] == wanted[i]
+            assert rows[i]["edited_tokens"] == sum(x["tokens"] for x in rows[i]["leaves"]) == len(
+                tokenizer.encode(wanted[i], add_special_tokens=False).ids)
+        table = spark.createDataFrame([(i, r["text"], r["leaves"]) for i, r in rows.items()], table.schema)
+    assert rows[1]["encoded_chars"] < 2000 < len(wanted[1])
+    # Leaves that belong to another text are not used.
+    other = table.withColumn("text", F.lit("two words")).withColumn("edits", F.lit(None).cast(edit))
+    assert {r["n_tokens"] for r in token_counts.recount_tokens(other, leaves_column="leaves").collect()} == {
+        len(tokenizer.encode("two words", add_special_tokens=False).ids)}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_duplicates.near_duplicates(empty).count() == packing.pack_documents(empty).count() == 0
