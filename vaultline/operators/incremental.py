@@ -21,7 +21,7 @@ from vaultline.functions import columns as C
 from vaultline.plans import common
 from vaultline.session import dataset_root
 from vaultline.sources.raw import RawTables
-from vaultline.sources.stored import file_exists, folders, located, mark, table_exists
+from vaultline.sources.stored import file_exists, folders, located, mark, read_table, table_exists
 
 
 EMPTIED = "_EMPTIED"
@@ -148,13 +148,17 @@ def account_snapshot(src: RawTables, as_of) -> DataFrame:
         F.count("*").alias("txn_count"), F.sum("amount").cast("decimal(18,2)").alias("net_amount"),
         C.count_when(F.col("amount") < 0).alias("debit_count"),
         C.count_when(F.col("amount") >= 0).alias("credit_count"))
-    a = common.accounts(src).select("account_id", "current_balance", "available_balance", "account_status")
+    status = F.col("account_status")
+    counters = {"active_count": status == "Active", "closed_count": F.col("close_date").isNotNull(), "dormant_count": status == "Dormant",
+                "past_due_count": common.past_due(as_of), "near_limit_count": common.utilization_pct() > 90}
+    a = common.accounts(src).select("account_id", "current_balance", "available_balance", "account_status",
+                                    *[C.flag(x).cast("int").alias(name) for name, x in counters.items()])
     j = a.join(per, "account_id", "left")
     return j.select("account_id", day.alias("snapshot_date"), "current_balance", "available_balance",
                     "account_status", F.coalesce("txn_count", F.lit(0)).cast("bigint").alias("txn_count"),
                     F.coalesce("net_amount", F.lit(0).cast("decimal(18,2)")).alias("net_amount"),
                     F.coalesce("debit_count", F.lit(0)).cast("bigint").alias("debit_count"),
-                    F.coalesce("credit_count", F.lit(0)).cast("bigint").alias("credit_count"))
+                    F.coalesce("credit_count", F.lit(0)).cast("bigint").alias("credit_count"), *counters)
 
 
 def append_snapshot(spark: SparkSession, snapshot: DataFrame, path: str, snapshot_date) -> bool:
@@ -179,6 +183,21 @@ def daily_account_snapshot(spark: SparkSession, data_dir: str, as_of=None, wareh
                          "txn_count", "net_amount", "debit_count", "credit_count")
 
 
+def account_status_history(spark: SparkSession, data_dir: str, as_of=None, warehouse_dir: str | None = None) -> DataFrame:
+    """The whole portfolio on each stored snapshot day: accounts by status, balance and that day's transactions.
+
+    Today's snapshot is appended first if it is due.  Status counters are NULL for
+    days stored before snapshots had them.
+    """
+    daily_account_snapshot(spark, data_dir, as_of, warehouse_dir)
+    stored = read_table(spark, dataset_root(spark, data_dir, warehouse_dir) + "/gold/fact_account_daily_snapshot")
+    return stored.groupBy("snapshot_date").agg(
+        F.count("*").alias("account_count"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("active_count", "closed_count", "dormant_count", "past_due_count", "near_limit_count")],
+        F.sum("current_balance").cast("decimal(38,2)").alias("total_balance"), F.sum("txn_count").cast("bigint").alias("txn_count"),
+        F.sum("net_amount").cast("decimal(38,2)").alias("net_amount"))
+
+
 def customer_month_rows(txns: DataFrame) -> DataFrame:
     """Per customer and calendar month: activity, fraud and merchant diversity."""
     a = F.abs("amount")

@@ -163,6 +163,22 @@ def stream_transaction_monitor(spark: SparkSession, data_dir: str, root: str | N
     return _stored(spark, table, schema).select(*cols)
 
 
+def stream_monitor_day_change(spark: SparkSession, data_dir: str, root: str | None = None,
+                              watermark: str | None = None) -> DataFrame:
+    """Each monitored 15-minute window with its fraud and decline rates, against the same window a day before.
+
+    Both are read from the stored windows.  ``change_pct`` is NULL where the day
+    before had no transaction.
+    """
+    w = stream_transaction_monitor(spark, data_dir, root, watermark)
+    before = w.select((F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_start"),
+                      F.col("txn_count").alias("day_before_count"), F.col("volume").alias("day_before_volume"))
+    j = w.join(before, "window_start", "left").fillna(0, ["day_before_count", "day_before_volume"])
+    return j.select("window_start", "txn_count", "volume", C.pct("fraud_count", "txn_count").alias("fraud_rate_pct"),
+                    C.pct("declined_count", "txn_count").alias("declined_rate_pct"), "day_before_count", "day_before_volume",
+                    C.pct(F.col("txn_count") - F.col("day_before_count"), "day_before_count").alias("change_pct"))
+
+
 def stream_fraud_alerts(spark: SparkSession, data_dir: str, root: str | None = None,
                         watermark: str | None = None) -> DataFrame:
     """A prioritised alert for every risky transaction as it arrives, each transaction once."""
