@@ -202,6 +202,24 @@ def test_jobs_on_a_registered_fact_equal_jobs_on_raw_rows(spark, sf001, tmp_path
         register_transaction_fact(spark, sf001, None)
 
 
+def test_columns_that_the_fact_leaves_out_come_from_the_delivered_rows(spark, tmp_path):
+    from vaultline.plans import portfolio, warehouse
+    from vaultline.session import register_transaction_fact
+
+    src, wh = str(tmp_path / "src"), str(tmp_path / "wh")
+    rows = _txn(spark, [(i, 7, dt.datetime(2025, 6, i), None) for i in (1, 2, 2, 3)])
+    rows = rows.withColumn("device_id", F.when(F.col("transaction_id") < 3, "a").otherwise("b"))
+    rows.write.parquet(os.path.join(src, "bank_transactions.parquet"))
+    silver = warehouse.CLEANERS["bank_transactions"](rows, None)
+    warehouse.write_table(warehouse.FT.fact_transactions(silver, None), wh)
+    register_transaction_fact(spark, src, wh)
+    try:
+        got = portfolio.transaction_risk_features(spark, src).orderBy("transaction_id").collect()
+    finally:
+        register_transaction_fact(spark, src, None)
+    assert [(r["transaction_id"], r["new_device"]) for r in got] == [(1, True), (2, False), (3, True)]
+
+
 def test_streams_with_a_watermark_handle_empty_batches(spark, data_root, tmp_path):
     src = os.path.join(data_root, "sf0.001")
     for job in (streams.stream_transaction_monitor, streams.stream_customer_activity, streams.stream_system_health,
