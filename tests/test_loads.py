@@ -102,6 +102,24 @@ def test_quality_rules_find_planted_violations(spark, planted, tmp_path):
     assert kept.where(F.col("channel") == "Fax").count() == 2
 
 
+def test_violating_rows_are_found_without_shuffling_the_table(spark, planted, capsys):
+    from vaultline.sources.raw import RawTables
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the keys were too large for an automatic choice
+    try:
+        rules = quality.RuleSet(RawTables(spark, planted), quality.QUALITY_RULES)
+        for rule, kept in ((("customers", "customer_id", "unique", None), 2),
+                           (("bank_transactions", "account_id", "relationships", ("accounts", "account_id")), 2)):
+            rows = rules.violations(*rule)
+            capsys.readouterr()
+            rows.explain()
+            assert "BroadcastHashJoin" in capsys.readouterr().out
+            assert rows.count() >= kept
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def _batch_windows(spark, data_dir):
     from vaultline.plans import common
     from vaultline.sources.raw import RawTables

@@ -21,6 +21,20 @@ from vaultline.sources.raw import RawTables
 from vaultline.sources.stored import read_table, table_exists, write_table
 
 
+# Distinct keys that are few enough to be sent to every task: some 50 MB as a hash table.
+FEW_KEYS = 1_000_000
+
+
+def sent_if_few(keys: DataFrame) -> DataFrame:
+    """Distinct keys for a join; few ones, counted first, go to every task, so the other side is not shuffled."""
+    return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
+
+
+def rows_with_keys(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Whole rows of ``df`` that hold one of the distinct ``keys``."""
+    return df.join(sent_if_few(keys), keys.columns, "left_semi")
+
+
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
 
@@ -36,7 +50,7 @@ def duplicated_keys(df: DataFrame, *cols: str) -> DataFrame:
 
 def check_unique(df: DataFrame, *cols: str) -> DataFrame:
     """Rows whose non-NULL key occurs more than once."""
-    return df.join(duplicated_keys(df, *cols).select(*cols), list(cols), "left_semi")
+    return rows_with_keys(df, duplicated_keys(df, *cols).select(*cols))
 
 
 def check_accepted_values(df: DataFrame, col: str, values: list) -> DataFrame:
@@ -50,25 +64,19 @@ def orphan_keys(child: DataFrame, col: str, parent: DataFrame, key: str) -> Data
     return keys.join(parent.select(F.col(key).alias(col)).where(F.col(col).isNotNull()), col, "left_anti")
 
 
-# Distinct child keys that are few enough to be sent to every task: some 50 MB as a hash table.
-FEW_KEYS = 1_000_000
-
-
 def orphans_of_large_parent(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
     """``orphan_keys`` for a parent that is much larger than the child.
 
     The child's keys, counted first, filter the scan of the parent, so the parent is not shuffled as long as they are few.
     """
     keys = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("rows"))
-    wanted = keys.select(F.col(col).alias(key))
-    wanted = F.broadcast(wanted) if wanted.count() <= FEW_KEYS else wanted
-    found = parent.select(key).join(wanted, key, "left_semi").distinct()
+    found = rows_with_keys(parent.select(key), keys.select(F.col(col).alias(key))).distinct()
     return keys.join(found.withColumnRenamed(key, col), col, "left_anti")
 
 
 def check_relationships(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-NULL foreign key has no parent row."""
-    return child.join(orphan_keys(child, col, parent, key).select(col), col, "left_semi")
+    return rows_with_keys(child, orphan_keys(child, col, parent, key).select(col))
 
 
 def check_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
@@ -165,7 +173,7 @@ class RuleSet:
         if test == "unique":
             return check_unique(df, col)
         if test == "relationships":
-            return df.join(self._orphans(table, col, arg).select(col), col, "left_semi")
+            return rows_with_keys(df, self._orphans(table, col, arg).select(col))
         if test == "recency":
             return check_recency(self.parent(table), col, arg, self.as_of)
         raise ValueError(f"unknown test {test}")
