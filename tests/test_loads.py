@@ -120,6 +120,18 @@ def test_violating_rows_are_found_without_shuffling_the_table(spark, planted, ca
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_large_inputs_get_more_tasks_and_settings_return(spark):
+    from vaultline.session import TASK_ROWS, shuffles_sized_for
+
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    before = [spark.conf.get(n) for n in names]
+    for rows, tasks in ((0, before[0]), (100 * TASK_ROWS + 1, "101")):
+        with pytest.raises(KeyError), shuffles_sized_for(spark, rows):
+            assert spark.conf.get(names[0]) == tasks
+            raise KeyError
+        assert [spark.conf.get(n) for n in names] == before
+
+
 def _batch_windows(spark, data_dir):
     from vaultline.plans import common
     from vaultline.sources.raw import RawTables

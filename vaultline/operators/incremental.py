@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from vaultline.functions import columns as C
 from vaultline.plans import common
-from vaultline.session import dataset_root
+from vaultline.session import dataset_root, shuffles_sized_for
 from vaultline.sources.raw import RawTables
 from vaultline.sources.stored import file_exists, folders, located, mark, read_table, table_exists
 
@@ -241,10 +241,13 @@ def monthly_customer_summary(spark: SparkSession, data_dir: str, as_of=None, war
     if first is not None:
         # Months are compared on the transaction date, so the filter reaches the scan.
         cond = cond & (F.col("transaction_date") >= F.expr(f"TIMESTAMP_NTZ '{first}-01 00:00:00'"))
-    t = common.transactions(RawTables(spark, data_dir), ["customer_id", "transaction_date", "amount", "is_fraud",
-                                                          "merchant_id", "merchant_category", "is_international"], cond)
-    rows = customer_month_rows(t).withColumn("complete_to", complete_to(as_of))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month")
-     .parquet(path))
+    src = RawTables(spark, data_dir)
+    t = common.transactions(src, ["customer_id", "transaction_date", "amount", "is_fraud", "merchant_id", "merchant_category",
+                                  "is_international"], cond)
+    # Dealt by month, with large months split, so that the many tasks do not each write a file per month.
+    rows = customer_month_rows(t).withColumn("complete_to", complete_to(as_of)).hint("rebalance", F.col("year_month"))
+    with shuffles_sized_for(spark, src.bank_transactions.count()):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month")
+         .parquet(path))
     # A month without transactions up to as_of got no rows; what a later run stored for it is left out here.
     return spark.read.parquet(path).where(wanted & (F.col("complete_to") == complete_to(as_of))).select(*SUMMARY_COLUMNS)
