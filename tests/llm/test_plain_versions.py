@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vaultline.llm import language_model, mixing, packing, quality, toxicity, url_filter
 
@@ -121,3 +122,11 @@ def test_base_scores_of_odd_texts_equal_plain_ones(spark):
             assert got[i]["base_score"] == pytest.approx(sum(math.log10((model_counts[w] + 1) / (n + v + 1)) for w in own))
             assert (got[i]["n_tokens"], got[i]["n_known"]) == (len(own), sum(model_counts[w] > 0 for w in own))
             assert math.isfinite(got[i]["score"]) and got[i]["score"] <= 0
+
+
+def test_each_shard_of_the_language_model_has_its_own_task(spark):
+    from vaultline.llm.language_model import _one_task_each
+
+    rows = spark.range(3000).select((F.col("id") % 16).cast("int").alias("shard"))
+    tasks = _one_task_each(rows, 16).select("shard", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({r["task"] for r in tasks}) == 16

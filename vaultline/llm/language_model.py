@@ -116,6 +116,11 @@ def discounts(once: int, twice: int, thrice: int, four: int) -> tuple[float, flo
     return tuple(float(np.clip(d, 0.1, k)) for k, d in enumerate(found, 1))
 
 
+def _one_task_each(rows: DataFrame, shards: int) -> DataFrame:
+    """Give each shard a task of its own; hashing so few numbers would put several on one task and none on others."""
+    return rows.repartitionById(shards, F.col("shard"))
+
+
 def train_language_model(texts: DataFrame, text_column: str = "text", shards: int | None = None) -> LanguageModel:
     """Count the words and pairs of all rows of ``texts``; NULL counts as an empty text.
 
@@ -157,7 +162,7 @@ def train_language_model(texts: DataFrame, text_column: str = "text", shards: in
 
     counts = texts.select(F.col(text_column).cast("string").alias("text")).mapInArrow(
         counted, "size int, key long, n long").withColumn("shard", F.pmod("key", F.lit(shards)).cast("int"))
-    summed = counts.repartition(shards, "shard").groupBy("shard", "size", "key").agg(F.sum("n").alias("n"))
+    summed = _one_task_each(counts, shards).groupBy("shard", "size", "key").agg(F.sum("n").alias("n"))
     schema = "kind int, word long, " + ", ".join(f"{c} long" for c in WORD_COLUMNS)
     partial = summed.sortWithinPartitions("shard", "size", "key").mapInArrow(stored, schema)
     about = partial.groupBy("kind", "word").agg(*(F.sum(c).alias(c) for c in WORD_COLUMNS))
@@ -175,7 +180,7 @@ def train_language_model(texts: DataFrame, text_column: str = "text", shards: in
             times = np.bincount(np.minimum(run.column("preceding").to_numpy(), 5), minlength=6)
             yield _word_rows(None, **{c: [v] for c, v in zip(WORD_COLUMNS, times[1:])}, kind=3)
 
-    totals = about.repartition(shards, "shard").sortWithinPartitions("shard", "word").mapInArrow(finished, schema)
+    totals = _one_task_each(about, shards).sortWithinPartitions("shard", "word").mapInArrow(finished, schema)
     sums_of = {r["kind"]: [r[c] for c in WORD_COLUMNS] for r in totals.groupBy("kind").agg(
         *(F.sum(c).alias(c) for c in WORD_COLUMNS)).collect()}
     tokens, vocabulary, *_ = sums_of.get(1, [0] * 5)
