@@ -63,6 +63,13 @@ def test_word_encoder_agrees_on_odd_words():
         assert ids.tolist() == encoder.tokenizer.encode(t, add_special_tokens=False).ids
 
 
+def test_sets_are_compared_without_keeping_the_texts(docs):
+    source = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    links = near_duplicates._verified_links(source, near_duplicates._described(source, 3), 3, 90)
+    plan = links._jdf.queryExecution().analyzed().toString()
+    assert "set_key" in plan and "text#" not in plan
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicates.near_duplicates(docs, 3, 90).collect()}
     sets = {i: {tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))} if (w := t.lower().split()) else set()

@@ -301,7 +301,8 @@ def _verified_links(docs: DataFrame, described: DataFrame, size: int, percent: i
 
     chosen = wanted.join(left.select("set_key").distinct(), "set_key").select("set_key", "wanted_row")
     sets = docs.join(chosen, F.col("row_key") == F.col("wanted_row")).select("set_key", "text").mapInArrow(
-        listed, "set_key long, elements binary")
+        listed, "set_key long, elements binary").checkpoint()
+    release_shuffles(docs.sparkSession)  # the texts are not needed any more, and a set may go to many meetings
 
     def compared(table: pa.Table) -> pa.RecordBatch:
         keys = table.column("set_key").to_numpy()
