@@ -43,6 +43,33 @@ def test_upsert_recovers_from_a_stop_during_the_swap(spark, tmp_path, monkeypatc
     assert _rows(spark, path) == [(1, "a"), (2, "B"), (3, "c"), (4, "D"), (5, "e")]
 
 
+def test_new_keys_leave_the_files_of_large_partitions_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "SMALL_FILE_BYTES", 1, raising=False)
+    path, schema = str(tmp_path / "t"), "id long, value string, month string"
+    files = lambda: {f for f in os.listdir(os.path.join(path, "month=m%3A1")) if f.endswith(".parquet")}
+    merge = lambda *rows: incremental.upsert_by_key(spark, spark.createDataFrame(rows, schema), path, "id", "month", keys_move=True)
+    merge((1, "a", "m:1"), (2, "b", "m2"), (3, "c", None))
+    first = files()
+    merge((4, "d", "m:1"), (2, "B", "m2"), (5, "e", None), (6, "f", "m3"))
+    assert first < files()
+    # A stop during the swap, after one file was moved: the next run moves the rest.
+    located, moved = incremental.located, []
+
+    def stopping(spark, where):
+        if where.startswith(path + "/month=") and where.endswith(".parquet"):
+            moved.append(where)
+            if len(moved) == 2:
+                raise RuntimeError("stopped")
+        return located(spark, where)
+
+    monkeypatch.setattr(incremental, "located", stopping)
+    with pytest.raises(RuntimeError):
+        merge((7, "g", "m:1"), (8, "h", "m2"))
+    monkeypatch.setattr(incremental, "located", located)
+    merge((3, "C", "m:1"))
+    assert _rows(spark, path) == [(1, "a"), (2, "B"), (3, "C"), (4, "d"), (5, "e"), (6, "f"), (7, "g"), (8, "h")]
+
+
 def test_a_read_error_is_not_taken_for_an_empty_table(spark, tmp_path):
     path = tmp_path / "t"
     path.mkdir()

@@ -1,9 +1,10 @@
 """Incremental loads on plain Parquet: keyed upserts, a once-a-day snapshot
 and a monthly summary that refreshes only its newest months.
 
-Parquet has no MERGE, so an upsert rewrites only the partitions a batch
-touches or whose rows it replaces: these partitions plus the batch are staged in a new folder
-beside the table, then swapped in with dynamic partition overwrite.  A stop
+Parquet has no MERGE, so an upsert rewrites only the partitions whose rows a batch
+replaces, and small ones that it touches: these, with the batch's rows, are staged in a new
+folder beside the table, then swapped in with dynamic partition overwrite.  Large partitions that only gain
+rows get them as new files, which are staged too and then moved, so a load does not cost more as the table grows.  A stop
 before the staged copy is complete leaves the table as it was; after a stop
 during the swap, the next upsert repeats the swap from the staged copy.
 Replaying a batch gives the same table, so a job that stops after any batch
@@ -24,16 +25,32 @@ from vaultline.sources.raw import RawTables
 from vaultline.sources.stored import file_exists, folders, located, mark, read_table, table_exists
 
 
-EMPTIED = "_EMPTIED"
+EMPTIED, ADDED = "_EMPTIED", "_ADDED"
+# A partition whose files are smaller on average is rewritten when it gains rows, so that small files do not pile up.
+SMALL_FILE_BYTES = 512 << 10
 
 
 def _swap_in(spark: SparkSession, staged: str, path: str, partition_col: str) -> None:
-    """Replace the partitions of the table at ``path`` that the staged copy holds, and those it lists as emptied."""
-    rows = spark.read.parquet(staged)
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
-    for folder in folders(spark, f"{staged}/{EMPTIED}"):
+    """Replace the partitions of the table at ``path`` that the staged copy holds and those it lists as emptied; add its new files.
+
+    Repeating it after a stop is safe: a file that was moved is no longer in the staged copy.
+    """
+    if table_exists(spark, staged):
+        # Where all rows are without a partition value, its type cannot be told from the folders.
+        rows = spark.read.parquet(staged).withColumn(partition_col, F.col(partition_col).cast("string"))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    emptied = folders(spark, f"{staged}/{EMPTIED}")
+    if emptied:
         # A dynamic overwrite leaves partitions alone that get no rows.
-        rows.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+        nothing = spark.createDataFrame([], spark.read.parquet(path).drop(partition_col).schema)
+        for folder in emptied:
+            nothing.write.mode("overwrite").parquet(f"{path}/{folder}")
+    for folder in (f for f in folders(spark, f"{staged}/{ADDED}") if not f.startswith("_")):
+        fs, target = located(spark, f"{path}/{folder}")
+        fs.mkdirs(target)
+        for name in folders(spark, f"{staged}/{ADDED}/{folder}"):
+            if not fs.rename(located(spark, f"{staged}/{ADDED}/{folder}/{name}")[1], located(spark, f"{path}/{folder}/{name}")[1]):
+                raise OSError(f"could not move {name} from {staged} to {path}/{folder}")
 
 
 def _finish_stopped_swap(spark: SparkSession, staging: str, path: str, partition_col: str) -> None:
@@ -55,6 +72,14 @@ def _homes(stored: DataFrame, batch: DataFrame, keys: list[str], partition_col:
     return [r[0] for r in near.join(batch.select(*keys), keys, "left_semi").select(partition_col).distinct().collect()]
 
 
+def _has_large_files(spark: SparkSession, path: str) -> bool:
+    if not file_exists(spark, path):
+        return False
+    fs, folder = located(spark, path)
+    held = fs.getContentSummary(folder)
+    return held.getLength() >= SMALL_FILE_BYTES * max(1, held.getFileCount())
+
+
 def _within(col: str, values: list) -> Column:
     same = F.col(col).isin([v for v in values if v is not None])
     return same | F.col(col).isNull() if None in values else same
@@ -64,9 +89,9 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | l
                   keys_move: bool = False) -> None:
     """Merge ``batch`` into the table at ``path``: a new key is inserted, a known key replaced.
 
-    Only partitions that receive or lose rows are rewritten.  Set ``keys_move`` if a key can
-    come back with another partition, such as a transaction whose date is corrected: it is
-    then looked for in all partitions.  Without it, a key's partition must follow from the key.
+    Only partitions that receive or lose rows change; large ones that only receive rows get
+    new files and are not rewritten.  Set ``keys_move`` if a key can come back with another
+    partition, such as a transaction whose date is corrected: it is then looked for in all partitions.  Without it, a key's partition must follow from the key.
     Rows are written in ranges of (partition column, key): a large partition is
     spread over several tasks, and small ones share a task.
     """
@@ -84,17 +109,30 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | l
             batch.repartitionByRange(partition_col, *keys).write.mode("overwrite").partitionBy(partition_col).parquet(path)
             return
         stored = spark.read.parquet(path)
-        left = [v for v in _homes(stored, batch, keys, partition_col) if v not in touched] if keys_move else []
-        existing = stored.where(_within(partition_col, touched + left))
-        merged = existing.join(batch.select(*keys), keys, "left_anti").unionByName(batch, allowMissingColumns=True)
+        named = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+        folder = lambda value: named(partition_col, None if value is None else str(value))
+        homes = _homes(stored if keys_move else stored.where(_within(partition_col, touched)), batch, keys, partition_col)
+        left = [v for v in homes if v not in touched] if keys_move else []
+        # Files of other columns or types are not mixed within a partition.
+        alike = {f.name: f.dataType for f in stored.schema} == {f.name: f.dataType for f in batch.schema}
+        added = [v for v in touched if alike and v not in homes and _has_large_files(spark, f"{path}/{folder(v)}")]
+        changed = [v for v in touched if v not in added]
         staged = f"{staging}/{uuid.uuid4().hex}"
-        merged.repartitionByRange(partition_col, *keys).write.partitionBy(partition_col).parquet(staged)
+        if added:
+            (batch.where(_within(partition_col, added)).repartitionByRange(partition_col, *keys)
+             .write.partitionBy(partition_col).parquet(f"{staged}/{ADDED}"))
+        if changed or left:
+            existing = stored.where(_within(partition_col, changed + left))
+            merged = existing.join(batch.select(*keys), keys, "left_anti").unionByName(
+                batch.where(_within(partition_col, changed)), allowMissingColumns=True)
+            merged.repartitionByRange(partition_col, *keys).write.partitionBy(partition_col).parquet(staged, mode="append")
         if left:
-            kept = {r[0] for r in spark.read.parquet(staged).where(_within(partition_col, left)).select(partition_col).distinct().collect()}
-            named = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+            kept = set()
+            if table_exists(spark, staged):
+                kept = {r[0] for r in spark.read.parquet(staged).where(_within(partition_col, left)).select(partition_col).distinct().collect()}
             for value in left:
                 if value not in kept:
-                    mark(spark, f"{staged}/{EMPTIED}/{named(partition_col, None if value is None else str(value))}")
+                    mark(spark, f"{staged}/{EMPTIED}/{folder(value)}")
         mark(spark, f"{staged}/_STAGED")
         _swap_in(spark, staged, path, partition_col)
         # The marker goes first, so a copy that is only partly removed is never swapped in again.
