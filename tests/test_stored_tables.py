@@ -70,6 +70,47 @@ def test_new_keys_leave_the_files_of_large_partitions_alone(spark, tmp_path, mon
     assert _rows(spark, path) == [(1, "a"), (2, "B"), (3, "C"), (4, "d"), (5, "e"), (6, "f"), (7, "g"), (8, "h")]
 
 
+def test_rows_of_a_new_partition_are_written_once(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "t"), "id long, value string, month string"
+    merge = lambda *rows: incremental.upsert_by_key(spark, spark.createDataFrame(rows, schema), path, "id", "month", keys_move=True)
+    merge((1, "a", "m1"), (2, "b", None))
+    staged, swap = [], incremental._swap_in
+
+    def seen(spark, copy, *rest):
+        staged.append((stored.table_exists(spark, copy), stored.folders(spark, f"{copy}/{incremental.ADDED}")))
+        swap(spark, copy, *rest)
+
+    monkeypatch.setattr(incremental, "_swap_in", seen)
+    merge((3, "c", "m2"), (3, "c", "m2"), (4, None, "m:3"))
+    # Nothing is staged to be read and written again: the new files are moved to where they belong.
+    assert staged == [(False, ["_SUCCESS", "month=m%3A3", "month=m2"])]
+    assert _rows(spark, path) == [(1, "a"), (2, "b"), (3, "c"), (4, None)]
+    # A small partition that is stored already is rewritten, so that small files do not pile up.
+    merge((5, "e", "m2"), (6, "f", "m4"))
+    assert staged[1] == (True, ["_SUCCESS", "month=m4"])
+    assert _rows(spark, path)[2:] == [(3, "c"), (4, None), (5, "e"), (6, "f")]
+
+
+def test_stored_keys_are_looked_up_near_those_of_the_batch_only(spark, tmp_path, monkeypatch):
+    assert incremental._key_ranges([(90, 99), (None, None), (1, 9), (8, 20)]) == [(1, 9), (8, 20), (90, 99)]
+    assert incremental._key_ranges([(90, 99), (1, 30), (8, 20)], most=2) == [(1, 30), (90, 99)]
+    assert incremental._key_ranges([(None, None)]) == []
+    path, schema = str(tmp_path / "t"), "id long, value string, month string"
+    merge = lambda rows: incremental.upsert_by_key(spark, spark.createDataFrame(rows, schema), path, "id", "month", keys_move=True)
+    merge([(i, "a", f"m{i // 100}") for i in range(1000)])
+    conditions, within = [], incremental._key_ranges
+    monkeypatch.setattr(incremental, "_key_ranges", lambda spans: conditions.append(within(spans)) or within(spans))
+    # An old and a new month, a key from a month that the batch does not hold otherwise, and rows without a key or month.
+    merge([(5, "b", "m0"), (7, "b", "m0"), (1200, "b", "m12"), (450, "b", "m11"), (460, "b", None), (None, "b", "m13")])
+    assert conditions == [[(5, 7), (450, 450), (460, 460), (1200, 1200)]]
+    table = spark.read.parquet(path)
+    assert table.count() == 1002 and table.where("value = 'b'").count() == 6
+    assert table.where("id IS NOT NULL").groupBy("id").count().where("count > 1").count() == 0
+    # Rows without a key match no stored row.
+    merge([(None, "c", "m13")])
+    assert spark.read.parquet(path).where("id IS NULL").count() == 2
+
+
 def test_a_read_error_is_not_taken_for_an_empty_table(spark, tmp_path):
     path = tmp_path / "t"
     path.mkdir()

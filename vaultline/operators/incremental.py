@@ -3,8 +3,8 @@ and a monthly summary that refreshes only its newest months.
 
 Parquet has no MERGE, so an upsert rewrites only the partitions whose rows a batch
 replaces, and small ones that it touches: these, with the batch's rows, are staged in a new
-folder beside the table, then swapped in with dynamic partition overwrite.  Large partitions that only gain
-rows get them as new files, which are staged too and then moved, so a load does not cost more as the table grows.  A stop
+folder beside the table, then swapped in with dynamic partition overwrite.  New partitions, and large ones that only gain
+rows, get them as new files, which are staged too and then moved, so a load does not cost more as the table grows.  A stop
 before the staged copy is complete leaves the table as it was; after a stop
 during the swap, the next upsert repeats the swap from the staged copy.
 Replaying a batch gives the same table, so a job that stops after any batch
@@ -14,6 +14,8 @@ can simply run again.  One writer per table is assumed.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ from vaultline.sources.stored import file_exists, folders, located, mark, read_t
 EMPTIED, ADDED = "_EMPTIED", "_ADDED"
 # A partition whose files are smaller on average is rewritten when it gains rows, so that small files do not pile up.
 SMALL_FILE_BYTES = 512 << 10
+# Stored keys are looked up in so many ranges at most, as each is a condition of the scan.
+MOST_KEY_RANGES = 50
 
 
 def _swap_in(spark: SparkSession, staged: str, path: str, partition_col: str) -> None:
@@ -61,20 +65,29 @@ def _finish_stopped_swap(spark: SparkSession, staging: str, path: str, partition
             mark(spark, f"{copy}/_USED")
 
 
-def _homes(stored: DataFrame, batch: DataFrame, keys: list[str], partition_col: str) -> list:
-    """The partitions in which keys of the batch are stored.
+def _key_ranges(spans: list[tuple], most: int = MOST_KEY_RANGES) -> list[tuple]:
+    """At most ``most`` ranges that hold all keys of ``spans`` (lowest and highest key of each): neighbours share one."""
+    spans = sorted(s for s in spans if s[0] is not None)
+    size = max(1, -(-len(spans) // most))
+    shared = [spans[i:i + size] for i in range(0, len(spans), size)]
+    return [(some[0][0], max(high for _, high in some)) for some in shared]
 
-    Only keys are read, and of these only files whose range of keys meets that of the
-    batch: tables are written in ranges of (partition, key), so a batch of new ids reads next to nothing.
+
+def _homes(stored: DataFrame, batch: DataFrame, keys: list[str], partition_col: str, spans: list[tuple]) -> list:
+    """The partitions in which keys of the batch are stored; ``spans`` are its lowest and highest first key by partition.
+
+    Only keys are read, and of these only files that meet such a span: tables are written in ranges of
+    (partition, key), so a batch of new ids reads next to nothing, also if it holds old and new months.
     """
-    low, high = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
-    near = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high))).select(*keys, partition_col)
+    ranges = [F.col(keys[0]).between(F.lit(low), F.lit(high)) for low, high in _key_ranges(spans)]
+    near = stored.where(reduce(or_, ranges, F.lit(False))).select(*keys, partition_col)
     return [r[0] for r in near.join(batch.select(*keys), keys, "left_semi").select(partition_col).distinct().collect()]
 
 
-def _has_large_files(spark: SparkSession, path: str) -> bool:
+def _takes_new_files(spark: SparkSession, path: str) -> bool:
+    """Whether rows can join the partition at ``path`` as new files: it is not stored yet, or its files are large."""
     if not file_exists(spark, path):
-        return False
+        return True
     fs, folder = located(spark, path)
     held = fs.getContentSummary(folder)
     return held.getLength() >= SMALL_FILE_BYTES * max(1, held.getFileCount())
@@ -89,7 +102,7 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | l
                   keys_move: bool = False) -> None:
     """Merge ``batch`` into the table at ``path``: a new key is inserted, a known key replaced.
 
-    Only partitions that receive or lose rows change; large ones that only receive rows get
+    Only partitions that receive or lose rows change; new ones, and large ones that only receive rows, get
     new files and are not rewritten.  Set ``keys_move`` if a key can come back with another
     partition, such as a transaction whose date is corrected: it is then looked for in all partitions.  Without it, a key's partition must follow from the key.
     Rows are written in ranges of (partition column, key): a large partition is
@@ -101,7 +114,8 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | l
     batch = batch.dropDuplicates(keys).persist()
     try:
         # The partition values a batch touches are few (a handful of months or days).
-        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        spans = {r[0]: (r[1], r[2]) for r in batch.groupBy(partition_col).agg(F.min(keys[0]), F.max(keys[0])).collect()}
+        touched = list(spans)
         if not touched:
             # Streams run empty batches (for example when only the watermark moves): nothing to merge.
             return
@@ -111,11 +125,12 @@ def upsert_by_key(spark: SparkSession, batch: DataFrame, path: str, key: str | l
         stored = spark.read.parquet(path)
         named = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
         folder = lambda value: named(partition_col, None if value is None else str(value))
-        homes = _homes(stored if keys_move else stored.where(_within(partition_col, touched)), batch, keys, partition_col)
+        homes = _homes(stored if keys_move else stored.where(_within(partition_col, touched)), batch, keys, partition_col,
+                       list(spans.values()))
         left = [v for v in homes if v not in touched] if keys_move else []
         # Files of other columns or types are not mixed within a partition.
         alike = {f.name: f.dataType for f in stored.schema} == {f.name: f.dataType for f in batch.schema}
-        added = [v for v in touched if alike and v not in homes and _has_large_files(spark, f"{path}/{folder(v)}")]
+        added = [v for v in touched if alike and v not in homes and _takes_new_files(spark, f"{path}/{folder(v)}")]
         changed = [v for v in touched if v not in added]
         staged = f"{staging}/{uuid.uuid4().hex}"
         if added:
