@@ -129,6 +129,23 @@ def _tables(spark, folder, **rows):
         spark.createDataFrame(full, schema).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
 
 
+def test_transactions_are_dealt_by_month_before_keys_are_hashed(spark, tmp_path):
+    data, root = str(tmp_path / "d"), str(tmp_path / "w")
+    row = {"transaction_id": 1, "account_id": 7, "transaction_date": dt.datetime(2025, 6, 28, 22, 5), "channel": "ATM"}
+    _tables(spark, data, bank_transactions=[row, row, row | {"channel": None}, row | {"transaction_id": 2, "transaction_date": None},
+                                            row | {"transaction_id": 3, "transaction_date": dt.datetime(2025, 5, 1)}, {"transaction_id": 4}])
+    plan = warehouse.fact_frames(spark, data)["fact_transactions"]._jdf.queryExecution().executedPlan().toString()
+    hashed, shuffled = plan.split("Exchange rangepartitioning(year_month")
+    assert "md5(" in hashed and "md5(" not in shuffled
+    counts = {r["fact_name"]: r["row_count"] for r in warehouse.build_fact_tables(spark, data, warehouse_dir=root).collect()}
+    assert counts.pop("fact_transactions") == 4 and set(counts.values()) == {0}
+    # Copies are stored once; rows that share an id only, or have no date, are kept.
+    fact = stored.read_table(spark, f"{root}/gold/fact_transactions")
+    assert sorted((r["transaction_id"], str(r["year_month"]), str(r["channel"])) for r in fact.collect()) == [
+        (1, "2025-06", "ATM"), (1, "2025-06", "None"), (2, "None", "ATM"), (3, "2025-05", "ATM")]
+    assert fact.where("transaction_key = md5(string(transaction_id))").count() == 4
+
+
 def test_new_columns_and_appended_batches_reach_silver(spark, tmp_path):
     data, root = str(tmp_path / "d"), str(tmp_path / "w")
     _tables(spark, data, products=[{"product_id": 1, "product_name": "Basic"}])

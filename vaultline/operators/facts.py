Add hashed keys after the last shuffle of the transaction fact (build_fact_tables)

Symptom: Building the facts shuffled several times the data that it read.
Evidence: Five hashed keys a row were added before the rows were dealt by month, so the second shuffle carried 267 MB where the rows themselves take 117 MB; the keys were also computed twice, as dealing rows in ranges samples them first.
Fix: Distinct transactions are dealt and sorted by month first, and keys and flags are added on the way into the files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 756 -> 623 s, shuffle 4.03 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2820 -> 2213 s, shuffle 24.51 -> 14.79 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 797 -> 659 s, shuffle 3.93 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -3,7 +3,7 @@
 Foreign keys are hashed from natural ids (the same hash as the dimension
 keys), never looked up, so no fact needs a join and facts keep rows whose
 parent is missing.  Only the transaction fact shuffles: copies of a
-transaction are dropped there.
+transaction are dropped there, and rows are dealt by month.
 """
 
 from __future__ import annotations
@@ -27,15 +27,18 @@ def fact_transactions(silver_txns: DataFrame, as_of) -> DataFrame:
     """One row per distinct transaction id, with keys, measures and flags.
 
     Copies of a transaction are identical rows, so the fact's columns are made
-    distinct (a hash aggregate); hashed keys and flags are added after that shuffle.
+    distinct (a hash aggregate).  Rows come in ranges of (month, transaction id) and in order of
+    month, as the fact is stored: a large month is spread over several tasks, and small ones share a task.
+    Hashed keys and flags would double the size of a row, so they are added after the last shuffle and sort.
     """
     a = F.abs("amount")
-    return silver_txns.select(*TRANSACTION_COLUMNS).distinct().select(
+    rows = silver_txns.select(*TRANSACTION_COLUMNS).distinct().withColumn("year_month", F.date_format("transaction_date", "yyyy-MM"))
+    return rows.repartitionByRange("year_month", "transaction_id").sortWithinPartitions("year_month").select(
         C.surrogate_key("transaction_id").alias("transaction_key"), "transaction_id",
         C.surrogate_key("customer_id").alias("customer_key"), C.surrogate_key("account_id").alias("account_key"),
         C.surrogate_key("merchant_id").alias("merchant_key"),
         C.surrogate_key(F.to_date("transaction_date")).alias("date_key"), *TRANSACTION_COLUMNS[1:5],
-        F.date_format("transaction_date", "yyyy-MM").alias("year_month"), "amount", a.alias("amount_abs"), *TRANSACTION_COLUMNS[6:-1],
+        "year_month", "amount", a.alias("amount_abs"), *TRANSACTION_COLUMNS[6:-1],
         C.flag(a > 10000).alias("is_high_value"), C.flag(F.col("decline_reason").isNotNull()).alias("is_declined"),
         C.flag(F.col("fraud_score") >= 0.7).alias("is_high_risk"),
         F.when(F.col("is_fraud"), a).otherwise(F.lit(0).cast("decimal(18,2)")).alias("fraud_amount"),
