@@ -291,3 +291,23 @@ def test_funnel_stages_show_what_each_step_loses(spark, tmp_path):
         {"payment_id": 3, "actual_amount": 100, "is_late": True} | paid, {"payment_id": 4, "actual_amount": 100, "is_late": False} | paid])
     got = operations.loan_payment_funnel(spark, str(tmp_path)).collect()
     assert [(r["payments"], r["payments_lost"], r["scheduled_amount_lost"]) for r in got] == [(4, None, None), (3, 1, 100), (2, 1, 100), (1, 1, 100)]
+
+
+def test_an_export_looks_at_one_part_to_see_that_a_table_has_rows(spark, tmp_path):
+    data, out = str(tmp_path / "d"), str(tmp_path / "csv")
+    _tables(spark, data, merchants=[{"merchant_id": 1}])
+    spark.range(400).select(F.col("id").alias("product_id")).repartition(8).write.mode("overwrite").parquet(f"{data}/products.parquet")
+    # Also a table whose first parts have no rows is exported.
+    spark.range(0, 100, 1, 8).where("id > 90").select(F.col("id").alias("branch_id")).write.mode("overwrite").parquet(f"{data}/branch_locations.parquet")
+    context = spark.sparkContext
+    context.setJobGroup("export", "export of made-up tables")
+    try:
+        got = warehouse.export_tables_csv(spark, data, out, ("products", "merchants", "branch_locations", "accounts"))
+        known = context.statusTracker()
+        first = known.getJobInfo(min(known.getJobIdsForGroup("export")))
+        tasks = [known.getStageInfo(s).numTasks for s in first.stageIds]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert tasks == [1]
+    assert [tuple(r) for r in got.collect()] == [("products", 400), ("merchants", 1), ("branch_locations", 9), ("accounts", 0)]
+    assert sorted(os.listdir(out)) == ["branch_locations", "merchants", "products"]

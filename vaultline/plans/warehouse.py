@@ -176,7 +176,8 @@ def export_tables_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     for name in tables:
         df = read_raw(spark, data_dir, name)
         path = os.path.join(root, name)
-        if df.isEmpty() and not table_exists(spark, path, "text"):
+        # One row tells that a table is not empty; isEmpty() would start a task for each part of the scan.
+        if not df.select(df.columns[0]).take(1) and not table_exists(spark, path, "text"):
             rows.append((name, 0))
             continue
         df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
